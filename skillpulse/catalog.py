@@ -316,3 +316,13 @@ def process_api_requests(spark: SparkSession, root: str) -> DataFrame:
     wh = _warehouse(spark, root, ("api_keys", "api_usage_logs"))
     accounting.process_api_requests(wh, _t(spark, root, "api_requests"), batch_id="0")
     return wh.read("api_keys")
+
+
+def feed_trending_skills(spark: SparkSession, root: str, role: str | None = "data engineer",
+                         days: int = 30, limit: int = 15) -> DataFrame:
+    """Top skills for a role over the last ``days`` of the fetched feed's own daily counts.
+
+    The whole path in one plan: parse pages, normalize, label, count per day, rank.
+    """
+    counts = count_skills(spark, root)
+    return trends.trending_skills(counts, None, days, role, limit)
