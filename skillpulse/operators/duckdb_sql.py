@@ -445,3 +445,62 @@ ENDPOINT_DAILY_USAGE_SQL = f"""WITH {_DEDUPED}
 SELECT CAST({_UTC.format(col='requested_at')} AS DATE) AS day, endpoint, count(*) AS requests,
        count(*) FILTER (WHERE handler_status >= 500) AS errors, avg(response_ms) AS mean_ms
 FROM deduped GROUP BY 1, 2"""
+
+_PARSED = """trending AS (
+  SELECT request_id, coalesce(query, '') AS q FROM deduped WHERE endpoint = '/v1/skills/trending'
+),
+pairs AS (
+  SELECT request_id,
+         list_transform(list_filter(string_split(q, '&'), lambda p: p <> ''),
+           lambda p: {'k': url_decode(replace(split_part(p, '=', 1), '+', ' ')),
+                      'v': url_decode(replace(CASE WHEN strpos(p, '=') > 0
+                                                   THEN substr(p, strpos(p, '=') + 1) ELSE '' END,
+                                              '+', ' '))}) AS kv
+  FROM trending
+),
+raw_params AS (
+  SELECT request_id,
+         list_filter(kv, lambda x: x.k = 'role')[-1].v AS role_v,
+         list_filter(kv, lambda x: x.k = 'weeks')[-1].v AS weeks_v,
+         list_filter(kv, lambda x: x.k = 'limit')[-1].v AS limit_v
+  FROM pairs
+),
+parsed AS (
+  SELECT request_id, nullif(role_v, '') AS role,
+         CASE WHEN weeks_v IS NULL THEN 4 WHEN regexp_full_match(trim(weeks_v), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(weeks_v) AS INTEGER) END AS days,
+         CASE WHEN limit_v IS NULL THEN 15 WHEN regexp_full_match(trim(limit_v), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(limit_v) AS INTEGER) END AS row_limit
+  FROM raw_params
+),
+checked AS (
+  SELECT *, coalesce(days BETWEEN 1 AND 52 AND row_limit BETWEEN 1 AND 50, FALSE) AS valid
+  FROM parsed
+)"""
+
+PARSE_TRENDING_REQUESTS_SQL = f"""WITH {_DEDUPED}, {_PARSED}
+SELECT request_id, role, days, row_limit, valid FROM checked"""
+
+ANSWER_TRENDING_REQUESTS_SQL = f"""WITH {_RESOLVED}, {_PARSED},
+asks AS (
+  SELECT r.request_id, CAST({_UTC.format(col='r.requested_at')} AS DATE) - c.days AS start,
+         coalesce(c.role, '') AS role_text, c.row_limit
+  FROM resolved r JOIN checked c ON r.request_id = c.request_id
+  WHERE r.authorized AND c.valid
+),
+combos AS (SELECT DISTINCT start, role_text FROM asks),
+totals AS (
+  SELECT c.start, c.role_text, s.skill, CAST(sum(s.count) AS BIGINT) AS count
+  FROM combos c JOIN skills s
+    ON s.day >= c.start
+   AND (c.role_text = '' OR s.role ILIKE '%' || c.role_text || '%' ESCAPE '\\')
+  GROUP BY c.start, c.role_text, s.skill
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY start, role_text ORDER BY count DESC NULLS FIRST, skill)
+         AS rank
+  FROM totals
+)
+SELECT a.request_id, CAST(r.rank AS INTEGER) AS rank, r.skill, r.count
+FROM asks a JOIN ranked r ON a.start = r.start AND a.role_text = r.role_text
+WHERE r.rank <= a.row_limit"""
