@@ -31,13 +31,18 @@ from skillpulse.plans.storage import storage_report as _storage_report
 from skillpulse.plans.warehouse import Warehouse
 from skillpulse.session import work_folder
 from skillpulse.sources import feed as feed_src
-from skillpulse.sources.tables import load, table_path
+from skillpulse.sources.tables import load, spread, table_path
 
 STORED_TABLES = ("jobs", "skills", "api_keys", "api_usage_logs")
 
 
+# Tables whose rows carry long text that every query parses or searches.
+TEXT_TABLES = ("feed_items", "jobs")
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return load(spark, root, name)
+    df = load(spark, root, name)
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def _postings(spark: SparkSession, root: str) -> DataFrame:

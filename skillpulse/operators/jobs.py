@@ -126,10 +126,10 @@ def role_postings_per_day(labelled: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_postings(postings: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_daily_postings(postings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``day, postings``: HyperLogLog++ estimate of distinct postings listed each day.
 
-    Memory per day is fixed by ``rsd`` (0.4% standard error, about 100 kB of registers), whatever the
+    Memory per day is fixed by ``rsd`` (1% standard error, 16k six-bit registers), whatever the
     volume, and the sketches merge map-side.
     """
     return postings.groupBy("day").agg(

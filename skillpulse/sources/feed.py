@@ -5,9 +5,10 @@ treated like a failed download and gives no elements at all. From readable pages
 feed keeps JSON objects that carry a ``position`` key, whatever its value.
 
 Scale: the readability test needs the set of bad pages, which is tiny next to the feed
-(a page is a few hundred bytes of key), so the anti-join is planned as a broadcast at
-runtime by adaptive execution instead of shuffling the element rows. Parsing happens in
-the scan stage of each branch; no element text is ever shuffled here.
+(a page key is a few dozen bytes). It is computed once, checkpointed to the shared
+folder, and counted; up to :data:`MAX_BROADCAST_PAGES` pages it is broadcast, so the
+element rows (with their text) are filtered where they are scanned and never shuffled.
+Beyond that bound the anti-join falls back to a shuffle join on the page key.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from skillpulse.functions import json as J
 from skillpulse.sources.tables import load, read_table
 
+# Largest set of unreadable pages sent whole to every task (about 50 MB of keys).
+MAX_BROADCAST_PAGES = 1_000_000
+
 PAGE_KEY = ["snapshot", "page"]
 ELEMENT_KEY = ["snapshot", "page", "pos"]
 
@@ -77,13 +81,20 @@ def unreadable_pages(items: DataFrame) -> DataFrame:
     )
 
 
+def _bad_pages_side(items: DataFrame) -> DataFrame:
+    """The unreadable pages, checkpointed, and marked for broadcast when few enough."""
+    bad = unreadable_pages(items).checkpoint()
+    if bad.limit(MAX_BROADCAST_PAGES + 1).count() <= MAX_BROADCAST_PAGES:
+        return F.broadcast(bad)
+    return bad
+
+
 def kept_elements(items: DataFrame) -> DataFrame:
     """Elements of readable pages that are JSON objects with a ``position`` key.
 
     Keeps every input column and adds the parsed ``element``.
     """
-    parsed = with_elements(items)
-    readable = parsed.join(unreadable_pages(items), PAGE_KEY, "left_anti")
+    readable = with_elements(items).join(_bad_pages_side(items), PAGE_KEY, "left_anti")
     element = F.col("element")
     return readable.where(J.is_object(element) & J.is_present(J.field(element, "position")))
 
