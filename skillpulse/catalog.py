@@ -36,13 +36,15 @@ from skillpulse.sources.tables import load, spread, table_path
 STORED_TABLES = ("jobs", "skills", "api_keys", "api_usage_logs")
 
 
-# Tables whose rows carry long text that every query parses or searches.
-TEXT_TABLES = ("feed_items", "jobs")
-
-
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A landed table; the feed, whose every row is parsed, is spread over all task slots."""
     df = load(spark, root, name)
-    return spread(df) if name in TEXT_TABLES else df
+    return spread(df) if name == "feed_items" else df
+
+
+def _text_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Stored jobs for reports that search their titles and descriptions."""
+    return spread(load(spark, root, "jobs"))
 
 
 def _postings(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +57,7 @@ def _labelled(spark: SparkSession, root: str) -> DataFrame:
 
 def last_feed_day(spark: SparkSession, root: str) -> dt.date:
     """The last day with a fetch in the landed feed (one value)."""
-    return _t(spark, root, "feed_items").agg(F.max("day")).first()[0]
+    return load(spark, root, "feed_items").agg(F.max("day")).first()[0]
 
 
 def _nightly_instant(day: dt.date) -> dt.datetime:
@@ -90,11 +92,11 @@ def feed_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_roles(spark: SparkSession, root: str) -> DataFrame:
-    return posting_ops.classify_roles(_t(spark, root, "jobs"))
+    return posting_ops.classify_roles(_text_jobs(spark, root))
 
 
 def extract_skills(spark: SparkSession, root: str) -> DataFrame:
-    return posting_ops.extract_skills(_t(spark, root, "jobs"))
+    return posting_ops.extract_skills(_text_jobs(spark, root))
 
 
 def count_skills(spark: SparkSession, root: str) -> DataFrame:
@@ -128,11 +130,11 @@ def purge_jobs(spark: SparkSession, root: str, as_of=None, keep_days: int = 90)
 
 def recent_jobs(spark: SparkSession, root: str, skill: str | None = "python",
                 role: str | None = "data engineer", limit: int = 20) -> DataFrame:
-    return job_ops.recent_jobs(_t(spark, root, "jobs"), skill=skill, role=role, limit=limit)
+    return job_ops.recent_jobs(_text_jobs(spark, root), skill=skill, role=role, limit=limit)
 
 
 def job_count_by_skill(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
-    jobs = _t(spark, root, "jobs")
+    jobs = _text_jobs(spark, root)
     as_of = jobs.select(F.max("scraped_at")).scalar() if as_of is None else as_of
     return job_ops.job_count_by_skill(jobs, as_of, days)
 

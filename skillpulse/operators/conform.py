@@ -2,9 +2,10 @@
 
 A table is split into valid rows, typed and with defaults for absent columns, and
 rejected rows with the first broken rule. Duplicate keys are found by a partial
-aggregate over the key; the (normally tiny) set of repeated keys is joined back, so the
-wide rows themselves are not shuffled unless duplicates are many. NULL keys never
-collide, and every row of a repeated key is rejected.
+aggregate over the key; the (normally tiny) set of repeated keys is checkpointed,
+counted and broadcast back, so the wide rows themselves are not shuffled unless
+duplicates are many. NULL keys never collide, and every row of a repeated key is
+rejected.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from pyspark.sql import functions as F
 
 from skillpulse import schemas
 from skillpulse.functions.time import as_date, as_instant
+from skillpulse.sources.tables import broadcast_if_small
+
+# Largest set of repeated keys sent whole to every task.
+MAX_BROADCAST_KEYS = 1_000_000
 
 NULL_REQUIRED = "null_required"
 DUPLICATE_KEY = "duplicate_key"
@@ -74,7 +79,8 @@ def assess_table(df: DataFrame, table: str, as_of) -> DataFrame:
     dup_flags = []
     for key in UNIQUE[table]:
         flag = f"dup_{'_'.join(key)}"
-        flagged = flagged.join(_repeated(typed, key), key, "left")
+        repeated = broadcast_if_small(_repeated(typed, key), MAX_BROADCAST_KEYS)
+        flagged = flagged.join(repeated, key, "left")
         dup_flags.append(F.coalesce(F.col(flag), F.lit(False)))
     null_cond = F.lit(False)
     for c in REQUIRED[table]:

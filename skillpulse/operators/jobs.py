@@ -79,6 +79,10 @@ def recent_jobs(jobs: DataFrame, skill: str | None = "python", role: str | None
     Role equals the label exactly; skill must be in the job's skill list. Newest first,
     undated last, ties by id.
     """
+    if skill:
+        # A mention needs the text itself somewhere, so a byte scan drops most jobs
+        # before the word split.
+        jobs = jobs.where(F.lower(F.col("description")).contains(skill.lower()))
     labelled = jobs.select(
         "external_id", "title", "company", "scraped_at",
         role_of(F.col("title")).alias("role"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillpulse.functions import json as J
-from skillpulse.sources.tables import load, read_table
+from skillpulse.sources.tables import broadcast_if_small, load, read_table
 
 # Largest set of unreadable pages sent whole to every task (about 50 MB of keys).
 MAX_BROADCAST_PAGES = 1_000_000
@@ -81,20 +81,13 @@ def unreadable_pages(items: DataFrame) -> DataFrame:
     )
 
 
-def _bad_pages_side(items: DataFrame) -> DataFrame:
-    """The unreadable pages, checkpointed, and marked for broadcast when few enough."""
-    bad = unreadable_pages(items).checkpoint()
-    if bad.limit(MAX_BROADCAST_PAGES + 1).count() <= MAX_BROADCAST_PAGES:
-        return F.broadcast(bad)
-    return bad
-
-
 def kept_elements(items: DataFrame) -> DataFrame:
     """Elements of readable pages that are JSON objects with a ``position`` key.
 
     Keeps every input column and adds the parsed ``element``.
     """
-    readable = with_elements(items).join(_bad_pages_side(items), PAGE_KEY, "left_anti")
+    bad = broadcast_if_small(unreadable_pages(items), MAX_BROADCAST_PAGES)
+    readable = with_elements(items).join(bad, PAGE_KEY, "left_anti")
     element = F.col("element")
     return readable.where(J.is_object(element) & J.is_present(J.field(element, "position")))
 

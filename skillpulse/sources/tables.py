@@ -39,6 +39,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` checkpointed and, when it holds at most ``max_rows`` rows, marked for broadcast.
+
+    For join sides whose size the optimizer cannot estimate (a selective filter or a
+    ``HAVING``-like condition over a large input): the side is computed once, counted,
+    and broadcast only under the bound; above it the join stays a shuffle join.
+    """
+    checked = df.checkpoint()
+    if checked.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(checked)
+    return checked
+
+
 def table_path(root: str, table: str) -> str:
     """Path of a single-file table under a folder of landed tables."""
     return f"{root.rstrip('/')}/{table}.parquet"
