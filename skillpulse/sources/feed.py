@@ -40,7 +40,7 @@ def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
     the raw text, so it shows as an unreadable page downstream.
     """
     files = spark.read.option("wholetext", "true").text(path).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+?)(?:\.[^./]*)?$", 1).alias("name"),
+        F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(?:\.[^.]*)?$", 1).alias("name"),
         F.col("value").alias("text"),
     )
     parts = files.select(

@@ -307,3 +307,20 @@ def test_registration(spark, key_table):
     assert [(r.id, r.key_hash, r.is_active, r.request_count, r.last_used) for r in new] == [
         (10, _sha("tok-new"), True, 0, None)]
     assert "token" not in keys.register_keys(key_table, regs).columns
+
+
+def test_raw_feed_pages(spark, scratch):
+    import os
+    folder = scratch.replace("file:", "")
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/2024-01-30T020000Z-0.json", "w") as fh:
+        json.dump(FEED_EXAMPLE, fh)
+    with open(f"{folder}/2024-01-30T020000Z-1.json", "w") as fh:
+        fh.write('[{"id": 5, "position": "SRE"}, {"id": 6, "posi')  # a truncated download
+    items = feed.read_feed_pages(spark, f"{folder}/*.json")
+    pages = {(r.snapshot, r.page, r.day) for r in items.collect()}
+    assert pages == {("2024-01-30T020000Z", 0, D(2024, 1, 30)), ("2024-01-30T020000Z", 1, D(2024, 1, 30))}
+    kept = feed.read_feed(items).orderBy("pos").collect()
+    assert [(r.page, r.pos) for r in kept] == [(0, 2), (0, 3), (0, 4), (0, 5), (0, 6)]
+    normalized = {r.pos: r for r in postings.normalize_postings(items).collect()}
+    assert normalized[2].description == "Python sql" and normalized[4].external_id == "remoteok-"
