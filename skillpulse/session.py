@@ -33,15 +33,20 @@ def build_session(master: str | None = None, app_name: str = "skillpulse",
     return builder.getOrCreate()
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether ``DataFrame.checkpoint()`` has a folder to write to in this session."""
+    return bool(spark.sparkContext.getCheckpointDir())
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error when it is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared work folder: ``spark.checkpoint.dir``, else the SQL warehouse folder.
+
+    Both name storage every executor reaches on a cluster; nothing here falls back to a
+    machine-local temporary folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillpulse import schemas
+from skillpulse.session import has_checkpoint_dir
 
 
 def conform_types(df: DataFrame, table: str) -> DataFrame:
@@ -31,10 +32,11 @@ def spread(df: DataFrame) -> DataFrame:
     Parquet split would run on one core. Only such under-split inputs are repartitioned
     round-robin and checkpointed to the shared folder: without the checkpoint the
     optimizer pushes the parsing filters back below the shuffle, into the single scan
-    task. A real feed scan has many splits and is returned as it is (no shuffle, no copy).
+    task. A real feed scan has many splits and is returned as it is (no shuffle, no copy),
+    as is any input when the session has no checkpoint folder.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if has_checkpoint_dir(df.sparkSession) and df.rdd.getNumPartitions() < slots:
         return df.repartition(slots).checkpoint()
     return df
 
@@ -46,6 +48,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     ``HAVING``-like condition over a large input): the side is computed once, counted,
     and broadcast only under the bound; above it the join stays a shuffle join.
     """
+    if not has_checkpoint_dir(df.sparkSession):
+        return df
     checked = df.checkpoint()
     if checked.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(checked)
