@@ -47,10 +47,6 @@ def is_string(value: Column) -> Column:
     return kind(value) == F.lit("STRING")
 
 
-def is_integer(value: Column) -> Column:
-    return kind(value).isin(*_INTEGER_KINDS)
-
-
 def is_number(value: Column) -> Column:
     k = kind(value)
     return k.isin(*_INTEGER_KINDS) | k.startswith("DECIMAL") | k.isin("FLOAT", "DOUBLE")
@@ -61,11 +57,6 @@ def as_string(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def as_int(value: Column) -> Column:
-    """A VARIANT as a 32-bit integer; NULL if it does not fit or is not a number."""
-    return F.try_variant_get(value, "$", "int")
-
-
 def as_variant_array(value: Column) -> Column:
     """A JSON array as ARRAY<VARIANT>; NULL when the value is not an array."""
     return F.try_variant_get(value, "$", "array<variant>")

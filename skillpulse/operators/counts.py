@@ -44,8 +44,3 @@ def merge_skill_counts(existing: DataFrame, batch: DataFrame) -> DataFrame:
     kept = existing.select("skill", "role", "day", F.col("count").cast("bigint").alias("count")
                            ).join(batch.select(*SKILL_KEY), SKILL_KEY, "left_anti")
     return kept.unionByName(batch)
-
-
-def touched_days(batch: DataFrame) -> DataFrame:
-    """The distinct days a batch of counts touches."""
-    return batch.select("day").distinct()

@@ -324,3 +324,19 @@ def test_raw_feed_pages(spark, scratch):
     assert [(r.page, r.pos) for r in kept] == [(0, 2), (0, 3), (0, 4), (0, 5), (0, 6)]
     normalized = {r.pos: r for r in postings.normalize_postings(items).collect()}
     assert normalized[2].description == "Python sql" and normalized[4].external_id == "remoteok-"
+
+
+def test_conform_table_splits_rows(spark):
+    from skillpulse.operators import conform
+    # Made-up stored rows: a repeated id, a null title, and no currency or remote column.
+    rows = [("remoteok-1", "A", D(2024, 1, 1)), ("remoteok-1", "B", D(2024, 1, 2)),
+            ("remoteok-2", None, D(2024, 1, 2)), (None, "C", None), (None, "D", None),
+            ("remoteok-3", "E", D(2024, 1, 3))]
+    df = spark.createDataFrame(rows, "external_id string, title string, scraped_at date")
+    valid, rejected = conform.conform_table(df, "jobs", "2024-01-30")
+    assert sorted(r.title for r in valid.collect()) == ["C", "D", "E"]
+    assert {r.currency for r in valid.collect()} == {"USD"} and {r.remote for r in valid.collect()} == {False}
+    assert valid.columns == schemas.JOB_COLUMNS
+    assert {(r.title, r.reason) for r in rejected.collect()} == {
+        ("A", "duplicate_key"), ("B", "duplicate_key"), (None, "null_required")}
+    assert rejected.count() == 3
