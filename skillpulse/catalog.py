@@ -87,6 +87,17 @@ def reject_postings(spark: SparkSession, root: str) -> DataFrame:
     return posting_ops.reject_postings(_t(spark, root, "feed_items"))
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected feed elements per fetch day and reason, to watch feed quality."""
+    return feed_report.quarantine_summary(
+        posting_ops.reject_postings(_t(spark, root, "feed_items"), with_body=True))
+
+
+def hiring_trend_by_company(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct postings listed per company per week over the fetched feed."""
+    return job_ops.hiring_trend_by_company(_postings(spark, root))
+
+
 def feed_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
     return feed_report.feed_snapshot_report(_t(spark, root, "feed_items"))
 
@@ -177,6 +188,11 @@ def skill_trend_all_skills(spark: SparkSession, root: str) -> DataFrame:
     return trends.skill_trend_all_skills(_t(spark, root, "skills"))
 
 
+def skill_demand_change(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    """Each skill's total in the last ``days`` days against the ``days`` days before."""
+    return trends.skill_demand_change(_t(spark, root, "skills"), as_of, days)
+
+
 def skills_by_role(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     return trends.skills_by_role(_t(spark, root, "skills"), as_of, days)
 

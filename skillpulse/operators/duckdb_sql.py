@@ -504,3 +504,18 @@ ranked AS (
 SELECT a.request_id, CAST(r.rank AS INTEGER) AS rank, r.skill, r.count
 FROM asks a JOIN ranked r ON a.start = r.start AND a.role_text = r.role_text
 WHERE r.rank <= a.row_limit"""
+
+SKILL_DEMAND_CHANGE_SQL = f"""SELECT skill,
+       CAST(sum(count) FILTER (WHERE day >= {_AS_OF} - INTERVAL 29 DAY) AS BIGINT) AS current,
+       CAST(sum(count) FILTER (WHERE day < {_AS_OF} - INTERVAL 29 DAY) AS BIGINT) AS previous,
+       CASE WHEN previous <> 0 THEN (current - previous) * 100.0 / previous END AS change_pct
+FROM skills
+WHERE day >= {_AS_OF} - INTERVAL 59 DAY AND day <= {_AS_OF}
+GROUP BY skill"""
+
+QUARANTINE_SUMMARY_SQL = f"""WITH {FEED_CTES}
+SELECT day, reason, count(*) AS elements FROM assessed WHERE reason IS NOT NULL GROUP BY day, reason"""
+
+HIRING_TREND_BY_COMPANY_SQL = f"""WITH {FEED_CTES}
+SELECT CAST(date_trunc('week', day) AS DATE) AS week, company, count(DISTINCT external_id) AS postings
+FROM postings GROUP BY 1, 2"""

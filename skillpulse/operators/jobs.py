@@ -139,3 +139,15 @@ def approx_daily_postings(postings: DataFrame, rsd: float = 0.01) -> DataFrame:
     return postings.groupBy("day").agg(
         F.approx_count_distinct("external_id", rsd).cast("bigint").alias("postings")
     )
+
+
+def hiring_trend_by_company(postings: DataFrame) -> DataFrame:
+    """``week, company, postings``: distinct postings listed per company per week (Monday).
+
+    Distinct ids are counted through a partial aggregate on ``(week, company, id)``, so a
+    company listing one posting on every page collapses map-side.
+    """
+    return (
+        postings.select(F.trunc("day", "week").alias("week"), "company", "external_id").distinct()
+        .groupBy("week", "company").agg(F.count(F.lit(1)).alias("postings"))
+    )

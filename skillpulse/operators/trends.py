@@ -137,3 +137,27 @@ def summary_stats(jobs: DataFrame, keys: DataFrame, logs: DataFrame, skills: Dat
         logs.agg(F.count(F.lit(1))).scalar().alias("total_logs"),
         skills.agg(F.count_distinct("skill")).scalar().alias("distinct_skills"),
     )
+
+
+def skill_demand_change(skills: DataFrame, as_of=None, days: int = 30) -> DataFrame:
+    """``skill, current, previous, change_pct``: demand in the ``days`` days ending on
+    ``as_of`` against the ``days`` days before them.
+
+    One pruned scan of ``2 * days`` dates and two conditional sums per skill; the change
+    is NULL when the earlier total is NULL or zero. Skills present in neither period are
+    absent.
+    """
+    if days < 1:
+        raise ValueError("days must be positive")
+    end = as_of_date(as_of, skills)
+    start_current = F.date_sub(end, days - 1)
+    start_previous = F.date_sub(end, 2 * days - 1)
+    window = skills.where((F.col("day") >= start_previous) & (F.col("day") <= end))
+    in_current = F.col("day") >= start_current
+    totals = window.groupBy("skill").agg(
+        F.sum(F.when(in_current, F.col("count"))).cast("bigint").alias("current"),
+        F.sum(F.when(~in_current, F.col("count"))).cast("bigint").alias("previous"),
+    )
+    change = F.when(F.col("previous") != 0,
+                    (F.col("current") - F.col("previous")) * 100.0 / F.col("previous"))
+    return totals.select("skill", "current", "previous", change.alias("change_pct"))
