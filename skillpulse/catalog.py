@@ -150,6 +150,14 @@ def job_count_by_skill(spark: SparkSession, root: str, as_of=None, days: int = 3
     return job_ops.job_count_by_skill(jobs, as_of, days)
 
 
+def salary_ranges_by_role(spark: SparkSession, root: str, as_of=None, days: int = 90
+                          ) -> DataFrame:
+    """Advertised salary ranges per role over stored jobs first seen in the lookback."""
+    jobs = _text_jobs(spark, root)
+    as_of = jobs.select(F.max("scraped_at")).scalar() if as_of is None else as_of
+    return job_ops.salary_ranges_by_role(jobs, as_of, days)
+
+
 # -- stored skill counts ----------------------------------------------------------------
 
 def filter_skill_counts(spark: SparkSession, root: str, as_of=None, days: int = 30,

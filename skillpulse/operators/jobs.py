@@ -151,3 +151,30 @@ def hiring_trend_by_company(postings: DataFrame) -> DataFrame:
         postings.select(F.trunc("day", "week").alias("week"), "company", "external_id").distinct()
         .groupBy("week", "company").agg(F.count(F.lit(1)).alias("postings"))
     )
+
+
+def salary_ranges_by_role(jobs: DataFrame, as_of, days: int = 90, accuracy: int = 10000
+                          ) -> DataFrame:
+    """``role, jobs, with_salary, inconsistent, min_salary, median_salary, max_salary``.
+
+    Over stored jobs first seen in the lookback, by title role. A job's range is its
+    bounds when ``salary_min <= salary_max``, or its single bound when one is missing;
+    jobs whose minimum exceeds their maximum are counted as inconsistent and left out.
+    The median of range midpoints is a bounded ``percentile_approx`` sketch per role, so a
+    role holding most postings never gathers its values in one task.
+    """
+    recent = jobs.where(F.col("scraped_at") >= F.date_sub(as_date(as_of), days)).select(
+        role_of(F.col("title")).alias("role"), "salary_min", "salary_max")
+    low = F.coalesce(F.col("salary_min"), F.col("salary_max"))
+    high = F.coalesce(F.col("salary_max"), F.col("salary_min"))
+    inconsistent = F.col("salary_min") > F.col("salary_max")
+    usable = low.isNotNull() & ~F.coalesce(inconsistent, F.lit(False))
+    mid = F.when(usable, (low.cast("double") + high.cast("double")) / 2)
+    return recent.groupBy("role").agg(
+        F.count(F.lit(1)).alias("jobs"),
+        F.count_if(usable).cast("bigint").alias("with_salary"),
+        F.count_if(F.coalesce(inconsistent, F.lit(False))).cast("bigint").alias("inconsistent"),
+        F.min(F.when(usable, low)).alias("min_salary"),
+        F.percentile_approx(mid, 0.5, accuracy).cast("int").alias("median_salary"),
+        F.max(F.when(usable, high)).alias("max_salary"),
+    )

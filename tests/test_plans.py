@@ -94,3 +94,30 @@ def test_pretty_size_steps(spark):
                                "b bigint")
     got = [r.s for r in df.select(pretty_size(F.col("b")).alias("s")).collect()]
     assert got == ["0 bytes", "10239 bytes", "10 kB", "10 MB", "5120 GB"]
+
+
+def test_salary_ranges_by_role(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    got = {r.role: r for r in catalog.salary_ranges_by_role(spark, root).collect()}
+    con = duck(root)
+    cutoff = "(SELECT max(scraped_at) FROM jobs) - INTERVAL 90 DAY"
+    rows = con.sql(
+        f"SELECT {duckdb_sql.ROLE_OF_TITLE} AS role, salary_min, salary_max FROM jobs "
+        f"WHERE scraped_at >= {cutoff}").fetchall()
+    by_role: dict = {}
+    for role, lo, hi in rows:
+        by_role.setdefault(role, []).append((lo, hi))
+    assert set(got) == set(by_role)
+    for role, pairs in by_role.items():
+        bad = [p for p in pairs if p[0] is not None and p[1] is not None and p[0] > p[1]]
+        usable = [(lo if lo is not None else hi, hi if hi is not None else lo) for lo, hi in pairs
+                  if (lo is not None or hi is not None) and (lo, hi) not in bad]
+        row = got[role]
+        assert (row.jobs, row.inconsistent, row.with_salary) == (len(pairs), len(bad), len(usable))
+        if usable:
+            assert row.min_salary == min(u[0] for u in usable)
+            assert row.max_salary == max(u[1] for u in usable)
+            mids = sorted((u[0] + u[1]) / 2 for u in usable)
+            target = math.ceil(0.5 * len(mids))
+            ranks = [i + 1 for i, m in enumerate(mids) if int(m) == row.median_salary]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * len(mids) + 1
