@@ -57,7 +57,7 @@ def process_api_requests(wh: Warehouse, requests: DataFrame, batch_id: str) -> A
             wh.drop_stage(log_folder)
         wh.rewrite("api_keys", update_key_usage(wh.read("api_keys"), resolved))
         wh.replace_partitions("applied_requests", resolved.select(
-            "request_id", F.lit(str(batch_id)).alias("batch")))
+            "request_id", F.lit(str(batch_id)).alias("batch")), reads_table=False)
         applied = resolved.count()
         authorized = resolved.where(F.col("authorized")).count()
         unauthorized = {

@@ -91,9 +91,9 @@ def ingest_feed_day(wh: Warehouse, items: DataFrame, as_of) -> IngestResult:
         counts = count_skills(good)
         merge_counts_into(wh, counts)
         wh.replace_partitions("quarantine", rejected.select(
-            "snapshot", "page", "pos", "reason", "body", "day"))
+            "snapshot", "page", "pos", "reason", "body", "day"), reads_table=False)
         if not bad_pages.isEmpty():
-            wh.replace_partitions("unreadable_pages", bad_pages)
+            wh.replace_partitions("unreadable_pages", bad_pages, reads_table=False)
         return IngestResult(
             day, wrote=True, new_jobs=n_new, rejected=rejected.count(),
             unreadable_pages=bad_pages.count(), skill_rows=counts.count(),

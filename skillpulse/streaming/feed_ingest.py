@@ -40,7 +40,8 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 def apply_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: str) -> None:
     """Apply one micro-batch of landed feed rows (see the module notes)."""
-    wh.replace_partitions("landed_feed", batch.withColumn("batch", F.lit(batch_id)))
+    wh.replace_partitions("landed_feed", batch.withColumn("batch", F.lit(batch_id)),
+                          reads_table=False)
     days = [r["day"] for r in batch.select("day").distinct().collect()]
     if not days:
         return
@@ -60,10 +61,10 @@ def apply_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: str) -> None:
         finally:
             wh.drop_stage(new_folder)
         wh.replace_partitions("quarantine", assessed.where(F.col("reason").isNotNull()).select(
-            "snapshot", "page", "pos", "reason", "body", "day"))
+            "snapshot", "page", "pos", "reason", "body", "day"), reads_table=False)
         bad = unreadable_pages(landed).join(landed.select("snapshot", "page", "day").distinct(),
                                             ["snapshot", "page"])
-        wh.replace_partitions("unreadable_pages", bad)
+        wh.replace_partitions("unreadable_pages", bad, reads_table=False)
     finally:
         wh.drop_stage(folder)
 
