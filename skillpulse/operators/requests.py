@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillpulse.operators.keys import KEYED_ENDPOINT, resolve_keys, keyed_requests
+from skillpulse.operators.keys import KEYED_ENDPOINT, keyed_requests, resolve_keys
+from skillpulse.sources.tables import broadcast_if_small
 
 # Endpoint parameter defaults and accepted ranges.
 DEFAULT_DAYS, MIN_DAYS, MAX_DAYS = 4, 1, 52
@@ -17,6 +18,9 @@ DEFAULT_LIMIT, MIN_LIMIT, MAX_LIMIT = 15, 1, 50
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
 
+# Largest set of stored role labels matched against request role texts by broadcast.
+MAX_BROADCAST_ROLES = 100_000
+
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:
     """One row per ``request_id``."""
@@ -88,8 +92,9 @@ def answer_trending_requests(requests: DataFrame, keys: DataFrame, skills: DataF
     1. per stored ``(role, skill)``, suffix sums of the daily counts (sum, non-null
        count) are spread over every calendar day back to the previous stored day, so a
        window start finds its totals with one equi-join on ``(role, day)``;
-    2. each distinct role text is matched against the stored role labels (a bounded
-       set: the labeller's rules) and the matching roles' suffixes are summed per skill;
+    2. each distinct role text is matched against the stored role labels (a set the
+       labeller keeps to nine; broadcast after a size check) and the matching roles'
+       suffixes are summed per skill;
     3. a per-combination ``row_number`` keeps the top ``max_limit``, and the requests
        join back on the combination, keeping ranks up to their own limit.
 
@@ -123,10 +128,10 @@ def answer_trending_requests(requests: DataFrame, keys: DataFrame, skills: DataF
         )).alias("from_day"),
     )
 
-    roles = skills.select("role").distinct()
+    roles = broadcast_if_small(skills.select("role").distinct(), MAX_BROADCAST_ROLES)
     texts = asks.select("role_text").distinct().withColumn("pattern", _like_pattern(F.col("role_text")))
     role_match = texts.join(
-        F.broadcast(roles),
+        roles,
         (F.col("role_text") == "") | F.expr("lower(role) LIKE lower(pattern)"),
     ).select("role_text", "role")
     combos = asks.select("start", "role_text").distinct().join(role_match, "role_text")

@@ -25,10 +25,14 @@ from skillpulse.operators.postings import POSTING_COLUMNS, assess_postings, labe
 from skillpulse.plans.storage import storage_report
 from skillpulse.plans.warehouse import Warehouse
 from skillpulse.sources.feed import kept_elements, unreadable_pages
+from skillpulse.sources.tables import broadcast_if_small
 
 # The nightly job runs at this hour (UTC); its log purge is measured from then.
 NIGHTLY_HOUR = 2
 
+# Largest feed calendar (distinct fetch days) joined by broadcast in the replay.
+MAX_BROADCAST_DAYS = 1_000_000
+
 
 @dataclass
 class IngestResult:
@@ -161,7 +165,8 @@ def replay_jobs(existing: DataFrame, postings: DataFrame, feed_days: DataFrame,
         "day", F.lag("day").over(Window.orderBy("day")).alias("prev_feed")
     )
     last_day = feed_days.select(F.max("day")).scalar()
-    listings = postings.select("external_id", "day").distinct().join(F.broadcast(calendar), "day")
+    calendar = broadcast_if_small(calendar, MAX_BROADCAST_DAYS)
+    listings = postings.select("external_id", "day").distinct().join(calendar, "day")
     per_key = listings.groupBy("external_id").agg(
         F.array_sort(F.collect_list(F.struct("day", "prev_feed"))).alias("listed")
     )
