@@ -325,7 +325,7 @@ def ingest_feed_day(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Ingest one fetched day; returns that day's skill rows after the merge."""
     day = as_of or last_feed_day(spark, root)
     wh = _warehouse(spark, root, ("jobs", "skills"))
-    ingest.ingest_feed_day(wh, _t(spark, root, "feed_items"), day)
+    ingest.ingest_feed_day(wh, load(spark, root, "feed_items"), day)
     return wh.read("skills").where(F.col("day") == F.lit(day)).select("skill", "role", "day", "count")
 
 
@@ -333,7 +333,7 @@ def daily_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The nightly job for ``as_of``; returns the jobs table after it."""
     day = as_of or last_feed_day(spark, root)
     wh = _warehouse(spark, root)
-    ingest.daily_refresh(wh, _t(spark, root, "feed_items"), day)
+    ingest.daily_refresh(wh, load(spark, root, "feed_items"), day)
     return wh.read("jobs")
 
 

@@ -25,7 +25,7 @@ from skillpulse.operators.postings import POSTING_COLUMNS, assess_postings, labe
 from skillpulse.plans.storage import storage_report
 from skillpulse.plans.warehouse import Warehouse
 from skillpulse.sources.feed import kept_elements, unreadable_pages
-from skillpulse.sources.tables import broadcast_if_small
+from skillpulse.sources.tables import broadcast_if_small, spread
 
 # The nightly job runs at this hour (UTC); its log purge is measured from then.
 NIGHTLY_HOUR = 2
@@ -61,8 +61,9 @@ def _assessed_batch(items: DataFrame) -> DataFrame:
 def merge_counts_into(wh: Warehouse, counts: DataFrame) -> None:
     """Merge a batch of counts into stored skills, rewriting each touched day once.
 
-    Only the touched day partitions are read (the semi-join on the partition column is a
-    dynamic partition filter) and only they are replaced.
+    Only the touched day partitions are read (the semi-join on the partition column
+    prunes partitions: statically when the batch's days are known constants, dynamically
+    otherwise) and only they are replaced.
     """
     days = counts.select("day").distinct()
     stored = wh.read("skills").join(days, "day", "left_semi")
@@ -75,7 +76,7 @@ def ingest_feed_day(wh: Warehouse, items: DataFrame, as_of) -> IngestResult:
     A day without readable postings writes nothing.
     """
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    day_items = items.where(F.col("day") == as_date(day))
+    day_items = spread(items.where(F.col("day") == as_date(day)))
     folder, batch = wh.stage(_assessed_batch(day_items), "ingest")
     try:
         good = batch.where(F.col("reason").isNull())
