@@ -519,3 +519,14 @@ SELECT day, reason, count(*) AS elements FROM assessed WHERE reason IS NOT NULL
 HIRING_TREND_BY_COMPANY_SQL = f"""WITH {FEED_CTES}
 SELECT CAST(date_trunc('week', day) AS DATE) AS week, company, count(DISTINCT external_id) AS postings
 FROM postings GROUP BY 1, 2"""
+
+UNREADABLE_PAGES_SQL = "SELECT snapshot, page FROM feed_items GROUP BY snapshot, page HAVING NOT bool_and(json_valid(body))"
+
+FEED_TRENDING_SKILLS_SQL = f"""WITH {FEED_CTES}, {_COUNTS}
+SELECT CAST(row_number() OVER (ORDER BY count DESC NULLS FIRST, skill) AS INTEGER) AS rank, skill, count
+FROM (SELECT skill, CAST(sum(count) AS BIGINT) AS count FROM counts
+      WHERE day >= (SELECT max(day) FROM counts) - INTERVAL 30 DAY
+        AND {_ilike('role', 'data engineer')}
+      GROUP BY skill)
+ORDER BY count DESC NULLS FIRST, skill
+LIMIT 15"""
