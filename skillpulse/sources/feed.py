@@ -33,25 +33,28 @@ def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
 
     A file is named ``<snapshot>[-<page>].json`` with the snapshot ``YYYY-MM-DDTHHMMSSZ``.
     Each array element becomes one row with its 0-based position; its body is the
-    element's JSON text. A file that does not parse as an array gives one row holding
-    the raw text, so it shows as an unreadable page downstream.
+    element's JSON text. A file that does not parse gives one row holding the raw text,
+    so it shows as an unreadable page downstream; a document that parses but is not an
+    array, or an empty array, gives no rows.
     """
     files = spark.read.option("wholetext", "true").text(path).select(
         F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(?:\.[^.]*)?$", 1).alias("name"),
         F.col("value").alias("text"),
     )
+    doc = J.parse_json(F.col("text"))
     parts = files.select(
         F.regexp_extract("name", r"^(.*?)(?:-([0-9]+))?$", 1).alias("snapshot"),
         F.coalesce(F.regexp_extract("name", r"-([0-9]+)$", 1).try_cast("int"), F.lit(0))
         .alias("page"),
         "text",
-        J.as_variant_array(J.parse_json(F.col("text"))).alias("elements"),
+        doc.isNull().alias("unreadable"),
+        J.as_variant_array(doc).alias("elements"),
     )
     fetched = F.to_timestamp("snapshot", "yyyy-MM-dd'T'HHmmss'Z'")
     rows = parts.select(
-        "snapshot", "page", "text",
+        "snapshot", "page", "text", "unreadable",
         F.posexplode_outer("elements").alias("pos", "element"),
-    )
+    ).where(F.col("element").isNotNull() | F.col("unreadable"))
     return rows.select(
         "snapshot",
         "page",
@@ -59,7 +62,7 @@ def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
         F.to_date(fetched).alias("day"),
         fetched.alias("fetched_at"),
         fetched.alias("landed_at"),
-        F.coalesce(F.to_json("element"), F.col("text")).alias("body"),
+        F.when(F.col("unreadable"), F.col("text")).otherwise(F.to_json("element")).alias("body"),
     )
 
 

@@ -317,6 +317,10 @@ def test_raw_feed_pages(spark, scratch):
         json.dump(FEED_EXAMPLE, fh)
     with open(f"{folder}/2024-01-30T020000Z-1.json", "w") as fh:
         fh.write('[{"id": 5, "position": "SRE"}, {"id": 6, "posi')  # a truncated download
+    with open(f"{folder}/2024-01-30T020000Z-2.json", "w") as fh:
+        json.dump({"position": "not an array"}, fh)
+    with open(f"{folder}/2024-01-30T020000Z-3.json", "w") as fh:
+        fh.write("[]")
     items = feed.read_feed_pages(spark, f"{folder}/*.json")
     pages = {(r.snapshot, r.page, r.day) for r in items.collect()}
     assert pages == {("2024-01-30T020000Z", 0, D(2024, 1, 30)), ("2024-01-30T020000Z", 1, D(2024, 1, 30))}
