@@ -72,18 +72,22 @@ def _warehouse(spark: SparkSession, root: str, tables=STORED_TABLES) -> Warehous
 # -- feed -------------------------------------------------------------------------------
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Feed elements kept for ingest: JSON objects with a position key, from readable pages."""
     return feed_src.read_feed(_t(spark, root, "feed_items"))
 
 
 def unreadable_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages dropped whole because one of their bodies is not valid JSON."""
     return feed_src.unreadable_pages(_t(spark, root, "feed_items"))
 
 
 def normalize_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Every storable feed element in the stored job layout, with the feed's defaults."""
     return _postings(spark, root)
 
 
 def reject_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Feed elements that cannot be stored, each with its first failing check."""
     return posting_ops.reject_postings(_t(spark, root, "feed_items"))
 
 
@@ -99,41 +103,50 @@ def hiring_trend_by_company(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed page: size, readability, kept and rejected elements, lateness."""
     return feed_report.feed_snapshot_report(_t(spark, root, "feed_items"))
 
 
 def classify_roles(spark: SparkSession, root: str) -> DataFrame:
+    """The role of every stored job, from the ordered title rules."""
     return posting_ops.classify_roles(_text_jobs(spark, root))
 
 
 def extract_skills(spark: SparkSession, root: str) -> DataFrame:
+    """The vocabulary skills each stored job's description mentions."""
     return posting_ops.extract_skills(_text_jobs(spark, root))
 
 
 def count_skills(spark: SparkSession, root: str) -> DataFrame:
+    """Daily (skill, role) posting counts from the fetched feed."""
     return count_ops.count_skills(_labelled(spark, root))
 
 
 def insert_new_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """The first version of every fetched posting not yet stored."""
     return job_ops.insert_new_jobs(_t(spark, root, "jobs"), _postings(spark, root))
 
 
 def new_postings_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Postings first listed each day and not already stored."""
     return job_ops.new_postings_per_day(_t(spark, root, "jobs"), _postings(spark, root))
 
 
 def role_postings_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct postings listed each day per role."""
     labelled = _postings(spark, root).withColumn("role", posting_ops.role_of(F.col("title")))
     return job_ops.role_postings_per_day(labelled)
 
 
 def approx_daily_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct postings listed each day (HyperLogLog++)."""
     return job_ops.approx_daily_postings(_postings(spark, root))
 
 
 # -- stored jobs ------------------------------------------------------------------------
 
 def purge_jobs(spark: SparkSession, root: str, as_of=None, keep_days: int = 90) -> DataFrame:
+    """Stored jobs that survive the job retention of the nightly run."""
     day = as_of or last_feed_day(spark, root)
     kept, _ = job_ops.purge_jobs(_t(spark, root, "jobs"), day, keep_days)
     return kept
@@ -141,10 +154,12 @@ def purge_jobs(spark: SparkSession, root: str, as_of=None, keep_days: int = 90)
 
 def recent_jobs(spark: SparkSession, root: str, skill: str | None = "python",
                 role: str | None = "data engineer", limit: int = 20) -> DataFrame:
+    """Newest stored jobs mentioning a skill, optionally for one role."""
     return job_ops.recent_jobs(_text_jobs(spark, root), skill=skill, role=role, limit=limit)
 
 
 def job_count_by_skill(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    """Stored jobs per vocabulary skill first seen within the lookback."""
     jobs = _text_jobs(spark, root)
     as_of = jobs.select(F.max("scraped_at")).scalar() if as_of is None else as_of
     return job_ops.job_count_by_skill(jobs, as_of, days)
@@ -162,37 +177,44 @@ def salary_ranges_by_role(spark: SparkSession, root: str, as_of=None, days: int
 
 def filter_skill_counts(spark: SparkSession, root: str, as_of=None, days: int = 30,
                         role: str | None = "data", skill: str | None = "go") -> DataFrame:
+    """Stored counts in the lookback whose role and skill match the given texts."""
     out = trends.filter_skill_counts(_t(spark, root, "skills"), as_of, days, role=role, skill=skill)
     return out.select("skill", "role", "day", "count")
 
 
 def trending_skills(spark: SparkSession, root: str, as_of=None, days: int = 4,
                     role: str | None = None, limit: int = 15) -> DataFrame:
+    """The API ranking: top skills over a short lookback, all roles."""
     return trends.trending_skills(_t(spark, root, "skills"), as_of, days, role, limit)
 
 
 def trending_skills_for_role(spark: SparkSession, root: str, as_of=None, days: int = 30,
                              role: str | None = "data", limit: int = 15) -> DataFrame:
+    """The API ranking for roles matching a text."""
     return trends.trending_skills(_t(spark, root, "skills"), as_of, days, role, limit)
 
 
 def trending_skills_dashboard(spark: SparkSession, root: str, as_of=None, days: int = 30,
                               role: str | None = None, limit: int = 20) -> DataFrame:
+    """The dashboard ranking: top 20 skills over 30 days."""
     return trends.trending_skills(_t(spark, root, "skills"), as_of, days, role, limit,
                                   total_name="total")
 
 
 def skill_trend(spark: SparkSession, root: str, skill: str = "go", as_of=None,
                 days: int = 30) -> DataFrame:
+    """Daily demand series for skills matching a text."""
     return trends.skill_trend(_t(spark, root, "skills"), skill, as_of, days)
 
 
 def weekly_skill_trend(spark: SparkSession, root: str, skill: str = "python", as_of=None,
                        days: int = 180) -> DataFrame:
+    """Weekly (Monday-based) demand series for skills matching a text."""
     return trends.weekly_skill_trend(_t(spark, root, "skills"), skill, as_of, days)
 
 
 def skill_trend_all_skills(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored skill's full daily series, summed over roles."""
     return trends.skill_trend_all_skills(_t(spark, root, "skills"))
 
 
@@ -202,20 +224,24 @@ def skill_demand_change(spark: SparkSession, root: str, as_of=None, days: int =
 
 
 def skills_by_role(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    """Summed count of every skill within every role over the lookback."""
     return trends.skills_by_role(_t(spark, root, "skills"), as_of, days)
 
 
 def top_skills_per_role(spark: SparkSession, root: str, as_of=None, days: int = 30,
                         n: int = 8) -> DataFrame:
+    """The n highest-total skills within each role."""
     return trends.top_skills_per_role(skills_by_role(spark, root, as_of, days), n)
 
 
 def role_skill_matrix(spark: SparkSession, root: str, as_of=None, days: int = 30,
                       n: int = 8) -> DataFrame:
+    """Per-role top lists pivoted to one row per skill and a column per role."""
     return trends.role_skill_matrix(top_skills_per_role(spark, root, as_of, days, n))
 
 
 def summary_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Four all-time headline figures: jobs, active keys, log rows, distinct skills."""
     return trends.summary_stats(*[_t(spark, root, n) for n in
                                   ("jobs", "api_keys", "api_usage_logs", "skills")])
 
@@ -223,84 +249,102 @@ def summary_stats(spark: SparkSession, root: str) -> DataFrame:
 # -- keys, requests and logs ------------------------------------------------------------
 
 def register_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key rows a registration batch creates (only token hashes are kept)."""
     return key_ops.register_keys(_t(spark, root, "api_keys"), _t(spark, root, "key_registrations"))
 
 
 def verify_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Each keyed request resolved to an active key id, or unauthorized."""
     return key_ops.verify_keys(_t(spark, root, "api_requests"), _t(spark, root, "api_keys"))
 
 
 def auth_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected keyed requests per day and cause."""
     return key_ops.auth_failures(_t(spark, root, "api_requests"), _t(spark, root, "api_keys"))
 
 
 def update_key_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Key table with counters and last-used times advanced by the request log."""
     resolved = key_ops.resolve_keys(key_ops.keyed_requests(_t(spark, root, "api_requests")),
                                     _t(spark, root, "api_keys"))
     return key_ops.update_key_usage(_t(spark, root, "api_keys"), resolved)
 
 
 def append_usage_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Usage-log rows for authorized, successful keyed requests."""
     return key_ops.append_usage_logs(_t(spark, root, "api_requests"), _t(spark, root, "api_keys"))
 
 
 def detach_deleted_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Usage logs with references to deleted keys cleared."""
     return key_ops.detach_deleted_keys(_t(spark, root, "api_usage_logs"), _t(spark, root, "api_keys"))
 
 
 def dormant_keys(spark: SparkSession, root: str, as_of=None, days: int = 90) -> DataFrame:
+    """Active keys unused for the given number of days."""
     as_of = as_of or last_feed_day(spark, root)
     return key_ops.dormant_keys(_t(spark, root, "api_keys"), as_of, days)
 
 
 def dedupe_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The request log reduced to one row per request id."""
     return request_ops.dedupe_requests(_t(spark, root, "api_requests"))
 
 
 def parse_trending_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Parameters of each trending request, checked as the endpoint does."""
     return request_ops.parse_trending_requests(_t(spark, root, "api_requests"))
 
 
 def answer_trending_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The ranking each authorized, valid trending request received."""
     return request_ops.answer_trending_requests(
         _t(spark, root, "api_requests"), _t(spark, root, "api_keys"), _t(spark, root, "skills"))
 
 
 def endpoint_daily_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, server errors and mean latency per endpoint and day."""
     return request_ops.endpoint_daily_usage(_t(spark, root, "api_requests"))
 
 
 def latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p95 and p99 latency per endpoint and day."""
     return request_ops.latency_percentiles(_t(spark, root, "api_requests"))
 
 
 def purge_logs(spark: SparkSession, root: str, instant=None, keep_days: int = 365) -> DataFrame:
+    """Usage-log rows that survive the log retention of the nightly run."""
     instant = instant or _nightly_instant(last_feed_day(spark, root))
     kept, _ = log_ops.purge_logs(_t(spark, root, "api_usage_logs"), instant, keep_days)
     return kept
 
 
 def purge_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """How many jobs and log rows the two retention purges remove."""
     day = as_of or last_feed_day(spark, root)
     return log_ops.purge_counts(_t(spark, root, "jobs"), _t(spark, root, "api_usage_logs"), day,
                                 log_instant=_nightly_instant(day))
 
 
 def key_usage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per-key totals from the usage log."""
     return log_ops.key_usage_summary(_t(spark, root, "api_usage_logs"))
 
 
 def daily_key_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Calls per key per day from the usage log."""
     return log_ops.daily_key_usage(_t(spark, root, "api_usage_logs"))
 
 
 def conform_tables(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Rows read and rows rejected by the declared constraints, per stored table."""
     day = as_of or last_feed_day(spark, root)
     tables = {n: spark.read.parquet(table_path(root, n)) for n in STORED_TABLES}
     return conform_ops.conform_tables(tables, day)
 
 
 def storage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Size of each stored table, largest first, in readable units."""
     return _storage_report(spark, {n: table_path(root, n) for n in STORED_TABLES})
 
 
@@ -316,6 +360,7 @@ def merge_skill_counts(spark: SparkSession, root: str, day="2026-09-05") -> Data
 
 
 def backfill_skill_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every fetched day merged into stored skills; the table after."""
     wh = _warehouse(spark, root, ("skills",))
     return ingest.backfill_skill_counts(wh, _t(spark, root, "feed_items")).select(
         "skill", "role", "day", "count")
@@ -338,6 +383,7 @@ def daily_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def replay_refresh_history(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs table after replaying ingest and retention day by day over the feed."""
     wh = _warehouse(spark, root, ("jobs", "skills"))
     return ingest.replay_refresh_history(wh, _t(spark, root, "feed_items"))
 
