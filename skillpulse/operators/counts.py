@@ -44,3 +44,26 @@ def merge_skill_counts(existing: DataFrame, batch: DataFrame) -> DataFrame:
     kept = existing.select("skill", "role", "day", F.col("count").cast("bigint").alias("count")
                            ).join(batch.select(*SKILL_KEY), SKILL_KEY, "left_anti")
     return kept.unionByName(batch)
+
+
+def page_counts(labelled: DataFrame) -> DataFrame:
+    """``skill, role, day, snapshot, page, n``: postings per key on each fetched page.
+
+    The partial form of :func:`count_skills` for pages that arrive separately: a page's
+    counts never change, so they can be kept and summed later.
+    """
+    return (
+        labelled.select("role", "day", "snapshot", "page", F.explode("skills").alias("skill"))
+        .groupBy("skill", "role", "day", "snapshot", "page")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def counts_from_pages(pages: DataFrame) -> DataFrame:
+    """Daily counts from page counts: summed per snapshot, then the latest snapshot per key."""
+    per_snapshot = pages.groupBy("skill", "role", "day", "snapshot").agg(F.sum("n").alias("n"))
+    return (
+        per_snapshot.groupBy(*SKILL_KEY)
+        .agg(F.max_by("n", "snapshot").cast("bigint").alias("count"))
+        .select("skill", "role", "day", "count")
+    )

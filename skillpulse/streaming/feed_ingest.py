@@ -4,14 +4,16 @@ Each micro-batch is applied by ``foreachBatch`` with writes keyed by the batch i
 batch replayed after a restart (Spark re-runs the last uncommitted epoch with the same
 id) rewrites the same partitions instead of adding to them:
 
-1. the batch's rows are stored in ``landed_feed`` under ``(day, batch)``;
-2. every day the batch touches is recounted from all pages landed for it so far and
-   merged into ``skills`` (only those day partitions are rewritten);
-3. postings of the touched days whose id is not stored become new jobs;
-4. rejected elements and unreadable pages of the touched days are quarantined.
-
-Counts depend only on which pages have landed, not on the order or batching, so the
-final table equals the batch backfill over all pages.
+1. the batch's pages are parsed once; their per-page ``(skill, role)`` counts are stored
+   in ``page_counts`` under ``(day, batch)``;
+2. every day the batch touches is recounted from its stored page counts (small partial
+   sums, never the raw pages) and merged into ``skills``; only those days are rewritten;
+3. postings of the batch whose id is not stored become new jobs;
+4. rejected elements and unreadable pages of the batch are merged into the quarantine.
+
+A page lands whole within one file, so a micro-batch holds whole pages and the
+readability rule holds per batch. Counts depend only on which pages have landed, not
+on the order or batching, so the final table equals the batch backfill over all pages.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skillpulse import schemas
-from skillpulse.operators.counts import count_skills
+from skillpulse.operators.counts import counts_from_pages, page_counts
 from skillpulse.operators.jobs import insert_new_jobs
 from skillpulse.operators.postings import POSTING_COLUMNS, assess_postings, label_postings
 from skillpulse.plans.ingest import merge_counts_into
@@ -40,35 +42,44 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 def apply_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: str) -> None:
     """Apply one micro-batch of landed feed rows (see the module notes)."""
-    wh.replace_partitions("landed_feed", batch.withColumn("batch", F.lit(batch_id)),
-                          reads_table=False)
     days = [r["day"] for r in batch.select("day").distinct().collect()]
     if not days:
         return
-    landed = (
-        wh.read("landed_feed").where(F.col("day").isin(days))
-        .dropDuplicates(ELEMENT_KEY)
-        .select(*[c.split()[0] for c in schemas.FEED_ITEMS.split(", ")])
-    )
-    folder, assessed = wh.stage(label_postings(assess_postings(kept_elements(landed))), "stream")
+    folder, assessed = wh.stage(label_postings(assess_postings(kept_elements(batch))), "stream")
     try:
         good = assessed.where(F.col("reason").isNull())
-        merge_counts_into(wh, count_skills(good))
+        wh.replace_partitions("page_counts", page_counts(good).withColumn("batch", F.lit(batch_id)),
+                              reads_table=False)
+        pages = (
+            wh.read("page_counts").where(F.col("day").isin(days))
+            .dropDuplicates(["skill", "role", "day", "snapshot", "page"])
+        )
+        merge_counts_into(wh, counts_from_pages(pages))
+
         new_folder, new_jobs = wh.stage(
             insert_new_jobs(wh.read("jobs"), good.select(*POSTING_COLUMNS)), "stream-jobs")
         try:
             wh.append("jobs", new_jobs)
         finally:
             wh.drop_stage(new_folder)
-        wh.replace_partitions("quarantine", assessed.where(F.col("reason").isNotNull()).select(
-            "snapshot", "page", "pos", "reason", "body", "day"), reads_table=False)
-        bad = unreadable_pages(landed).join(landed.select("snapshot", "page", "day").distinct(),
-                                            ["snapshot", "page"])
-        wh.replace_partitions("unreadable_pages", bad, reads_table=False)
+
+        rejected = assessed.where(F.col("reason").isNotNull()).select(
+            "snapshot", "page", "pos", "reason", "body", "day")
+        _merge_by_key(wh, "quarantine", rejected, days, ELEMENT_KEY)
+        bad = unreadable_pages(batch).join(batch.select("snapshot", "page", "day").distinct(),
+                                           ["snapshot", "page"])
+        _merge_by_key(wh, "unreadable_pages", bad, days, ["snapshot", "page"])
     finally:
         wh.drop_stage(folder)
 
 
+def _merge_by_key(wh: Warehouse, name: str, rows: DataFrame, days: list, key: list[str]) -> None:
+    """Set ``rows`` into the touched days of a quarantine table, replacing equal keys."""
+    stored = wh.read(name).where(F.col("day").isin(days))
+    merged = stored.join(rows.select(*key), key, "left_anti").unionByName(rows)
+    wh.replace_partitions(name, merged)
+
+
 def start_feed_ingest(wh: Warehouse, stream: DataFrame, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream; progress is kept in ``checkpoint`` for restarts."""

@@ -12,6 +12,7 @@ from skillpulse import schemas
 from skillpulse.operators import postings
 from skillpulse.plans import accounting, ingest
 from skillpulse.plans.warehouse import Warehouse
+from skillpulse.sources import feed
 from skillpulse.sources.tables import load
 from skillpulse.streaming import api_accounting, feed_ingest
 from tests.helpers import bag
@@ -109,15 +110,20 @@ def test_feed_stream_restart_equals_backfill(spark, scratch, small_dir):
     batch_wh = Warehouse(spark, f"{scratch}/batch").seed({"skills": load(spark, small_dir, "skills")})
     expected = ingest.backfill_skill_counts(batch_wh, items)
     assert bag(wh.read("skills").collect()) == bag(expected.collect())
+    rejects = postings.reject_postings(items, with_body=True).select(
+        "snapshot", "page", "pos", "reason", "body", "day")
+    assert bag(wh.read("quarantine").collect()) == bag(rejects.collect())
+    assert {(r.snapshot, r.page) for r in wh.read("unreadable_pages").collect()} == {
+        (r.snapshot, r.page) for r in feed.unreadable_pages(items).collect()}
 
 
 def test_feed_batch_replay_is_idempotent(spark, scratch, small_dir):
     items = load(spark, small_dir, "feed_items")
     wh = _seeded(spark, scratch, small_dir, ("jobs", "skills"))
     feed_ingest.apply_feed_batch(wh, items, "7")
-    state = _snapshot(wh, "jobs", "skills", "landed_feed")
+    state = _snapshot(wh, "jobs", "skills", "page_counts", "quarantine", "unreadable_pages")
     feed_ingest.apply_feed_batch(wh, items, "7")
-    assert _snapshot(wh, "jobs", "skills", "landed_feed") == state
+    assert _snapshot(wh, "jobs", "skills", "page_counts", "quarantine", "unreadable_pages") == state
 
 
 def test_accounting_applies_each_request_once(spark, scratch, small_dir):
