@@ -30,6 +30,9 @@ from skillpulse.sources.tables import broadcast_if_small, spread
 # The nightly job runs at this hour (UTC); its log purge is measured from then.
 NIGHTLY_HOUR = 2
 
+# Batch label of quarantine rows written by the daily ingest.
+INGEST_BATCH = "ingest"
+
 # Largest feed calendar (distinct fetch days) joined by broadcast in the replay.
 MAX_BROADCAST_DAYS = 1_000_000
 
@@ -83,7 +86,8 @@ def ingest_feed_day(wh: Warehouse, items: DataFrame, as_of) -> IngestResult:
         if good.isEmpty():
             return IngestResult(day, wrote=False)
         rejected = batch.where(F.col("reason").isNotNull())
-        bad_pages = unreadable_pages(day_items).withColumn("day", as_date(day))
+        bad_pages = unreadable_pages(day_items).withColumns(
+            {"day": as_date(day), "batch": F.lit(INGEST_BATCH)})
 
         new_folder, new_jobs = wh.stage(insert_new_jobs(wh.read("jobs"), good.select(*POSTING_COLUMNS)),
                                         "new-jobs")
@@ -96,7 +100,8 @@ def ingest_feed_day(wh: Warehouse, items: DataFrame, as_of) -> IngestResult:
         counts = count_skills(good)
         merge_counts_into(wh, counts)
         wh.replace_partitions("quarantine", rejected.select(
-            "snapshot", "page", "pos", "reason", "body", "day"), reads_table=False)
+            "snapshot", "page", "pos", "reason", "body", "day", F.lit(INGEST_BATCH).alias("batch")),
+            reads_table=False)
         if not bad_pages.isEmpty():
             wh.replace_partitions("unreadable_pages", bad_pages, reads_table=False)
         return IngestResult(

@@ -9,7 +9,8 @@ id) rewrites the same partitions instead of adding to them:
 2. every day the batch touches is recounted from its stored page counts (small partial
    sums, never the raw pages) and merged into ``skills``; only those days are rewritten;
 3. postings of the batch whose id is not stored become new jobs;
-4. rejected elements and unreadable pages of the batch are merged into the quarantine.
+4. rejected elements and unreadable pages of the batch are quarantined under
+   ``(day, batch)``.
 
 A page lands whole within one file, so a micro-batch holds whole pages and the
 readability rule holds per batch. Counts depend only on which pages have landed, not
@@ -28,7 +29,8 @@ from skillpulse.operators.jobs import insert_new_jobs
 from skillpulse.operators.postings import POSTING_COLUMNS, assess_postings, label_postings
 from skillpulse.plans.ingest import merge_counts_into
 from skillpulse.plans.warehouse import Warehouse
-from skillpulse.sources.feed import ELEMENT_KEY, kept_elements, unreadable_pages
+from skillpulse.sources.feed import kept_elements, unreadable_pages
+from skillpulse.sources.tables import spread
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -45,6 +47,7 @@ def apply_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: str) -> None:
     days = [r["day"] for r in batch.select("day").distinct().collect()]
     if not days:
         return
+    batch = spread(batch)
     folder, assessed = wh.stage(label_postings(assess_postings(kept_elements(batch))), "stream")
     try:
         good = assessed.where(F.col("reason").isNull())
@@ -63,23 +66,17 @@ def apply_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: str) -> None:
         finally:
             wh.drop_stage(new_folder)
 
-        rejected = assessed.where(F.col("reason").isNotNull()).select(
-            "snapshot", "page", "pos", "reason", "body", "day")
-        _merge_by_key(wh, "quarantine", rejected, days, ELEMENT_KEY)
+        label = F.lit(batch_id).alias("batch")
+        wh.replace_partitions("quarantine", assessed.where(F.col("reason").isNotNull()).select(
+            "snapshot", "page", "pos", "reason", "body", "day", label), reads_table=False)
         bad = unreadable_pages(batch).join(batch.select("snapshot", "page", "day").distinct(),
                                            ["snapshot", "page"])
-        _merge_by_key(wh, "unreadable_pages", bad, days, ["snapshot", "page"])
+        wh.replace_partitions("unreadable_pages", bad.select("snapshot", "page", "day", label),
+                              reads_table=False)
     finally:
         wh.drop_stage(folder)
 
 
-def _merge_by_key(wh: Warehouse, name: str, rows: DataFrame, days: list, key: list[str]) -> None:
-    """Set ``rows`` into the touched days of a quarantine table, replacing equal keys."""
-    stored = wh.read(name).where(F.col("day").isin(days))
-    merged = stored.join(rows.select(*key), key, "left_anti").unionByName(rows)
-    wh.replace_partitions(name, merged)
-
-
 def start_feed_ingest(wh: Warehouse, stream: DataFrame, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream; progress is kept in ``checkpoint`` for restarts."""

@@ -112,7 +112,7 @@ def test_feed_stream_restart_equals_backfill(spark, scratch, small_dir):
     assert bag(wh.read("skills").collect()) == bag(expected.collect())
     rejects = postings.reject_postings(items, with_body=True).select(
         "snapshot", "page", "pos", "reason", "body", "day")
-    assert bag(wh.read("quarantine").collect()) == bag(rejects.collect())
+    assert bag(wh.read("quarantine").drop("batch").collect()) == bag(rejects.collect())
     assert {(r.snapshot, r.page) for r in wh.read("unreadable_pages").collect()} == {
         (r.snapshot, r.page) for r in feed.unreadable_pages(items).collect()}
 
