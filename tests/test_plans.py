@@ -121,3 +121,27 @@ def test_salary_ranges_by_role(spark, data_dir):
             target = math.ceil(0.5 * len(mids))
             ranks = [i + 1 for i, m in enumerate(mids) if int(m) == row.median_salary]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * len(mids) + 1
+
+
+def test_feed_rows_are_not_shuffled_for_page_readability(spark, small_dir):
+    plan = _plan(catalog.read_feed(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    assert "SortMergeJoin" not in plan
+    assert "hashpartitioning(snapshot" not in plan
+
+
+def test_spread_leaves_well_split_inputs_alone(spark):
+    from skillpulse.sources.tables import spread
+    slots = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, 1, numPartitions=slots * 2)
+    assert spread(many) is many
+    few = spark.range(0, 1000, 1, numPartitions=1)
+    spread_few = spread(few)
+    assert spread_few.rdd.getNumPartitions() == slots
+    assert spread_few.count() == 1000
+
+
+def test_count_skills_aggregates_before_shuffling(spark, small_dir):
+    plan = _plan(catalog.count_skills(spark, small_dir))
+    assert "partial_count" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
