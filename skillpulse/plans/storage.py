@@ -34,6 +34,8 @@ def pretty_size(num_bytes: Column) -> Column:
 
 def storage_report(spark: SparkSession, table_paths: Mapping[str, str]) -> DataFrame:
     """``table_name, bytes, size`` for each table folder or file, largest first."""
+    if not table_paths:
+        return spark.createDataFrame([], "table_name string, bytes bigint, size string")
     parts = [
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
         .select(F.lit(name).alias("table_name"), F.col("length"))

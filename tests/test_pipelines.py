@@ -161,3 +161,13 @@ def test_register_new_keys_appends(spark, scratch, small_dir):
     assert wh.read("api_keys").count() == before + new
     again = accounting.register_new_keys(wh, load(spark, small_dir, "key_registrations"))
     assert wh.read("api_keys").count() == before + new and again.count() == new
+
+
+def test_refresh_on_an_empty_warehouse(spark, scratch, small_dir):
+    wh = Warehouse(spark, f"{scratch}/empty")
+    items = load(spark, small_dir, "feed_items")
+    day = items.agg(F.max("day")).first()[0]
+    result = ingest.daily_refresh(wh, items, day)
+    assert result.sizes_before == [] and result.ingest.wrote
+    assert wh.read("jobs").count() == result.ingest.new_jobs > 0
+    assert wh.read("skills").where(F.col("day") == day).count() == result.ingest.skill_rows
