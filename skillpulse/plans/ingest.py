@@ -24,7 +24,8 @@ from skillpulse.operators.logs import purge_logs
 from skillpulse.operators.postings import POSTING_COLUMNS, assess_postings, label_postings
 from skillpulse.plans.storage import storage_report
 from skillpulse.plans.warehouse import Warehouse
-from skillpulse.sources.feed import kept_elements, unreadable_pages
+from skillpulse.functions import json as J
+from skillpulse.sources.feed import MAX_BROADCAST_PAGES, with_elements
 from skillpulse.sources.tables import broadcast_if_small, spread
 
 # The nightly job runs at this hour (UTC); its log purge is measured from then.
@@ -56,9 +57,32 @@ class RefreshResult:
     sizes_after: list = field(default_factory=list)
 
 
-def _assessed_batch(items: DataFrame) -> DataFrame:
-    """Kept elements of ``items``, assessed and labelled (labels only matter for valid rows)."""
-    return label_postings(assess_postings(kept_elements(items)))
+def stage_assessed(wh: Warehouse, items: DataFrame, purpose: str
+                   ) -> tuple[str, DataFrame, DataFrame]:
+    """Parse every body once, assess and label it, stage it, and drop unreadable pages.
+
+    The staged rows carry whether the body parsed and whether it is a kept element, so
+    the unreadable pages come from the staged copy (a narrow read) instead of a second
+    parse of the raw feed. Returns the staging folder, the kept, assessed elements and
+    the unreadable pages (``snapshot, page``).
+    """
+    parsed = with_elements(items)
+    element = F.col("element")
+    flagged = parsed.withColumns({
+        "unparsed": element.isNull(),
+        "candidate": F.coalesce(
+            J.is_object(element) & J.is_present(J.field(element, "position")), F.lit(False)),
+    })
+    folder, staged = wh.stage(
+        label_postings(assess_postings(flagged, keep=["unparsed", "candidate"])), purpose)
+    bad = broadcast_if_small(
+        staged.where(F.col("unparsed")).select("snapshot", "page").distinct(), MAX_BROADCAST_PAGES)
+    kept = (
+        staged.where(F.col("candidate") & ~F.col("unparsed"))
+        .join(bad, ["snapshot", "page"], "left_anti")
+        .drop("unparsed", "candidate")
+    )
+    return folder, kept, bad
 
 
 def merge_counts_into(wh: Warehouse, counts: DataFrame) -> None:
@@ -80,13 +104,13 @@ def ingest_feed_day(wh: Warehouse, items: DataFrame, as_of) -> IngestResult:
     """
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     day_items = spread(items.where(F.col("day") == as_date(day)))
-    folder, batch = wh.stage(_assessed_batch(day_items), "ingest")
+    folder, batch, bad = stage_assessed(wh, day_items, "ingest")
     try:
         good = batch.where(F.col("reason").isNull())
         if good.isEmpty():
             return IngestResult(day, wrote=False)
         rejected = batch.where(F.col("reason").isNotNull())
-        bad_pages = unreadable_pages(day_items).withColumns(
+        bad_pages = bad.withColumns(
             {"day": as_date(day), "batch": F.lit(INGEST_BATCH)})
 
         new_folder, new_jobs = wh.stage(insert_new_jobs(wh.read("jobs"), good.select(*POSTING_COLUMNS)),
@@ -114,11 +138,9 @@ def ingest_feed_day(wh: Warehouse, items: DataFrame, as_of) -> IngestResult:
 
 def backfill_skill_counts(wh: Warehouse, items: DataFrame) -> DataFrame:
     """Count every fetched day and merge the counts into stored skills; returns the table."""
-    folder, batch = wh.stage(
-        _assessed_batch(items).where(F.col("reason").isNull())
-        .select("day", "snapshot", "role", "skills"), "backfill")
+    folder, batch, _ = stage_assessed(wh, items, "backfill")
     try:
-        merge_counts_into(wh, count_skills(batch))
+        merge_counts_into(wh, count_skills(batch.where(F.col("reason").isNull())))
     finally:
         wh.drop_stage(folder)
     return wh.read("skills")
@@ -220,7 +242,8 @@ def replay_refresh_history(wh: Warehouse, items: DataFrame, keep_days: int = 90)
     Skills are merged for every fetched day (the same result as merging day by day, since
     each day's merge touches only that day).
     """
-    folder, batch = wh.stage(_assessed_batch(items).where(F.col("reason").isNull()), "replay")
+    folder, batch, _ = stage_assessed(wh, items, "replay")
+    batch = batch.where(F.col("reason").isNull())
     try:
         replayed = replay_jobs(wh.read("jobs"), batch.select(*POSTING_COLUMNS),
                                items.select("day"), keep_days)

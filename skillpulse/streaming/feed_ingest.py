@@ -26,10 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from skillpulse import schemas
 from skillpulse.operators.counts import counts_from_pages, page_counts
 from skillpulse.operators.jobs import insert_new_jobs
-from skillpulse.operators.postings import POSTING_COLUMNS, assess_postings, label_postings
-from skillpulse.plans.ingest import merge_counts_into
+from skillpulse.operators.postings import POSTING_COLUMNS
+from skillpulse.plans.ingest import merge_counts_into, stage_assessed
 from skillpulse.plans.warehouse import Warehouse
-from skillpulse.sources.feed import kept_elements, unreadable_pages
 from skillpulse.sources.tables import spread
 
 
@@ -48,7 +47,7 @@ def apply_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: str) -> None:
     if not days:
         return
     batch = spread(batch)
-    folder, assessed = wh.stage(label_postings(assess_postings(kept_elements(batch))), "stream")
+    folder, assessed, unreadable = stage_assessed(wh, batch, "stream")
     try:
         good = assessed.where(F.col("reason").isNull())
         wh.replace_partitions("page_counts", page_counts(good).withColumn("batch", F.lit(batch_id)),
@@ -69,8 +68,8 @@ def apply_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: str) -> None:
         label = F.lit(batch_id).alias("batch")
         wh.replace_partitions("quarantine", assessed.where(F.col("reason").isNotNull()).select(
             "snapshot", "page", "pos", "reason", "body", "day", label), reads_table=False)
-        bad = unreadable_pages(batch).join(batch.select("snapshot", "page", "day").distinct(),
-                                           ["snapshot", "page"])
+        bad = unreadable.join(batch.select("snapshot", "page", "day").distinct(),
+                              ["snapshot", "page"])
         wh.replace_partitions("unreadable_pages", bad.select("snapshot", "page", "day", label),
                               reads_table=False)
     finally:
