@@ -344,3 +344,34 @@ def test_conform_table_splits_rows(spark):
     assert {(r.title, r.reason) for r in rejected.collect()} == {
         ("A", "duplicate_key"), ("B", "duplicate_key"), (None, "null_required")}
     assert rejected.count() == 3
+
+
+def test_trending_request_parameters(spark):
+    from skillpulse.operators import requests as request_ops
+    # Made-up request log rows for the test.
+    queries = {
+        1: "",
+        2: "role=data%20engineer&weeks=7&limit=5",
+        3: "role=data+scientist&role=ml",
+        4: "role=&weeks=abc",
+        5: "weeks=0&limit=100",
+        6: "limit=50&weeks=52&role=%25",
+        7: None,
+        8: "weeks= 9 &limit",
+    }
+    t0 = dt.datetime(2024, 1, 30, 9)
+    rows = [(i, "k", "/v1/skills/trending", "GET", q, 200, 5, t0, t0) for i, q in queries.items()]
+    rows.append((2, "k", "/v1/skills/trending", "GET", queries[2], 200, 5, t0, t0))  # shipped twice
+    df = spark.createDataFrame(rows, schemas.API_REQUESTS)
+    got = {r.request_id: (r.role, r.days, r.row_limit, r.valid)
+           for r in request_ops.parse_trending_requests(df).collect()}
+    assert got == {
+        1: (None, 4, 15, True),
+        2: ("data engineer", 7, 5, True),
+        3: ("ml", 4, 15, True),
+        4: (None, None, 15, False),
+        5: (None, 0, 100, False),
+        6: ("%", 52, 50, True),
+        7: (None, 4, 15, True),
+        8: (None, 9, None, False),
+    }
