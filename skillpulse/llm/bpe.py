@@ -17,7 +17,6 @@ import base64
 import hashlib
 import io
 import os
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,18 +25,14 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-OTHER, LETTER, NUMBER, SPACE, EDGE = range(5)
-#: The characters that the split pattern's \s matches.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+from skillpulse.llm.text_arrays import Splitter, ragged, text_bytes
+
 NO_RANK = np.int32(2**31 - 1)
 #: Distinct pre-tokens that a worker remembers before it starts afresh.
 CACHE_WORDS = 2_000_000
 #: Bytes of text that are hashed at a time.
 BLOCK_BYTES = 1 << 20
 
-BASE = 0x9E3779B97F4A7C15 | 1
-INVERSE = pow(BASE, -1, 2**64)
-
 
 class HashTable:
     """64-bit keys to row numbers, with open addressing and vectorized probing."""
@@ -114,32 +109,12 @@ class RankQueue:
         return rank, self.buckets.pop(rank)
 
 
-def character_classes() -> np.ndarray:
-    """The class of every code point, as the split pattern tells them apart."""
-    kinds = np.full(0x110000, OTHER, np.uint8)
-    for i in range(0x110000):
-        kind = unicodedata.category(chr(i))[0]
-        if kind == "L":
-            kinds[i] = LETTER
-        elif kind == "N":
-            kinds[i] = NUMBER
-    kinds[WHITE_SPACE] = SPACE
-    return kinds
-
-
-def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indices of many slices, one slice after the other."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if ends.size else 0
-    return np.arange(total) + np.repeat(starts - ends + lengths, lengths)
-
-
-class Encoder:
+class Encoder(Splitter):
     """Encodes batches of texts with the ranks of one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
         self.size = max(ranks.values()) + 1
-        self.kinds = character_classes()
         self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         self.words = sorted(ranks, key=ranks.get)
         self.word_ids = np.array([ranks[x] for x in self.words], np.int32)
@@ -157,8 +132,6 @@ class Encoder:
                     pairs[left << 32 | right + 1] = rank
         self.pairs = HashTable(len(pairs))
         self.pairs.add(np.fromiter(pairs, np.uint64, len(pairs)), np.fromiter(pairs.values(), np.int32, len(pairs)))
-        self.power = np.ones(1, np.uint64)
-        self.inverse = np.ones(1, np.uint64)
         self.forget()
 
     def forget(self) -> None:
@@ -172,47 +145,6 @@ class Encoder:
         keys = self.hashes(self.token_bytes, np.concatenate([[0], ends]))
         self.table.add(keys, np.arange(self.used, dtype=np.int32))
 
-    def hashes(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each slice of data between neighbouring edges."""
-        if self.power.size <= data.size:
-            with np.errstate(over="ignore"):
-                self.power = np.cumprod(np.full(data.size + 1, BASE, np.uint64)) * np.uint64(INVERSE)
-                self.inverse = np.cumprod(np.full(data.size + 1, INVERSE, np.uint64)) * np.uint64(BASE)
-        sums = np.zeros(data.size + 1, np.uint64)
-        np.cumsum((data + np.uint64(1)) * self.power[: data.size], out=sums[1:])
-        at = sums[edges]
-        out = (at[1:] - at[:-1]) * self.inverse[edges[:-1]]
-        return np.where(out == 0, np.uint64(1), out)
-
-    def split(self, data: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Where pre-tokens start in the bytes of texts, whose first bytes are at ``first``."""
-        at = np.flatnonzero((data & 0xC0) != 0x80)
-        char = data[at]
-        kind = self.kinds[char]
-        wide = np.flatnonzero(char >= 0x80)
-        if wide.size:
-            a = char[wide].astype(np.int32)
-            b, c, d = (data[np.minimum(at[wide] + i, data.size - 1)].astype(np.int32) & 0x3F for i in (1, 2, 3))
-            two, three = (a & 0x1F) << 6 | b, (a & 0x0F) << 12 | b << 6 | c
-            kind[wide] = self.kinds[np.where(a < 0xE0, two, np.where(a < 0xF0, three, ((a & 7) << 18 | b << 12 | c << 6 | d) % 0x110000))]
-        heads = np.searchsorted(at, first)
-        before, after, blank = np.full_like(kind, EDGE), np.full_like(kind, EDGE), np.zeros(kind.size, bool)
-        before[1:], after[:-1], blank[1:] = kind[:-1], kind[1:], char[:-1] == 0x20
-        before[heads], after[heads[1:] - 1], blank[heads] = EDGE, EDGE, False
-        start = (kind != before) & ~(blank & (kind != SPACE))
-        start |= (kind == SPACE) & (before == SPACE) & (after < SPACE)
-        # the contractions 's 't 'm 'd 're 've 'll, where a match begins at the apostrophe
-        quote = np.flatnonzero((char == 0x27) & start & (after == LETTER))
-        if quote.size:
-            next1 = char[quote + 1]
-            next2 = np.where(after[quote + 1] == LETTER, char[np.minimum(quote + 2, char.size - 1)], 0)
-            short = np.isin(next1, list(b"stmd"))
-            long = ((next2 == ord("e")) & np.isin(next1, list(b"rv"))) | ((next1 == ord("l")) & (next2 == ord("l")))
-            start[quote[short | long] + 1] = False
-            ends = np.concatenate([quote[short] + 2, quote[long] + 3])
-            start[ends[ends < start.size]] = True
-        return at[start]
-
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         found = self.pairs.find(left.astype(np.uint64) << np.uint64(32) | (right + 1).astype(np.uint64))
         return np.where(found < 0, NO_RANK, found)
@@ -357,18 +289,6 @@ def distribute(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and the edges of its texts, without a copy where it can be."""
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    if column.null_count:
-        column = column.fill_null("")
-    column = column.cast(pa.large_string())
-    edges = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
-    data = column.buffers()[2] if len(column) else None
-    data = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]] if data is not None and edges[-1] > edges[0] else np.zeros(0, np.uint8)
-    return data, edges - edges[0]
-
-
 def encode_texts(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode and decode every text: ``key, ids array<int>, decoded binary``."""
     name = distribute(docs.sparkSession, ranks_path)

@@ -23,7 +23,8 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillpulse.llm.bpe import Encoder, distribute, text_bytes
+from skillpulse.llm.bpe import Encoder, distribute
+from skillpulse.llm.text_arrays import text_bytes
 
 #: Tokens that are gathered before they are packed together.
 POOL_TOKENS = 1 << 20

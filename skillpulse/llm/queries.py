@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skillpulse.llm import bpe, packing, sharding
+from skillpulse.llm import bpe, language, packing, quality, sharding
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -33,3 +34,24 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return bpe.digest_tokens(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def _fold(key: str, folds: int) -> Column:
+    """The fold of a document: the checksum of its id's digits, modulo the number of folds."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score, learned without the held-out fifth."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    weights = quality.fit_quality(docs, _table(spark, root, "labels"), _fold("doc_id", 5) != 0)
+    return quality.score_quality(docs, weights).select(
+        "doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def identify_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, learned without the held-out third."""
+    docs = _table(spark, root, "documents")
+    model = language.fit_languages(docs, _fold("doc_id", 3) != 1)
+    return language.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score", "accepted")
