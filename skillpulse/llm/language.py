@@ -28,7 +28,7 @@ DIMENSIONS = 4096
 TRAINING_DOCS = 1500
 CENTROIDS = 4
 #: A text is rejected below this part of the cosine that all but a hundredth of the training texts reach.
-REJECT_PART = 0.6
+REJECT_PART = 0.3
 BLOCK_ROWS = 256
 UNKNOWN = "und"
 

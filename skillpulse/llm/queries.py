@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillpulse.llm import bpe, language, packing, quality, sharding
+from skillpulse.llm import bpe, fingerprints, html_text, language, packing, quality, sharding
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,3 +55,14 @@ def identify_documents(spark: SparkSession, root: str) -> DataFrame:
     model = language.fit_languages(docs, _fold("doc_id", 3) != 1)
     return language.identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's main text."""
+    pages = _table(spark, root, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's sketch, compared with an edited version and with the next document."""
+    return fingerprints.fingerprint_documents(_table(spark, root, "documents"))
