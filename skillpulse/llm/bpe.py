@@ -25,13 +25,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillpulse.llm.text_arrays import Splitter, ragged, text_bytes
+from skillpulse.llm.text_arrays import Splitter, ragged, row_blocks, text_bytes
 
 NO_RANK = np.int32(2**31 - 1)
 #: Distinct pre-tokens that a worker remembers before it starts afresh.
 CACHE_WORDS = 2_000_000
-#: Bytes of text that are hashed at a time.
-BLOCK_BYTES = 1 << 20
 
 
 class HashTable:
@@ -215,10 +213,9 @@ class Encoder(Splitter):
         if self.start.size > CACHE_WORDS:
             self.forget()
         edges = edges.astype(np.int64)
-        row, words, spans, new = 0, [], [], []
+        words, spans, new = [], [], []
         known = self.start.size
-        while row < edges.size - 1:
-            end = max(row + 1, int(np.searchsorted(edges, edges[row] + BLOCK_BYTES, side="right")) - 1)
+        for row, end in row_blocks(edges):
             block, own = data[edges[row] : edges[end]], edges[row : end + 1] - edges[row]
             filled = own[:-1][own[1:] > own[:-1]]
             starts = self.split(block, filled) if filled.size else np.zeros(0, np.int64)
@@ -242,7 +239,6 @@ class Encoder(Splitter):
                 new.append((block[ragged(bounds[at], length)], length))
             words.append(found)
             spans.append(np.searchsorted(starts, own[1:]) - np.searchsorted(starts, own[:-1]))
-            row = end
         if new:
             ids, counts = self.merge(np.concatenate([x for x, _ in new]), np.concatenate([x for _, x in new]))
             if self.used + ids.size > self.ids.size:
@@ -298,12 +294,11 @@ def encode_texts(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: st
         for batch in batches:
             data, edges = text_bytes(batch.column(1))
             ids, at = encoder.encode(data, edges)
-            decoded = encoder.decode(ids)
-            ends = np.concatenate([[0], np.cumsum(encoder.token_length[ids])])[at]
+            decoded = [encoder.decode(own).tobytes() for own in np.split(ids, at[1:-1])] if len(batch) else []
             yield pa.RecordBatch.from_arrays([
                 batch.column(0),
                 pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32())),
-                pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(ends), pa.py_buffer(decoded)]).cast(pa.binary()),
+                pa.array(decoded, pa.binary()),
             ], names=[key, "ids", "decoded"])
 
     kind = docs.schema[key].dataType.simpleString()
@@ -323,13 +318,17 @@ def digest_tokens(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: s
         for batch in batches:
             data, edges = text_bytes(batch.column(1))
             ids, at = encoder.encode(data, edges)
-            decoded = encoder.decode(ids)
-            ends = np.concatenate([[0], np.cumsum(encoder.token_length[ids])])[at].tolist()
-            packed, at4 = ids.astype("<u4").tobytes(), (at * 4).tolist()
-            a, b = memoryview(packed), memoryview(decoded)
-            digest = lambda view, cut: [hashlib.sha256(view[x:y]).hexdigest() for x, y in zip(cut, cut[1:], strict=False)]
+            packed = memoryview(ids.astype("<u4")).cast("B")
+            starts = (at * 4).tolist()
+            id_digests = [hashlib.sha256(packed[a:b]).hexdigest() for a, b in zip(starts, starts[1:], strict=False)]
+            text_digests = []
+            for i, j in row_blocks(edges):
+                own = ids[at[i] : at[j]]
+                decoded = memoryview(encoder.decode(own))
+                cuts = np.concatenate([[0], np.cumsum(encoder.token_length[own])])[at[i : j + 1] - at[i]].tolist()
+                text_digests += [hashlib.sha256(decoded[a:b]).hexdigest() for a, b in zip(cuts, cuts[1:], strict=False)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(at)), pa.array(digest(a, at4), pa.string()), pa.array(digest(b, ends), pa.string())],
+                [batch.column(0), pa.array(np.diff(at)), pa.array(id_digests, pa.string()), pa.array(text_digests, pa.string())],
                 names=[key, "n_tokens", "ids_sha256", "decoded_sha256"])
 
     kind = docs.schema[key].dataType.simpleString()

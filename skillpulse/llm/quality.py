@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillpulse.llm.text_arrays import Splitter, text_bytes
+from skillpulse.llm.text_arrays import Splitter, row_blocks, text_bytes
 
 #: Weights of the model, one per hash value; the last one is the bias.
 DIMENSIONS = 1 << 18
@@ -93,8 +93,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learnable: Column, label: st
         samples = []
         for batch in batches:
             data, edges = text_bytes(batch.column("_text"))
-            index, counts = ngrams(data, edges)
-            parts = np.split(index.astype(np.int32), np.cumsum(counts)[:-1])
+            parts = []
+            for i, j in row_blocks(edges):
+                index, counts = ngrams(data[edges[i] : edges[j]], edges[i : j + 1] - edges[i])
+                parts += np.split(index.astype(np.int32), np.cumsum(counts)[:-1])
             samples += zip(batch.column("_key").to_pylist(), parts, batch.column("_label").to_pylist(), strict=True)
         samples.sort(key=lambda x: hash((x[0], 1)))  # the order of arrival differs between runs
         yield pa.RecordBatch.from_arrays([pa.array([train([x[1:] for x in samples]).tobytes()], pa.binary())], names=["weights"])
@@ -112,9 +114,11 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text: str = "text", out:
         w = shared.value
         for batch in batches:
             data, edges = text_bytes(batch.column(position))
-            index, counts = ngrams(data, edges)
-            sums = np.concatenate([[0.0], np.cumsum(w[index], dtype=np.float64)])[np.concatenate([[0], np.cumsum(counts)])]
-            linear = np.diff(sums) * SCALE / np.maximum(counts, 1) + w[-1]
+            linear = np.full(len(batch), w[-1], np.float64)
+            for i, j in row_blocks(edges):
+                index, counts = ngrams(data[edges[i] : edges[j]], edges[i : j + 1] - edges[i])
+                sums = np.concatenate([[0.0], np.cumsum(w[index], dtype=np.float64)])[np.concatenate([[0], np.cumsum(counts)])]
+                linear[i:j] += np.diff(sums) * SCALE / np.maximum(counts, 1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(linear, -30, 30))))], names=[*batch.schema.names, out])
 
     schema = docs.select("*").schema.add(out, "double")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ OTHER, LETTER, NUMBER, SPACE, EDGE = range(5)
 #: The characters that the split pattern's \s matches.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
+#: Bytes of text that are worked on at a time.
+BLOCK_BYTES = 1 << 20
+
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 2**64)
 
@@ -35,6 +39,15 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - ends + lengths, lengths)
 
 
+def row_blocks(edges: np.ndarray, most: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with about ``most`` bytes each; a longer text is a range of its own."""
+    row = 0
+    while row < edges.size - 1:
+        end = max(row + 1, int(np.searchsorted(edges, edges[row] + most, side="right")) - 1)
+        yield row, end
+        row = end
+
+
 class Splitter:
     """Cuts texts into words, numbers, runs of signs and white space, and hashes the pieces."""
 
