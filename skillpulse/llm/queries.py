@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillpulse.llm import bpe, fingerprints, html_text, language, packing, quality, sharding
+from skillpulse.llm import bpe, fingerprints, html_text, language, packing, quality, sharding, shingles
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -66,3 +66,8 @@ def extract_pages(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's sketch, compared with an edited version and with the next document."""
     return fingerprints.fingerprint_documents(_table(spark, root, "documents"))
+
+
+def link_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's component of near duplicates by five-word n-grams."""
+    return shingles.near_duplicates(_table(spark, root, "documents"))
