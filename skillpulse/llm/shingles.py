@@ -210,6 +210,7 @@ def _bucket_pairs(members: DataFrame, sets: DataFrame, percent: int, connect: bo
 
 def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, compared in full."""
+    pairs = pairs.checkpoint()
     blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_n"))
     dealt = pairs.join(blocks, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("_n")))
     second = dealt.select("a", "part", F.col("b").alias("id"), F.lit(1).alias("side"))
