@@ -18,6 +18,7 @@ import hashlib
 import io
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -268,15 +269,11 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(a): int(b) for a, b in map(bytes.split, io.BytesIO(content)) if a}
 
 
-_encoders: dict[str, Encoder] = {}
-
-
+@lru_cache(2)
 def encoder_for(name: str) -> Encoder:
     """This worker's encoder for a rank file that the session has distributed."""
-    if name not in _encoders:
-        with open(SparkFiles.get(name), "rb") as f:
-            _encoders[name] = Encoder(read_ranks(f.read()))
-    return _encoders[name]
+    with open(SparkFiles.get(name), "rb") as f:
+        return Encoder(read_ranks(f.read()))
 
 
 def distribute(spark: SparkSession, path: str) -> str:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,11 @@ def fill_sequences(lengths: np.ndarray, capacity: int, linear: float, quadratic:
     return pieces
 
 
-_encoders: dict[str, LibraryEncoder] = {}
+@lru_cache(2)
+def encoder_for(name: str) -> LibraryEncoder:
+    """This worker's encoder for a tokenizer file that the session has distributed."""
+    with open(SparkFiles.get(name), "rb") as f:
+        return LibraryEncoder(vocabulary_ranks(f.read()))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1, linear: float = 1.0,
@@ -89,10 +94,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     names = [key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _encoders:
-            with open(SparkFiles.get(name), "rb") as f:
-                _encoders[name] = LibraryEncoder(vocabulary_ranks(f.read()))
-        encoder, next_sequence = _encoders[name], TaskContext.get().partitionId() << 36
+        encoder, next_sequence = encoder_for(name), TaskContext.get().partitionId() << 36
         pool: list[tuple] = []  # key, ids of the last part, where that starts, tokens of the document
         pooled, rows, arrow_key = 0, [], pa.string()
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillpulse.llm.text_arrays import Splitter, row_blocks, text_bytes
+from skillpulse.llm.text_arrays import row_blocks, splitter, text_bytes
 
 #: Weights of the model, one per hash value; the last one is the bias.
 DIMENSIONS = 1 << 18
@@ -29,8 +29,6 @@ EPOCHS = 3
 #: Shares of n-grams are small numbers; this brings them to the range that step sizes suit.
 SCALE = 30.0
 
-_splitter: list[Splitter] = []
-
 
 def ngrams(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashed word n-grams of texts, and how many each text has.
@@ -38,20 +36,18 @@ def ngrams(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     A pair of equal words counts as one and the same n-gram for all words, as repetition is
     what tells there.
     """
-    if not _splitter:
-        _splitter.append(Splitter())
     filled = np.unique(edges[:-1][edges[1:] > edges[:-1]])
     if not filled.size:
         return np.zeros(0, np.int64), np.zeros(edges.size - 1, np.int64)
-    starts = _splitter[0].split(data, filled)
+    starts = splitter().split(data, filled)
     bounds = np.append(starts, data.size)
-    keys = _splitter[0].hashes(data, bounds)
+    keys = splitter().hashes(data, bounds)
     # " word" and "word" are one word
     blank = (data[starts] == 0x20) & (np.diff(bounds) > 1)
     inner = np.flatnonzero(blank)
     if inner.size:
         pairs = np.stack([starts[inner] + 1, bounds[inner + 1]], 1).ravel()
-        keys[inner] = _splitter[0].hashes(data, np.append(pairs, data.size))[::2]
+        keys[inner] = splitter().hashes(data, np.append(pairs, data.size))[::2]
     row = np.searchsorted(edges, starts, side="right") - 1
     same = row[1:] == row[:-1]
     twice = np.where(keys[1:] == keys[:-1], np.uint64(7), keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + keys[1:])[same]

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillpulse.llm import bpe, fingerprints, html_text, language, packing, quality, sharding, shingles
+from skillpulse.llm import bpe, fingerprints, html_text, language, packing, quality, repeats, sharding, shingles
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,3 +71,9 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
 def link_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's component of near duplicates by five-word n-grams."""
     return shingles.near_duplicates(_table(spark, root, "documents"))
+
+
+def trim_documents(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses as strings of 50 bytes that an earlier document has."""
+    return repeats.remove_repeats(_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillpulse.llm.groups import connected_components, sorted_runs
-from skillpulse.llm.text_arrays import Splitter, row_blocks, text_bytes
+from skillpulse.llm.text_arrays import row_blocks, splitter, text_bytes
 
 WORDS = 5
 BANDS, BAND_ROWS = 28, 3
@@ -41,8 +41,6 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-_splitter: list[Splitter] = []
-
 
 def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -52,8 +50,6 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def shingle_sets(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct n-gram hashes of each text, one text after the other, and their edges."""
-    if not _splitter:
-        _splitter.append(Splitter())
     rows = edges.size - 1
     text = LOWER[data]
     letter = ~BLANK[data]
@@ -68,7 +64,7 @@ def shingle_sets(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nd
     if not starts.size:
         return np.zeros(0, np.uint64), np.zeros(rows + 1, np.int64)
     bounds = np.append(np.stack([starts, ends], 1).ravel(), data.size)
-    words = mixed(_splitter[0].hashes(text, bounds)[::2])
+    words = mixed(splitter().hashes(text, bounds)[::2])
     row = np.searchsorted(edges, starts, side="right") - 1
     counts = np.bincount(row, minlength=rows)
     first = np.cumsum(counts) - counts

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,12 @@ class Splitter:
         return at[start]
 
 
+@lru_cache(1)
+def splitter() -> Splitter:
+    """This process's splitter."""
+    return Splitter()
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the edges of its texts, without a copy where it can be."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
