@@ -178,8 +178,8 @@ def _shared_anchors(texts: DataFrame, parts: int) -> DataFrame:
 def _surroundings(texts: DataFrame, parts: int) -> DataFrame:
     """Compressed surroundings of shared anchors for each part, and strings already known as repeats.
 
-    Takes ``id, _z, _bytes, grams``. Of equal surroundings in a batch only the one with the
-    lowest id goes on; all strings of the others are repeats of its own.
+    Takes ``id, _z, _bytes, grams``. Of equal surroundings in a block only those of the
+    lowest id go on; all strings of the others are repeats of its own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +220,7 @@ def _surroundings(texts: DataFrame, parts: int) -> DataFrame:
                 for k, x in _split_by(key[known]):
                     x = known[x]
                     rows.append((k, True, np.stack([position[x], places[x]], 1).astype("<i8").tobytes(), 0))
-                sent = order[head]
+                sent = order[key[order] == lowest]  # an id can have several equal ones
                 for k, x in _split_by((grams[sent] % np.uint64(parts)).view(np.int64)):
                     x = sent[x]
                     content = np.stack([key[x], position[x], first[x], last[x]]).astype("<i8").tobytes() + around[x].tobytes()
