@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillpulse.llm import bpe, fingerprints, html_text, language, packing, quality, repeats, sharding, shingles
+from skillpulse.llm import bpe, fingerprints, html_text, language, neighbours, packing, quality, repeats, sharding, shingles
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -77,3 +77,8 @@ def trim_documents(spark: SparkSession, root: str) -> DataFrame:
     """What every document loses as strings of 50 bytes that an earlier document has."""
     return repeats.remove_repeats(_table(spark, root, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def link_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's links and component at a cosine of 0.93."""
+    return neighbours.near_vectors(_table(spark, root, "embeddings"))
