@@ -127,8 +127,17 @@ def _split_by(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     yield from zip(values.tolist(), np.split(order, at[1:]), strict=True)
 
 
+def short_codes(grams: np.ndarray, parts: int) -> np.ndarray:
+    """Anchors' hashes cut to their part and 32 bits more, which is enough to leave most texts out."""
+    return (grams % np.uint64(parts)) << np.uint64(32) | grams >> np.uint64(32)
+
+
 def _shared_anchors(texts: DataFrame, parts: int) -> DataFrame:
-    """``id, grams``: hashes of each document's anchors that other documents have too."""
+    """``id, grams``: codes of each document's anchors that other documents have too.
+
+    Anchors that several documents of a batch share are known to be; elsewhere only the batch's
+    first document with an anchor has to meet others, in the part that the code names.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,42 +146,54 @@ def _shared_anchors(texts: DataFrame, parts: int) -> DataFrame:
             for i, j in row_blocks(edges):
                 own = edges[i : j + 1] - edges[i]
                 at, grams = anchors(data[edges[i] : edges[j]], own)
-                pairs = np.stack([grams, ids[i:j][np.searchsorted(own, at, side="right") - 1].astype(np.uint64)], 1)
-                found.append(pairs)
-            pairs = np.concatenate(found) if found else np.zeros((0, 2), np.uint64)
-            pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-            fresh = np.ones(len(pairs), bool)
-            fresh[1:] = (pairs[1:] != pairs[:-1]).any(1)
-            pairs = pairs[fresh]
-            # an anchor that several documents here share is known to be; elsewhere only the first of them counts
-            head = np.ones(len(pairs), bool)
-            head[1:] = pairs[1:, 0] != pairs[:-1, 0]
+                found.append((short_codes(grams, parts), ids[i:j][np.searchsorted(own, at, side="right") - 1]))
+            codes, owners = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+            order = np.lexsort((owners, codes))
+            codes, owners = codes[order], owners[order]
+            fresh = np.ones(codes.size, bool)
+            fresh[1:] = (codes[1:] != codes[:-1]) | (owners[1:] != owners[:-1])
+            codes, owners = codes[fresh], owners[fresh]
+            head = np.ones(codes.size, bool)
+            head[1:] = codes[1:] != codes[:-1]
             several = ~head
             several[:-1] |= ~head[1:]
-            rows = [(int(k), True, pairs[several][own]) for k, own in _split_by(pairs[several][:, 1].view(np.int64))]
-            rows += [(int(k), False, pairs[head][own]) for k, own in _split_by((pairs[head][:, 0] % np.uint64(parts)).view(np.int64))]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.bool_()),
-                pa.array([(r[2][:, 0]).tobytes() for r in rows], pa.binary()),
-                pa.array([b"" if r[1] else r[2][:, 1].tobytes() for r in rows], pa.binary())], names=["k", "known", "grams", "ids"])
+            rows, (c, o) = [], (codes[several], owners[several])
+            for k, x in _split_by(o):
+                rows.append((-1 - k % parts, k, c[x].tobytes(), b"", x.size))
+            order = np.argsort(owners[head], kind="stable")  # ids in a row take little room
+            c, o = codes[head][order], owners[head][order]
+            for k, x in _split_by((c >> np.uint64(32)).view(np.int64)):
+                rows.append((k, 0, c[x].astype(np.uint32).tobytes(), pa.compress(o[x].tobytes(), "zstd", asbytes=True), x.size))
+            yield _batch(rows, ["k", "id", "grams", "ids", "size"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in sorted_runs(batches, ["k"]):
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
                 own = table.slice(a, b - a)
-                grams, ids = (np.frombuffer(b"".join(own[c].to_pylist()), np.uint64) for c in ("grams", "ids"))
-                order = np.argsort(grams, kind="stable")
-                grams, ids = grams[order], ids[order]
-                again = np.zeros(grams.size, bool)
-                again[1:] = grams[1:] == grams[:-1]
+                part = own["k"][0].as_py()
+                if part < 0:
+                    yield from own.select(["id", "grams"]).to_batches()
+                    continue
+                codes = np.frombuffer(b"".join(own["grams"].to_pylist()), np.uint32)
+                ids = np.frombuffer(b"".join(pa.decompress(x, 8 * n, "zstd", asbytes=True) for x, n in zip(
+                    own["ids"].to_pylist(), own["size"].to_pylist(), strict=True)), np.int64)
+                order = np.argsort(codes, kind="stable")
+                codes, ids = codes[order], ids[order]
+                again = np.zeros(codes.size, bool)
+                again[1:] = codes[1:] == codes[:-1]
                 again[:-1] |= again[1:].copy()
-                grams, ids = grams[again], ids[again]
-                rows = [(k, grams[x].tobytes()) for k, x in _split_by(ids.view(np.int64))]
-                yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["id", "grams"])
+                codes, ids = codes[again].astype(np.uint64) | np.uint64(part << 32), ids[again]
+                yield _batch([(k, codes[x].tobytes()) for k, x in _split_by(ids)], ["id", "grams"])
+
+    found = texts.mapInArrow(gather, "k long, id long, grams binary, ids binary, size long")
+    return found.repartition(parts, "k").sortWithinPartitions("k").mapInArrow(meet, "id long, grams binary")
+
 
-    found = texts.mapInArrow(gather, "k long, known boolean, grams binary, ids binary").checkpoint()
-    crossing = found.where("not known").select("k", "grams", "ids").repartition(parts, "k").sortWithinPartitions("k").mapInArrow(meet, "id long, grams binary")
-    return found.where("known").select(F.col("k").alias("id"), "grams").unionByName(crossing)
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    """Rows of whole numbers and bytes as a batch."""
+    binary = {"grams", "ids", "content"}
+    columns = list(zip(*rows, strict=True)) or [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n in binary else pa.int64()) for c, n in zip(columns, names, strict=True)], names=names)
 
 
 def _surroundings(texts: DataFrame, parts: int) -> DataFrame:
@@ -193,7 +214,7 @@ def _surroundings(texts: DataFrame, parts: int) -> DataFrame:
                 doc = np.searchsorted(own, at, side="right") - 1
                 pairs = [np.frombuffer(b"".join(x), np.uint64) for x in shared[i:j]]
                 wanted = np.concatenate([mixed(x + np.uint64(k)) for k, x in enumerate(pairs)])
-                keep = np.isin(mixed(grams + doc.astype(np.uint64)), wanted)
+                keep = np.isin(mixed(short_codes(grams, parts) + doc.astype(np.uint64)), wanted)
                 at, grams, doc = at[keep], grams[keep], doc[keep]
                 if not at.size:
                     continue
@@ -219,17 +240,15 @@ def _surroundings(texts: DataFrame, parts: int) -> DataFrame:
                 position = start - own[doc]
                 for k, x in _split_by(key[known]):
                     x = known[x]
-                    rows.append((k, True, np.stack([position[x], places[x]], 1).astype("<i8").tobytes(), 0))
+                    rows.append((-1 - k % parts, k, np.stack([position[x], places[x]], 1).astype("<i8").tobytes(), 0))
                 sent = order[key[order] == lowest]  # an id can have several equal ones
                 for k, x in _split_by((grams[sent] % np.uint64(parts)).view(np.int64)):
                     x = sent[x]
                     content = np.stack([key[x], position[x], first[x], last[x]]).astype("<i8").tobytes() + around[x].tobytes()
-                    rows.append((k, False, pa.compress(content, "zstd", asbytes=True), x.size))
-            yield pa.RecordBatch.from_arrays([
-                pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.bool_()),
-                pa.array([r[2] for r in rows], pa.binary()), pa.array([r[3] for r in rows], pa.int64())], names=["k", "known", "content", "size"])
+                    rows.append((k, 0, pa.compress(content, "zstd", asbytes=True), x.size))
+            yield _batch(rows, ["k", "id", "content", "size"])
 
-    return texts.mapInArrow(run, "k long, known boolean, content binary, size long")
+    return texts.mapInArrow(run, "k long, id long, content binary, size long")
 
 
 def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,6 +256,9 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for table, edges in sorted_runs(batches, ["k"]):
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
             own = table.slice(a, b - a)
+            if own["k"][0].as_py() < 0:  # known already
+                yield from own.select(["id", "content"]).to_batches()
+                continue
             numbers, symbols = [], []
             for content, n in zip(own["content"].to_pylist(), own["size"].to_pylist(), strict=True):
                 content = pa.decompress(content, n * (32 + WIDTH), "zstd", asbytes=True)
@@ -246,7 +268,7 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             places = repeated_strings(np.ascontiguousarray(np.concatenate(symbols).T), ids, first, last)
             some = np.flatnonzero(places)
             rows = [(k, np.stack([position[some[x]], places[some[x]]], 1).astype("<i8").tobytes()) for k, x in _split_by(ids[some])]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["id", "content"])
+            yield _batch(rows, ["id", "content"])
 
 
 def covered(size: int, marks: np.ndarray) -> np.ndarray:
@@ -272,11 +294,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     keyed = docs.where(F.col(key).isNotNull())
     shared = _shared_anchors(keyed.select(number, F.col(text)), parts).groupBy("id").agg(F.collect_list("grams").alias("grams"))
     packed = compress(keyed.select(number, F.col(text).alias("text")), "text").join(shared, "id").select("id", "_z", "_bytes", "grams")
-    found = _surroundings(packed, parts).checkpoint()
     repeats = (
-        found.where("not known").select("k", "content", "size").repartition(parts, "k").sortWithinPartitions("k")
-        .mapInArrow(_sort_suffixes, "id long, content binary")
-        .unionByName(found.where("known").select(F.col("k").alias("id"), "content"))
+        _surroundings(packed, parts).repartition(parts, "k").sortWithinPartitions("k").mapInArrow(_sort_suffixes, "id long, content binary")
         .groupBy("id").agg(F.collect_list("content").alias("_marks")).withColumnRenamed("id", "_id")
     )
     names = [c for c in docs.columns if c != text]
