@@ -31,20 +31,21 @@ from skillpulse.plans.storage import storage_report as _storage_report
 from skillpulse.plans.warehouse import Warehouse
 from skillpulse.session import work_folder
 from skillpulse.sources import feed as feed_src
-from skillpulse.sources.tables import load, spread, table_path
+from skillpulse.sources.tables import load, table_path
 
 STORED_TABLES = ("jobs", "skills", "api_keys", "api_usage_logs")
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landed table; the feed, whose every row is parsed, is spread over all task slots."""
-    df = load(spark, root, name)
-    return spread(df) if name == "feed_items" else df
+    """A landed table. Feed bodies may repeat a key, of which the last counts."""
+    if name == "feed_items":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return load(spark, root, name)
 
 
 def _text_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Stored jobs for reports that search their titles and descriptions."""
-    return spread(load(spark, root, "jobs"))
+    return load(spark, root, "jobs")
 
 
 def _postings(spark: SparkSession, root: str) -> DataFrame:

@@ -15,8 +15,14 @@ _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse_json(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; NULL when the text is not valid JSON.
+
+    The parser stops after the first value. Text behind it shows when the whole is put inside
+    an array and inside an object: no text leaves both of them valid.
+    """
+    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(whole, F.try_parse_json(text))
 
 
 def field(v: Column, key: str) -> Column:

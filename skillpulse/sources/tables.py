@@ -25,22 +25,6 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform_types(spark.read.parquet(path), table)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than the session has task slots.
-
-    Parsing and text matching are CPU-bound per row, so a large file stored as one
-    Parquet split would run on one core. Only such under-split inputs are repartitioned
-    round-robin and checkpointed to the shared folder: without the checkpoint the
-    optimizer pushes the parsing filters back below the shuffle, into the single scan
-    task. A real feed scan has many splits and is returned as it is (no shuffle, no copy),
-    as is any input when the session has no checkpoint folder.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if has_checkpoint_dir(df.sparkSession) and df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots).checkpoint()
-    return df
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` checkpointed and, when it holds at most ``max_rows`` rows, marked for broadcast.
 

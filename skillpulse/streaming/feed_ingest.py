@@ -29,7 +29,6 @@ from skillpulse.operators.jobs import insert_new_jobs
 from skillpulse.operators.postings import POSTING_COLUMNS
 from skillpulse.plans.ingest import merge_counts_into, stage_assessed
 from skillpulse.plans.warehouse import Warehouse
-from skillpulse.sources.tables import spread
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -46,15 +45,18 @@ def apply_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: str) -> None:
     days = [r["day"] for r in batch.select("day").distinct().collect()]
     if not days:
         return
-    batch = spread(batch)
     folder, assessed, unreadable = stage_assessed(wh, batch, "stream")
     try:
         good = assessed.where(F.col("reason").isNull())
         wh.replace_partitions("page_counts", page_counts(good).withColumn("batch", F.lit(batch_id)),
                               reads_table=False)
+        # a page may arrive in several files: its parts add up, and one bad part drops it all
+        bad_pages = wh.read("unreadable_pages").select("snapshot", "page").unionByName(
+            unreadable.select("snapshot", "page")).distinct()
         pages = (
             wh.read("page_counts").where(F.col("day").isin(days))
-            .dropDuplicates(["skill", "role", "day", "snapshot", "page"])
+            .groupBy("skill", "role", "day", "snapshot", "page").agg(F.sum("n").alias("n"))
+            .join(bad_pages, ["snapshot", "page"], "left_anti")
         )
         merge_counts_into(wh, counts_from_pages(pages))
 

@@ -171,3 +171,28 @@ def test_refresh_on_an_empty_warehouse(spark, scratch, small_dir):
     assert result.sizes_before == [] and result.ingest.wrote
     assert wh.read("jobs").count() == result.ingest.new_jobs > 0
     assert wh.read("skills").where(F.col("day") == day).count() == result.ingest.skill_rows
+
+
+def test_failed_rewrite_keeps_the_table(spark, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from skillpulse.plans.warehouse import Warehouse
+
+    keys = spark.createDataFrame([(1, "a", "e@example.com", 3)], "id long, key_hash string, email string, request_count long")
+    whole = keys.selectExpr("*", "cast(null as string) name", "current_timestamp() created_at", "current_timestamp() last_used", "true is_active")
+    wh = Warehouse(spark, scratch).seed({"api_keys": whole})
+    with pytest.raises(Exception, match="no luck"):
+        wh.rewrite("api_keys", wh.read("api_keys").withColumn("name", F.raise_error(F.lit("no luck")).cast("string")))
+    assert wh.read("api_keys").count() == 1
+    wh.rewrite("api_keys", wh.read("api_keys").withColumn("request_count", F.col("request_count") + 1))
+    assert [r["request_count"] for r in wh.read("api_keys").collect()] == [4]
+
+
+def test_json_validity(spark):
+    from skillpulse.functions.json import parse_json
+
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    texts = {'{"id":1}': True, '{"id":1} trailing': False, "1]": False, '{"a":1}}': False, '{"a":1,"a":2}': True, "1,2": False, "": False, "null": True}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r["t"]: r["ok"] for r in rows.select("t", parse_json(rows["t"]).isNotNull().alias("ok")).collect()} == texts

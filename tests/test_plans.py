@@ -130,17 +130,6 @@ def test_feed_rows_are_not_shuffled_for_page_readability(spark, small_dir):
     assert "hashpartitioning(snapshot" not in plan
 
 
-def test_spread_leaves_well_split_inputs_alone(spark):
-    from skillpulse.sources.tables import spread
-    slots = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, 1, numPartitions=slots * 2)
-    assert spread(many) is many
-    few = spark.range(0, 1000, 1, numPartitions=1)
-    spread_few = spread(few)
-    assert spread_few.rdd.getNumPartitions() == slots
-    assert spread_few.count() == 1000
-
-
 def test_count_skills_aggregates_before_shuffling(spark, small_dir):
     plan = _plan(catalog.count_skills(spark, small_dir))
     assert "partial_count" in plan
