@@ -38,10 +38,20 @@ GRAM = 24
 PLACES = LENGTH - GRAM + 1
 #: Bytes around an anchor that hold every string with it.
 WIDTH = LENGTH + PLACES - 1
+#: Columns of notes on texts: where they go, the notes and their number.
+NOTES, NOTES_SCHEMA = ["_home", "_notes", "_count"], "_home long, _notes binary, _count long"
 
 
-def compress(texts: DataFrame, text: str) -> DataFrame:
-    """Replace the text by its compressed bytes ``_z`` and their number ``_bytes``, for lighter shuffles."""
+def home_of(ids: np.ndarray, parts: int) -> np.ndarray:
+    """The part where an id's text and the notes on it meet."""
+    return (mixed(ids.astype(np.int64).view(np.uint64)) % np.uint64(parts)).view(np.int64)
+
+
+def compress(texts: DataFrame, text: str, parts: int) -> DataFrame:
+    """Replace the text by its compressed bytes ``_z`` and their number ``_bytes``, for lighter shuffles.
+
+    ``_home`` is the part of the text's ``_id``; rows without one are dealt out evenly.
+    """
     position = texts.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,12 +59,39 @@ def compress(texts: DataFrame, text: str) -> DataFrame:
             data, edges = text_bytes(batch.column(position))
             cut = edges.tolist()
             packed = [pa.compress(data[a:b].tobytes(), "zstd", asbytes=True) if b > a else b"" for a, b in zip(cut, cut[1:], strict=False)]
+            ids = batch["_id"]
+            home = np.where(ids.is_null().to_numpy(zero_copy_only=False), np.arange(len(ids)) % parts, home_of(ids.fill_null(0).to_numpy(), parts))
             rest = [i for i in range(batch.num_columns) if i != position]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in rest), pa.array(packed, pa.binary()), pa.array(np.diff(edges))],
-                names=[*(batch.schema.names[i] for i in rest), "_z", "_bytes"])
+                [*(batch.column(i) for i in rest), pa.array(packed, pa.binary()), pa.array(np.diff(edges)), pa.array(home)],
+                names=[*(batch.schema.names[i] for i in rest), "_z", "_bytes", "_home"])
+
+    return texts.mapInArrow(run, texts.drop(F.col(text)).schema.add("_z", "binary").add("_bytes", "long").add("_home", "long"))
+
 
-    return texts.mapInArrow(run, texts.drop(F.col(text)).schema.add("_z", "binary").add("_bytes", "long"))
+def note_rows(notes: np.ndarray, parts: int) -> list[tuple[int, bytes, int]]:
+    """Notes on texts, one a column with the id on top, as a compressed row for each part."""
+    return [(home, pa.compress(notes[:, x].tobytes(), "zstd", asbytes=True), x.size) for home, x in _split_by(home_of(notes[0], parts))]
+
+
+def with_notes(texts: DataFrame, notes: DataFrame, parts: int) -> DataFrame:
+    """Packed texts and notes in one table, where every task gets the notes on its texts first."""
+    return notes.unionByName(texts, allowMissingColumns=True).repartition(parts, "_home").sortWithinPartitions(F.col("_notes").isNull())
+
+
+def noted_texts(batches: Iterator[pa.RecordBatch], figures: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A task's texts in batches, each with the notes on all of the task's texts in order of id."""
+    found, notes = [np.zeros((1 + figures, 0), np.int64)], None
+    for batch in batches:
+        for z, n in zip(batch["_notes"].to_pylist(), batch["_count"].to_pylist(), strict=True):
+            if z is not None:
+                found.append(np.frombuffer(pa.decompress(z, 8 * n * (1 + figures), "zstd", asbytes=True), np.int64).reshape(-1, n))
+        texts = batch.filter(batch["_notes"].is_null())
+        if len(texts):
+            if notes is None:
+                notes = np.concatenate(found, axis=1)
+                notes, found = notes[:, np.argsort(notes[0], kind="stable")], []
+            yield texts, notes
 
 
 def unpack(packed: pa.Array, sizes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +170,7 @@ def short_codes(grams: np.ndarray, parts: int) -> np.ndarray:
 
 
 def _shared_anchors(texts: DataFrame, parts: int) -> DataFrame:
-    """``id, grams``: codes of each document's anchors that other documents have too.
+    """Notes on texts: codes of each document's anchors that other documents have too.
 
     Anchors that several documents of a batch share are known to be; elsewhere only the batch's
     first document with an anchor has to meet others, in the part that the code names.
@@ -158,13 +195,13 @@ def _shared_anchors(texts: DataFrame, parts: int) -> DataFrame:
             several = ~head
             several[:-1] |= ~head[1:]
             rows, (c, o) = [], (codes[several], owners[several])
-            for k, x in _split_by(o):
-                rows.append((-1 - k % parts, k, c[x].tobytes(), b"", x.size))
+            for home, notes, n in note_rows(np.stack([o, c.view(np.int64)]), parts):
+                rows.append((-1 - home, notes, b"", n))
             order = np.argsort(owners[head], kind="stable")  # ids in a row take little room
             c, o = codes[head][order], owners[head][order]
             for k, x in _split_by((c >> np.uint64(32)).view(np.int64)):
-                rows.append((k, 0, c[x].astype(np.uint32).tobytes(), pa.compress(o[x].tobytes(), "zstd", asbytes=True), x.size))
-            yield _batch(rows, ["k", "id", "grams", "ids", "size"])
+                rows.append((k, c[x].astype(np.uint32).tobytes(), pa.compress(o[x].tobytes(), "zstd", asbytes=True), x.size))
+            yield _batch(rows, ["k", "grams", "ids", "size"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in sorted_runs(batches, ["k"]):
@@ -172,7 +209,7 @@ def _shared_anchors(texts: DataFrame, parts: int) -> DataFrame:
                 own = table.slice(a, b - a)
                 part = own["k"][0].as_py()
                 if part < 0:
-                    yield from own.select(["id", "grams"]).to_batches()
+                    yield _batch([(-1 - part, z, n) for z, n in zip(own["grams"].to_pylist(), own["size"].to_pylist(), strict=True)], NOTES)
                     continue
                 codes = np.frombuffer(b"".join(own["grams"].to_pylist()), np.uint32)
                 ids = np.frombuffer(b"".join(pa.decompress(x, 8 * n, "zstd", asbytes=True) for x, n in zip(
@@ -183,15 +220,15 @@ def _shared_anchors(texts: DataFrame, parts: int) -> DataFrame:
                 again[1:] = codes[1:] == codes[:-1]
                 again[:-1] |= again[1:].copy()
                 codes, ids = codes[again].astype(np.uint64) | np.uint64(part << 32), ids[again]
-                yield _batch([(k, codes[x].tobytes()) for k, x in _split_by(ids)], ["id", "grams"])
+                yield _batch(note_rows(np.stack([ids, codes.view(np.int64)]), parts), NOTES)
 
-    found = texts.mapInArrow(gather, "k long, id long, grams binary, ids binary, size long")
-    return found.repartition(parts, "k").sortWithinPartitions("k").mapInArrow(meet, "id long, grams binary")
+    found = texts.mapInArrow(gather, "k long, grams binary, ids binary, size long")
+    return found.repartition(parts, "k").sortWithinPartitions("k").mapInArrow(meet, NOTES_SCHEMA)
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     """Rows of whole numbers and bytes as a batch."""
-    binary = {"grams", "ids", "content"}
+    binary = {"grams", "ids", "content", "_notes"}
     columns = list(zip(*rows, strict=True)) or [[]] * len(names)
     return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n in binary else pa.int64()) for c, n in zip(columns, names, strict=True)], names=names)
 
@@ -199,22 +236,22 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 def _surroundings(texts: DataFrame, parts: int) -> DataFrame:
     """Compressed surroundings of shared anchors for each part, and strings already known as repeats.
 
-    Takes ``id, _z, _bytes, grams``. Of equal surroundings in a block only those of the
+    Takes packed texts with notes on their shared anchors. Of equal surroundings in a block only those of the
     lowest id go on; all strings of the others are repeats of its own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, edges = unpack(batch.column(1), batch.column(2))
-            ids, shared = batch.column(0).to_numpy(zero_copy_only=False), batch.column(3).to_pylist()
-            rows = []
+        for batch, notes in noted_texts(batches, 1):
+            batch = batch.filter(pa.array(np.isin(batch["_id"].to_numpy(), notes[0])))
+            data, edges = unpack(batch["_z"], batch["_bytes"])
+            ids, rows = batch["_id"].to_numpy(), []
+            owners, codes = notes.view(np.uint64)
+            wanted = mixed(codes ^ mixed(owners))
             for i, j in row_blocks(edges):
                 block, own = data[edges[i] : edges[j]], edges[i : j + 1] - edges[i]
                 at, grams = anchors(block, own)
                 doc = np.searchsorted(own, at, side="right") - 1
-                pairs = [np.frombuffer(b"".join(x), np.uint64) for x in shared[i:j]]
-                wanted = np.concatenate([mixed(x + np.uint64(k)) for k, x in enumerate(pairs)])
-                keep = np.isin(mixed(short_codes(grams, parts) + doc.astype(np.uint64)), wanted)
+                keep = np.isin(mixed(short_codes(grams, parts) ^ mixed(ids[i:j].view(np.uint64))[doc]), wanted)
                 at, grams, doc = at[keep], grams[keep], doc[keep]
                 if not at.size:
                     continue
@@ -238,26 +275,26 @@ def _surroundings(texts: DataFrame, parts: int) -> DataFrame:
                 known = order[key[order] > lowest]
                 places = ((1 << (last + 1)) - 1) & ~((1 << first) - 1)
                 position = start - own[doc]
-                for k, x in _split_by(key[known]):
-                    x = known[x]
-                    rows.append((-1 - k % parts, k, np.stack([position[x], places[x]], 1).astype("<i8").tobytes(), 0))
+                for home, marks, n in note_rows(np.stack([key[known], position[known], places[known]]), parts):
+                    rows.append((-1 - home, marks, n))
                 sent = order[key[order] == lowest]  # an id can have several equal ones
                 for k, x in _split_by((grams[sent] % np.uint64(parts)).view(np.int64)):
                     x = sent[x]
                     content = np.stack([key[x], position[x], first[x], last[x]]).astype("<i8").tobytes() + around[x].tobytes()
-                    rows.append((k, 0, pa.compress(content, "zstd", asbytes=True), x.size))
-            yield _batch(rows, ["k", "id", "content", "size"])
+                    rows.append((k, pa.compress(content, "zstd", asbytes=True), x.size))
+            yield _batch(rows, ["k", "content", "size"])
 
-    return texts.mapInArrow(run, "k long, id long, content binary, size long")
+    return texts.mapInArrow(run, "k long, content binary, size long")
 
 
-def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats among the surroundings of each part: ``id`` and its (position, places)."""
+def _sort_suffixes(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Repeats among the surroundings of each part, as notes of position and places."""
     for table, edges in sorted_runs(batches, ["k"]):
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
             own = table.slice(a, b - a)
-            if own["k"][0].as_py() < 0:  # known already
-                yield from own.select(["id", "content"]).to_batches()
+            part = own["k"][0].as_py()
+            if part < 0:  # known already
+                yield _batch([(-1 - part, z, n) for z, n in zip(own["content"].to_pylist(), own["size"].to_pylist(), strict=True)], NOTES)
                 continue
             numbers, symbols = [], []
             for content, n in zip(own["content"].to_pylist(), own["size"].to_pylist(), strict=True):
@@ -267,8 +304,7 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ids, position, first, last = np.concatenate(numbers, 1)
             places = repeated_strings(np.ascontiguousarray(np.concatenate(symbols).T), ids, first, last)
             some = np.flatnonzero(places)
-            rows = [(k, np.stack([position[some[x]], places[some[x]]], 1).astype("<i8").tobytes()) for k, x in _split_by(ids[some])]
-            yield _batch(rows, ["id", "content"])
+            yield _batch(note_rows(np.stack([ids[some], position[some], places[some]]), parts), NOTES)
 
 
 def covered(size: int, marks: np.ndarray) -> np.ndarray:
@@ -290,30 +326,28 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     spark = docs.sparkSession
     parts = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    number = F.col(key).cast("long").alias("id")
-    keyed = docs.where(F.col(key).isNotNull())
-    shared = _shared_anchors(keyed.select(number, F.col(text)), parts).groupBy("id").agg(F.collect_list("grams").alias("grams"))
-    packed = compress(keyed.select(number, F.col(text).alias("text")), "text").join(shared, "id").select("id", "_z", "_bytes", "grams")
-    repeats = (
-        _surroundings(packed, parts).repartition(parts, "k").sortWithinPartitions("k").mapInArrow(_sort_suffixes, "id long, content binary")
-        .groupBy("id").agg(F.collect_list("content").alias("_marks")).withColumnRenamed("id", "_id")
-    )
+    number = F.col(key).cast("long").alias("_id")
+    keyed = docs.where(F.col(key).isNotNull()).select(number, F.col(text).alias("text"))
+    around = _surroundings(with_notes(compress(keyed, "text", parts), _shared_anchors(keyed, parts), parts), parts)
+    repeats = around.repartition(parts, "k").sortWithinPartitions("k").mapInArrow(lambda batches: _sort_suffixes(batches, parts), NOTES_SCHEMA)
     names = [c for c in docs.columns if c != text]
-    rows = compress(docs, text).join(repeats, F.col(key).cast("long") == F.col("_id"), "left").drop("_id")
+    rows = with_notes(compress(docs.select("*", number), text, parts), repeats, parts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for z, n, marks in zip(*(batch.column(c).to_pylist() for c in ("_z", "_bytes", "_marks")), strict=True):
+        for batch, notes in noted_texts(batches, 2):
+            out, ids = [], batch["_id"].fill_null(0).to_numpy()
+            first = np.searchsorted(notes[0], ids)
+            last = np.where(batch["_id"].is_null().to_numpy(zero_copy_only=False), first, np.searchsorted(notes[0], ids, side="right"))
+            for z, n, a, b in zip(batch["_z"].to_pylist(), batch["_bytes"].to_pylist(), first.tolist(), last.tolist(), strict=True):
                 data = np.frombuffer(pa.decompress(z, n, "zstd", asbytes=True) if n else b"", np.uint8)
-                gone = covered(n, np.frombuffer(b"".join(marks or []), "<i8").reshape(-1, 2)) if marks else np.zeros(n, bool)
+                gone = covered(n, notes[1:, a:b].T) if b > a else np.zeros(n, bool)
                 kept = data[~gone].tobytes()
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 out.append((kept.decode("utf-8", "ignore"), n, int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))
             columns = list(zip(*out, strict=True)) or [[]] * 5
             types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+                [*(batch[c] for c in names), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
                 names=[*names, text, "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     schema = docs.drop(F.col(text)).schema.add(text, "string").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept_sha256", "string")
