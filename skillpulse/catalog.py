@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skillpulse.operators import conform as conform_ops
 from skillpulse.operators import counts as count_ops
+from skillpulse.operators import demand
 from skillpulse.operators import feed_report
 from skillpulse.operators import jobs as job_ops
 from skillpulse.operators import keys as key_ops
@@ -103,6 +104,16 @@ def hiring_trend_by_company(spark: SparkSession, root: str) -> DataFrame:
     return job_ops.hiring_trend_by_company(_postings(spark, root))
 
 
+def salary_trend_by_skill(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly postings and approximate median salary per skill over the fetched feed."""
+    return demand.salary_trend_by_skill(_postings(spark, root))
+
+
+def untracked_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Tags that fetched postings carry but the skill vocabulary misses."""
+    return demand.untracked_tags(_t(spark, root, "feed_items"))
+
+
 def feed_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
     """Per landed page: size, readability, kept and rejected elements, lateness."""
     return feed_report.feed_snapshot_report(_t(spark, root, "feed_items"))
@@ -159,6 +170,11 @@ def recent_jobs(spark: SparkSession, root: str, skill: str | None = "python",
     return job_ops.recent_jobs(_text_jobs(spark, root), skill=skill, role=role, limit=limit)
 
 
+def skill_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Skills that stored jobs mention together, and how much more often than by chance."""
+    return demand.skill_pairs(_text_jobs(spark, root))
+
+
 def job_count_by_skill(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     """Stored jobs per vocabulary skill first seen within the lookback."""
     jobs = _text_jobs(spark, root)
@@ -354,9 +370,9 @@ def storage_report(spark: SparkSession, root: str) -> DataFrame:
 def merge_skill_counts(spark: SparkSession, root: str, day="2026-09-05") -> DataFrame:
     """Merge the fetched counts of ``day`` into stored skills; returns the whole table."""
     wh = _warehouse(spark, root, ("skills",))
-    counts = count_ops.count_skills(_labelled(spark, root)).where(
-        F.col("day") == F.lit(dt.date.fromisoformat(str(day))))
-    ingest.merge_counts_into(wh, counts)
+    items = _t(spark, root, "feed_items").where(F.col("day") == F.lit(dt.date.fromisoformat(str(day))))
+    labelled = posting_ops.label_postings(posting_ops.normalize_postings(items))
+    ingest.merge_counts_into(wh, count_ops.count_skills(labelled))
     return wh.read("skills").select("skill", "role", "day", "count")
 
 

@@ -20,6 +20,9 @@ WHITESPACE_CHARS: str = "".join(chr(c) for c in range(0x3001) if chr(c).isspace(
 _WORD_CLASS = r"[\p{L}\p{N}_]"
 # A run of characters that are not word characters (splits text into words).
 NON_WORD_RUN = r"[^\p{L}\p{N}_]+"
+# Backslash pairs from left to right: one that LIKE accepts, one before an ordinary
+# character, and a lone one at the end.
+_ESCAPES = r"(?s)(\\[%_\\])|\\(.)|(\\)$"
 
 
 def strip_unicode_whitespace(col: Column) -> Column:
@@ -51,10 +54,12 @@ def like_escape(text: str) -> str:
     before an ordinary character, so such a pair is reduced to the character itself and
     a trailing lone backslash is matched literally.
     """
-    out = re.sub(r"\\([^%_\\])", lambda m: m.group(1), text)
-    if re.search(r"(?<!\\)(\\\\)*\\$", out):
-        out += "\\"
-    return out
+    return re.sub(_ESCAPES, r"\1\2\3\3", text)
+
+
+def like_escape_column(text: Column) -> Column:
+    """:func:`like_escape` for a column of texts."""
+    return F.regexp_replace(text, _ESCAPES, "$1$2$3$3")
 
 
 def contains_text(col: Column, text: str | None) -> Column | None:

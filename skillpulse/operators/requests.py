@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillpulse.functions.text import like_escape_column
 from skillpulse.operators.keys import KEYED_ENDPOINT, keyed_requests, resolve_keys
 from skillpulse.sources.tables import broadcast_if_small
 
@@ -76,8 +77,7 @@ def parse_trending_requests(requests: DataFrame) -> DataFrame:
 
 def _like_pattern(text: Column) -> Column:
     """``%text%`` with backslash escapes reduced as for literal filters."""
-    cleaned = F.regexp_replace(text, r"\\([^%_\\])", "$1")
-    return F.concat(F.lit("%"), cleaned, F.lit("%"))
+    return F.concat(F.lit("%"), like_escape_column(text), F.lit("%"))
 
 
 def answer_trending_requests(requests: DataFrame, keys: DataFrame, skills: DataFrame,
