@@ -76,7 +76,7 @@ def note_rows(notes: np.ndarray, parts: int) -> list[tuple[int, bytes, int]]:
 
 def with_notes(texts: DataFrame, notes: DataFrame, parts: int) -> DataFrame:
     """Packed texts and notes in one table, where every task gets the notes on its texts first."""
-    return notes.unionByName(texts, allowMissingColumns=True).repartition(parts, "_home").sortWithinPartitions(F.col("_notes").isNull())
+    return notes.unionByName(texts, allowMissingColumns=True).repartitionById(parts, F.col("_home").cast("int")).sortWithinPartitions(F.col("_notes").isNull())
 
 
 def noted_texts(batches: Iterator[pa.RecordBatch], figures: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -223,7 +223,7 @@ def _shared_anchors(texts: DataFrame, parts: int) -> DataFrame:
                 yield _batch(note_rows(np.stack([ids, codes.view(np.int64)]), parts), NOTES)
 
     found = texts.mapInArrow(gather, "k long, grams binary, ids binary, size long")
-    return found.repartition(parts, "k").sortWithinPartitions("k").mapInArrow(meet, NOTES_SCHEMA)
+    return found.repartitionById(parts, F.col("k").cast("int")).sortWithinPartitions("k").mapInArrow(meet, NOTES_SCHEMA)
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -329,7 +329,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     number = F.col(key).cast("long").alias("_id")
     keyed = docs.where(F.col(key).isNotNull()).select(number, F.col(text).alias("text"))
     around = _surroundings(with_notes(compress(keyed, "text", parts), _shared_anchors(keyed, parts), parts), parts)
-    repeats = around.repartition(parts, "k").sortWithinPartitions("k").mapInArrow(lambda batches: _sort_suffixes(batches, parts), NOTES_SCHEMA)
+    repeats = around.repartitionById(parts, F.col("k").cast("int")).sortWithinPartitions("k").mapInArrow(lambda batches: _sort_suffixes(batches, parts), NOTES_SCHEMA)
     names = [c for c in docs.columns if c != text]
     rows = with_notes(compress(docs.select("*", number), text, parts), repeats, parts)
 
