@@ -408,8 +408,8 @@ def replay_refresh_history(spark: SparkSession, root: str) -> DataFrame:
 def process_api_requests(spark: SparkSession, root: str) -> DataFrame:
     """Account the whole request log as one batch; returns the key table after it."""
     wh = _warehouse(spark, root, ("api_keys", "api_usage_logs"))
-    accounting.process_api_requests(wh, _t(spark, root, "api_requests"), batch_id="0")
-    return wh.read("api_keys")
+    accounting.process_api_requests(wh, _t(spark, root, "api_requests"))
+    return accounting.current_keys(wh)
 
 
 def feed_trending_skills(spark: SparkSession, root: str, role: str | None = "data engineer",

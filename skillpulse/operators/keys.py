@@ -113,6 +113,11 @@ def update_key_usage(keys: DataFrame, resolved: DataFrame) -> DataFrame:
         .groupBy(F.col("key_id").alias("id"))
         .agg(F.count(F.lit(1)).alias("n"), F.max("requested_at").alias("latest"))
     )
+    return advance_keys(keys, usage)
+
+
+def advance_keys(keys: DataFrame, usage: DataFrame) -> DataFrame:
+    """Keys moved on by ``usage``: one row per key ``id`` with its requests ``n`` and ``latest`` time."""
     joined = keys.join(usage, "id", "left")
     return joined.select(
         "id", "key_hash", "email", "name", "created_at",

@@ -1,11 +1,15 @@
 """API accounting jobs: registering keys and applying a batch of requests.
 
-A request batch moves key counters and appends usage logs. The log is shipped at least
-once and a batch may be replayed, so every request id is applied once: ids already in
-``applied_requests`` are skipped, log rows are appended only for log ids not yet stored,
-and the batch's ids are recorded after the key table is rewritten. The key and log
-writes are separate commits (as with the two commits of the API itself); the window
-between the key rewrite and the id record is the one place a crash could count twice.
+The request log is shipped at least once and a batch may be replayed, yet each request counts
+once. A batch is applied in three writes, each of which gives the same tables when it is repeated:
+
+1. usage logs are appended for log ids not yet stored;
+2. the batch's requests are appended to ``applied_requests`` unless they are there already;
+3. the daily totals in ``key_usage`` are counted anew from ``applied_requests`` for the batch's days.
+
+So a batch that stopped anywhere is made whole by running it again, alone or within another one.
+``api_keys`` keeps the counters a key started with; :func:`current_keys` adds the totals. All
+look-ups read only the days (or months) that the batch has requests of.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillpulse.operators.keys import keyed_requests, register_keys, resolve_keys, update_key_usage, usage_log_rows
+from skillpulse.operators.keys import advance_keys, keyed_requests, register_keys, resolve_keys, usage_log_rows
 from skillpulse.plans.warehouse import Warehouse
 
 
@@ -38,33 +42,46 @@ def register_new_keys(wh: Warehouse, registrations: DataFrame) -> DataFrame:
     return wh.read("api_keys").where(F.col("request_count") == 0).join(ids, "id", "left_semi")
 
 
-def process_api_requests(wh: Warehouse, requests: DataFrame, batch_id: str) -> AccountingResult:
+def current_keys(wh: Warehouse) -> DataFrame:
+    """The key table with ``request_count`` and ``last_used`` advanced by all applied requests."""
+    usage = wh.read("key_usage").groupBy(F.col("key_id").alias("id")).agg(
+        F.sum("requests").alias("n"), F.max("latest").alias("latest"))
+    return advance_keys(wh.read("api_keys"), usage)
+
+
+def process_api_requests(wh: Warehouse, requests: DataFrame) -> AccountingResult:
     """Authenticate a request batch, append its usage logs and advance key counters."""
-    fresh = keyed_requests(requests).join(wh.read("applied_requests").select("request_id"),
-                                          "request_id", "left_anti")
-    resolved_cols = ["request_id", "key_id", "authorized", "reason", "handler_status",
-                     "response_ms", "requested_at"]
-    folder, resolved = wh.stage(resolve_keys(fresh, wh.read("api_keys")).select(*resolved_cols),
-                                "requests")
+    keyed = keyed_requests(requests).withColumn("day", F.to_date("requested_at"))
+    days = [r["day"] for r in keyed.select("day").distinct().collect()]
+    on_days = F.col("day").isin(days)
+    fresh = keyed.join(wh.read("applied_requests", on_days).select("request_id"), "request_id", "left_anti")
+    folder, resolved = wh.stage(resolve_keys(fresh, wh.read("api_keys")).select(
+        "request_id", "key_id", "authorized", "reason", "handler_status", "response_ms",
+        "requested_at", "day"), "requests")
     try:
-        logs = usage_log_rows(resolved).join(
-            wh.read("api_usage_logs").select("log_id"), "log_id", "left_anti")
-        log_folder, new_logs = wh.stage(logs, "new-logs")
-        try:
-            wh.append("api_usage_logs", new_logs)
-            logged = new_logs.count()
-        finally:
-            wh.drop_stage(log_folder)
-        wh.rewrite("api_keys", update_key_usage(wh.read("api_keys"), resolved))
-        wh.replace_partitions("applied_requests", resolved.select(
-            "request_id", F.lit(str(batch_id)).alias("batch")), reads_table=False)
-        applied = resolved.count()
-        authorized = resolved.where(F.col("authorized")).count()
-        unauthorized = {
-            r["reason"]: r["n"]
-            for r in resolved.where(~F.col("authorized")).groupBy("reason")
-            .agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        return AccountingResult(applied, authorized, logged, unauthorized)
+        logged = _append_logs(wh, resolved, sorted({day.replace(day=1) for day in days}))
+        wh.append("applied_requests", resolved)
+        _count_usage(wh, on_days)
+        outcomes = {r["reason"]: r["count"] for r in resolved.groupBy("reason").count().collect()}
     finally:
         wh.drop_stage(folder)
+    authorized = outcomes.pop(None, 0)
+    return AccountingResult(authorized + sum(outcomes.values()), authorized, logged, outcomes)
+
+
+def _append_logs(wh: Warehouse, resolved: DataFrame, months: list) -> int:
+    """Store the usage logs of resolved requests that are not stored yet; returns their number."""
+    stored = wh.read("api_usage_logs", F.col("log_month").isin(months)).select("log_id")
+    folder, new_logs = wh.stage(usage_log_rows(resolved).join(stored, "log_id", "left_anti"), "new-logs")
+    try:
+        wh.append("api_usage_logs", new_logs)
+        return new_logs.count()
+    finally:
+        wh.drop_stage(folder)
+
+
+def _count_usage(wh: Warehouse, on_days) -> None:
+    """Set the daily totals per key of the given days from the applied requests."""
+    authorized = wh.read("applied_requests", on_days).where(F.col("key_id").isNotNull())
+    wh.replace_partitions("key_usage", authorized.groupBy("day", "key_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.max("requested_at").alias("latest")), reads_table=False)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skillpulse.functions.time import as_date
 from skillpulse.operators.counts import count_skills, merge_skill_counts
 from skillpulse.operators.jobs import as_job_rows, first_versions, insert_new_jobs, purge_jobs
-from skillpulse.operators.logs import purge_logs
+from skillpulse.operators.logs import log_cutoff, purge_logs
 from skillpulse.operators.postings import POSTING_COLUMNS, assess_postings, label_postings
 from skillpulse.plans.storage import storage_report
 from skillpulse.plans.warehouse import Warehouse
@@ -150,8 +150,8 @@ def daily_refresh(wh: Warehouse, items: DataFrame, as_of, keep_job_days: int = 9
                   keep_log_days: int = 365, purge_instant=None) -> RefreshResult:
     """The nightly job: table sizes, ingest of ``as_of``, job and log retention, sizes again.
 
-    ``purge_instant`` defaults to ``as_of`` at the nightly hour (UTC). Purges rewrite a
-    table only when they remove something, so a rerun writes nothing.
+    ``purge_instant`` defaults to ``as_of`` at the nightly hour (UTC). Purges take out expired
+    partitions and rewrite at most the one month of logs that the purge instant divides.
     """
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     if purge_instant is None:
@@ -159,20 +159,28 @@ def daily_refresh(wh: Warehouse, items: DataFrame, as_of, keep_job_days: int = 9
     before = storage_report(wh.spark, wh_tables(wh)).collect()
     ingest = ingest_feed_day(wh, items, day)
 
-    kept_jobs, purged_jobs = purge_jobs(wh.read("jobs"), day, keep_job_days)
-    jobs_purged = purged_jobs.count()
-    if jobs_purged:
-        wh.rewrite("jobs", kept_jobs)
-
-    kept_logs, purged_logs = purge_logs(wh.read("api_usage_logs"), purge_instant, keep_log_days)
-    logs_purged = purged_logs.count()
-    if logs_purged:
-        wh.rewrite("api_usage_logs", kept_logs)
+    jobs_purged = purge_jobs(wh.read("jobs"), day, keep_job_days)[1].count()
+    wh.expire("jobs", day - dt.timedelta(days=keep_job_days))
+    logs_purged = purge_stored_logs(wh, purge_instant, keep_log_days)
 
     after = storage_report(wh.spark, wh_tables(wh)).collect()
     return RefreshResult(ingest, jobs_purged, logs_purged, before, after)
 
 
+def purge_stored_logs(wh: Warehouse, instant, keep_days: int = 365) -> int:
+    """Remove stored logs older than ``keep_days`` before ``instant``; returns how many there were."""
+    purged = purge_logs(wh.read("api_usage_logs"), instant, keep_days)[1].count()
+    if not purged:
+        return 0
+    month = wh.spark.range(1).select(F.trunc(F.to_date(log_cutoff(instant, keep_days)), "month")).first()[0]
+    kept, expired = purge_logs(wh.read("api_usage_logs", F.col("log_month") == F.lit(month)), instant, keep_days)
+    nothing_left = kept.isEmpty()
+    if not nothing_left and not expired.isEmpty():
+        wh.replace_partitions("api_usage_logs", kept)
+    wh.expire("api_usage_logs", month + dt.timedelta(days=1) if nothing_left else month)
+    return purged
+
+
 def wh_tables(wh: Warehouse) -> dict[str, str]:
     """Paths of the four stored tables that exist."""
     return {n: wh.path(n) for n in ("jobs", "skills", "api_keys", "api_usage_logs") if wh.exists(n)}

@@ -1,10 +1,9 @@
 """API accounting as a stream over the request log, which arrives late and repeated.
 
-Each micro-batch goes through :func:`skillpulse.plans.accounting.process_api_requests`
-with the epoch as batch id. Request ids already applied are skipped, so repeats within
-and across batches, and a batch replayed after a restart, count once; ``last_used`` is
-the later of the stored value and the batch's latest request, so late rows never move
-it backwards.
+Each micro-batch goes through :func:`skillpulse.plans.accounting.process_api_requests`.
+Requests already applied are skipped, whichever stream or batch brought them, so repeats, a
+batch replayed after a restart and a stream begun anew count once; ``last_used`` is the
+latest of the starting value and all applied requests, so late rows never move it backwards.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ def start_api_accounting(wh: Warehouse, stream: DataFrame, checkpoint: str,
     """Start the accounting stream; progress is kept in ``checkpoint`` for restarts."""
     writer = (
         stream.writeStream
-        .foreachBatch(lambda df, epoch: process_api_requests(wh, df, str(epoch)))
+        .foreachBatch(lambda df, _: process_api_requests(wh, df))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -23,7 +23,7 @@ def _seeded(spark, scratch, root, tables):
 
 
 def _snapshot(wh, *tables):
-    return {t: bag(wh.read(t).collect()) for t in tables}
+    return {t: bag((accounting.current_keys(wh) if t == "api_keys" else wh.read(t)).collect()) for t in tables}
 
 
 def test_ingest_day_is_idempotent(spark, scratch, small_dir):
@@ -129,9 +129,9 @@ def test_feed_batch_replay_is_idempotent(spark, scratch, small_dir):
 def test_accounting_applies_each_request_once(spark, scratch, small_dir):
     reqs = load(spark, small_dir, "api_requests")
     wh = _seeded(spark, scratch, small_dir, ("api_keys", "api_usage_logs"))
-    first = accounting.process_api_requests(wh, reqs, "a")
+    first = accounting.process_api_requests(wh, reqs)
     state = _snapshot(wh, "api_keys", "api_usage_logs")
-    again = accounting.process_api_requests(wh, reqs.unionByName(reqs), "b")
+    again = accounting.process_api_requests(wh, reqs.unionByName(reqs))
     assert _snapshot(wh, "api_keys", "api_usage_logs") == state
     assert first.applied > 0 and again.applied == 0
     assert sum(first.unauthorized.values()) == first.applied - first.authorized
@@ -149,9 +149,52 @@ def test_api_stream_with_late_and_repeated_rows(spark, scratch, small_dir):
     q.awaitTermination()
 
     batch = _seeded(spark, f"{scratch}/one", small_dir, ("api_keys", "api_usage_logs"))
-    accounting.process_api_requests(batch, reqs, "0")
-    assert bag(wh.read("api_keys").collect()) == bag(batch.read("api_keys").collect())
-    assert bag(wh.read("api_usage_logs").collect()) == bag(batch.read("api_usage_logs").collect())
+    accounting.process_api_requests(batch, reqs)
+    assert _snapshot(wh, "api_keys", "api_usage_logs") == _snapshot(batch, "api_keys", "api_usage_logs")
+
+
+@pytest.mark.parametrize("failing", ["api_usage_logs", "applied_requests", "key_usage"])
+@pytest.mark.parametrize("after_write", [False, True])
+def test_accounting_stopped_at_any_write_counts_once(spark, scratch, small_dir, monkeypatch, failing, after_write):
+    reqs = load(spark, small_dir, "api_requests").where("request_id % 4 = 0")
+    whole = _seeded(spark, f"{scratch}/whole", small_dir, ("api_keys", "api_usage_logs"))
+    accounting.process_api_requests(whole, reqs)
+
+    wh = _seeded(spark, scratch, small_dir, ("api_keys", "api_usage_logs"))
+
+    class Stopped(Exception):
+        pass
+
+    def stop(method):
+        def stopping(self, name, *args, **kwargs):
+            if name != failing:
+                return method(self, name, *args, **kwargs)
+            if after_write:
+                method(self, name, *args, **kwargs)
+            raise Stopped
+        return stopping
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "append", stop(Warehouse.append))
+        patch.setattr(Warehouse, "replace_partitions", stop(Warehouse.replace_partitions))
+        with pytest.raises(Stopped):
+            accounting.process_api_requests(wh, reqs)
+    accounting.process_api_requests(wh, reqs)
+    assert _snapshot(wh, "api_keys", "api_usage_logs") == _snapshot(whole, "api_keys", "api_usage_logs")
+
+
+def test_purge_leaves_files_of_kept_partitions(spark, scratch, small_dir):
+    wh = _seeded(spark, scratch, small_dir, ("jobs", "api_usage_logs"))
+    files = {t: set(wh.read(t).inputFiles()) for t in ("jobs", "api_usage_logs")}
+    instant = dt.datetime(2026, 10, 15, 3)
+    kept_logs = bag(wh.read("api_usage_logs").where("logged_at >= '2025-10-15 03:00:00' or logged_at is null").collect())
+    kept_jobs = bag(wh.read("jobs").where("scraped_at >= '2026-07-01' or scraped_at is null").collect())
+    purged = ingest.purge_stored_logs(wh, instant)
+    wh.expire("jobs", dt.date(2026, 7, 1))
+    assert purged > 0 and bag(wh.read("api_usage_logs").collect()) == kept_logs
+    assert bag(wh.read("jobs").collect()) == kept_jobs
+    assert set(wh.read("jobs").inputFiles()) < files["jobs"]
+    assert {f for f in wh.read("api_usage_logs").inputFiles() if "2025-10-01" not in f} < files["api_usage_logs"]
 
 
 def test_register_new_keys_appends(spark, scratch, small_dir):
