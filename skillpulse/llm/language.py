@@ -30,6 +30,8 @@ CENTROIDS = 4
 #: A text is rejected below this part of the cosine that all but a hundredth of the training texts reach.
 REJECT_PART = 0.3
 BLOCK_ROWS = 256
+#: Parts in which a language's training documents are picked first, as one language may hold most rows.
+LANGUAGE_PARTS = 256
 UNKNOWN = "und"
 
 
@@ -107,8 +109,11 @@ def train(counts: np.ndarray, languages: list[str]) -> LanguageModel:
 def fit_languages(docs: DataFrame, learnable: Column, lang: str = "lang", key: str = "doc_id", text: str = "text") -> LanguageModel | None:
     """Learn from at most TRAINING_DOCS documents of each language, picked by a hash of their key."""
     narrow = docs.where(learnable & F.col(lang).isNotNull()).select(F.col(key).alias("_key"), F.col(lang).alias("_lang"))
-    first = F.row_number().over(Window.partitionBy("_lang").orderBy(F.xxhash64("_key"), "_key"))
-    picked = narrow.withColumn("_n", first).where(F.col("_n") <= TRAINING_DOCS).drop("_n")
+    picked = narrow.withColumn("_part", F.pmod(F.xxhash64("_key"), F.lit(LANGUAGE_PARTS)))
+    for group in (["_lang", "_part"], ["_lang"]):
+        first = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("_key"), "_key"))
+        picked = picked.withColumn("_n", first).where(F.col("_n") <= TRAINING_DOCS).drop("_n")
+    picked = picked.drop("_part")
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(picked), "_key")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
