@@ -134,6 +134,18 @@ def test_vectors_link_as_all_pairs_do(spark):
     assert all(found[i[0]]["n_links"] == 0 and found[i[0]]["kept"] for i in odd)
 
 
+def test_groups_of_copies_keep_their_links_to_each_other(spark):
+    random = np.random.default_rng(6)
+    rows = []
+    for blur in (0.0, 0.002):  # equal vectors, and nearly equal ones
+        a, side = np.linalg.qr(random.standard_normal((32, 2)))[0].T
+        for center in (a, 0.95 * a + np.sqrt(1 - 0.95**2) * side):
+            rows += [(len(rows) + i, (center + blur * random.standard_normal(32)).tolist(), 1) for i in range(100)]
+    found = neighbours.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r["n_links"] for r in found} == {199}
+    assert {r["vec_id"] for r in found if r["kept"]} == {0, 200}
+
+
 def test_page_text_leaves_boilerplate_out():
     page = ("<head><title>t</title></head><body class='has-sidebar'><nav><a href=x>Home</a></nav><article><h1>A &amp; b</h1><p>One <b>two</b>"
             "<br>three<p>Four&nbsp;five<div id='comments'><p>A long comment that some reader left here</div></article><script>var a='<p>no'</script><footer>f")
