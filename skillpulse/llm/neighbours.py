@@ -8,8 +8,9 @@ point keeps the best it has met in its own group and, apart from them, the best
 a dense group doesn't hide what lies around it. The groups are compared in full, in double
 precision and in blocks, which gives exact counts of links however dense a group is.
 
-A sample of points is compared with all others to audit the recall, and while that is too low,
-the descent goes on.
+A sample of points with no, few and many links is compared with all others to audit the recall.
+While that is too low, the descent goes on, with new projections; if it stays too low, the job
+fails.
 
 Vectors link only within a label. Defined results: null labels, and vectors that are null,
 empty, zero or hold a null or non-finite component, link with nothing; so do null ids and
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpulse.llm.groups import connected_components, sorted_runs
@@ -32,8 +33,8 @@ from skillpulse.sources.tables import broadcast_if_small
 LIST, TABLES, LEAF = 10, 6, 256
 BLOCK_ROWS = 1024
 #: Rounds before the first audit, and in all.
-ROUNDS, MOST_ROUNDS = 2, 6
-#: Points compared with all others in an audit, and the share of their links to reach.
+ROUNDS, MOST_ROUNDS = 2, 12
+#: Vectors of each kind compared with all others in an audit, and the share of its links that one has to reach on average.
 AUDITED, LEAST_RECALL = 256, 0.995
 #: What single precision may take from a cosine.
 SLACK = 1e-5
@@ -115,7 +116,7 @@ def _as_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         names=["a", "b", "cosine", "outside"])
 
 
-def _meet_in_order(points: DataFrame, parts: int, threshold: float) -> DataFrame:
+def _meet_in_order(points: DataFrame, parts: int, threshold: float, seed: int) -> DataFrame:
     """Compare the vectors that sort next to each other by random projections."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +124,7 @@ def _meet_in_order(points: DataFrame, parts: int, threshold: float) -> DataFrame
             width = np.array([len(x.as_py()) for x in batch["small"]])
             for w in np.unique(width).tolist():
                 own = batch.take(pa.array(np.flatnonzero(width == w)))
-                planes = np.random.default_rng(w).standard_normal((w // 4, TABLES * 32)).astype(np.float32)
+                planes = np.random.default_rng([w, seed]).standard_normal((w // 4, TABLES * 32)).astype(np.float32)
                 signs = (_matrix(own["small"], np.float32) @ planes > 0).reshape(len(own), TABLES, 32)
                 codes = np.packbits(signs, axis=2).view(">u4")[:, :, 0].astype(np.int64)
                 for t in range(TABLES):
@@ -204,10 +205,17 @@ def _count_links(groups: DataFrame, points: DataFrame, threshold: float) -> Data
     return rows.select("group", "block", "id", "place", "copies", "exact").mapInArrow(compare, "id long, n long, low long")
 
 
-def _recall(points: DataFrame, counts: DataFrame, threshold: float) -> float:
-    """The share of a sample's true links that were found."""
-    chosen = points.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "space", "exact")
-    sample = {r["id"]: r for r in chosen.join(counts, "id", "left").collect()}
+def _sample(points: DataFrame, counts: DataFrame) -> DataFrame:
+    """Points to audit: some without links so far, some with few and some with many."""
+    known = points.select("id", "space", "exact").join(counts, "id", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    pick = lambda kind: known.where(kind).orderBy(F.xxhash64("id"), "id").limit(AUDITED)
+    n: Column = F.col("n")
+    return pick(n == 0).unionByName(pick((n > 0) & (n <= LIST))).unionByName(pick(n > LIST))
+
+
+def _recall(points: DataFrame, counts: DataFrame, threshold: float) -> float | None:
+    """The share of its true links that a sampled point has, on average; null if none has any."""
+    sample = {r["id"]: r for r in _sample(points, counts).collect()}
     spaces: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for space in {r["space"] for r in sample.values()}:
         asked = [r for r in sample.values() if r["space"] == space]
@@ -226,7 +234,7 @@ def _recall(points: DataFrame, counts: DataFrame, threshold: float) -> float:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(asked)), pa.array(np.concatenate(totals))], names=["id", "n"])
 
     true = points.select("id", "space", "copies", "exact").mapInArrow(compare, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).where("n > 0").collect()
-    return sum(sample[r["id"]]["n"] or 0 for r in true) / sum(r["n"] for r in true) if true else 1.0
+    return float(np.mean([min(1.0, sample[r["id"]]["n"] / r["n"]) for r in true])) if true else None
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.93, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -241,20 +249,28 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, key: str = "vec_id
     twins = named.groupBy("twin").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
     points = _unit_vectors(usable.join(twins, ["id", "twin"]).dropDuplicates(["id"]).select("id", "v", "copies", "twin.space")).checkpoint()
     grouped = points.withColumn("group", F.col("id"))
-    graph = _keep_best(_meet_in_order(grouped, parts, threshold)).checkpoint()
+    graph = _keep_best(_meet_in_order(grouped, parts, threshold, 0)).checkpoint()
     groups = points.select("id", F.col("id").alias("group")).limit(0)
+    recall = None
     for step in range(1, MOST_ROUNDS + 1):
         joined = graph.where(F.col("cosine").isNull()).select("a", "b")
-        if not joined.isEmpty():
+        quiet = joined.isEmpty()
+        if not quiet:
             groups = connected_components(joined.unionByName(groups.select(F.col("id").alias("a"), F.col("group").alias("b")))).withColumnRenamed("component", "group").checkpoint()
         grouped = points.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
         if step > ROUNDS:
             links = _count_links(groups, points, threshold).checkpoint()
             counts = links.groupBy("id").agg(F.sum("n").alias("n"))
-            if step == MOST_ROUNDS or _recall(points, counts, threshold) >= LEAST_RECALL:
+            recall = _recall(points, counts, threshold)
+            if quiet if recall is None else recall >= LEAST_RECALL:
                 break
         near = _regroup(graph, groups)
-        graph = _keep_best(near.unionByName(_descend(near, grouped, threshold))).checkpoint()
+        found = _descend(near, grouped, threshold)
+        if step > ROUNDS:
+            found = found.unionByName(_meet_in_order(grouped, parts, threshold, step))
+        graph = _keep_best(near.unionByName(found)).checkpoint()
+    else:
+        raise RuntimeError(f"near vectors: after {MOST_ROUNDS} rounds a sampled vector has {recall} of its links on average, fewer than {LEAST_RECALL}")
     components = connected_components(links.select(F.col("id").alias("a"), F.col("low").alias("b")))
     found = twins.join(counts, "id", "left").join(components, "id", "left").select(
         "twin", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "id").alias("component"))

@@ -146,6 +146,27 @@ def test_groups_of_copies_keep_their_links_to_each_other(spark):
     assert {r["vec_id"] for r in found if r["kept"]} == {0, 200}
 
 
+def test_recall_counts_each_vector_alike(spark):
+    random = np.random.default_rng(7)
+    pairs = np.repeat(random.standard_normal((40, 32)), 2, axis=0) + 0.01 * random.standard_normal((80, 32))
+    crowd = random.standard_normal(32) + 0.01 * random.standard_normal((200, 32))
+    v = np.concatenate([pairs, crowd])
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    points = spark.createDataFrame([(i, 1, 0, x.tobytes()) for i, x in enumerate(v)], "id long, copies long, space long, exact binary")
+    # the crowd's links are all known, the pairs' are not
+    counts = spark.createDataFrame([(i, 199) for i in range(80, 280)], "id long, n long")
+    assert neighbours._recall(points, counts, 0.93) == pytest.approx(200 / 280)
+    assert neighbours._recall(points.where("id < 80 and id % 2 = 0"), counts, 0.93) is None
+
+
+def test_low_recall_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MOST_ROUNDS", 3)
+    monkeypatch.setattr(neighbours, "_recall", lambda *_: 0.5)
+    rows = spark.createDataFrame([(i, [1.0, i / 100], 1) for i in range(4)], "vec_id long, embedding array<double>, label int")
+    with pytest.raises(RuntimeError, match="0.5 of its links"):
+        neighbours.near_vectors(rows)
+
+
 def test_page_text_leaves_boilerplate_out():
     page = ("<head><title>t</title></head><body class='has-sidebar'><nav><a href=x>Home</a></nav><article><h1>A &amp; b</h1><p>One <b>two</b>"
             "<br>three<p>Four&nbsp;five<div id='comments'><p>A long comment that some reader left here</div></article><script>var a='<p>no'</script><footer>f")
