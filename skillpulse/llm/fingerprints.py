@@ -4,8 +4,10 @@ A sketch is a table of cells. Each paragraph's digest goes to three of them, whi
 their digests; a digest carries its own checksum, so a cell that holds a single one shows.
 Subtracting two sketches cancels what the texts share, and peeling such cells recovers the
 differing paragraphs one by one. Digests are first dealt into small parts by their value, each with a
-table of its own, so that the work stays in proportion to the text; a part that can't be
-peeled is tried again with a larger table.
+table of its own, so that the work stays in proportion to the text. The number of parts grows with the
+text in powers of two, and each table is large enough to give back all its digests. So two fingerprints
+always tell all that differs: where a subtracted table can't be peeled, or the sizes are
+different, both sides are peeled and compared.
 
 Everything is built from column functions. Defined results: a null text is an empty one; equal
 texts have equal fingerprints and a likeness of 1; documents without a key have no next one;
@@ -27,13 +29,12 @@ PARAGRAPH_END = r"\n|(?<=[.!?])\s"
 GROUP_ROWS = 512
 #: Group heads that are sent to every task; more of them are joined by a shuffle.
 MAX_BROADCAST_ROWS = 500_000
-#: Cells for each of the three hashes, as powers of two: of a fingerprint, and of a part's table by attempt.
-FINGERPRINT_BITS = 3
-ATTEMPT_BITS = (2, 4)
+#: Cells for each of the three hashes in a part's table, by attempt.
+WIDTHS = (1 << 2, 1 << 4, 1 << 8, 1 << 14)
 CHECK_BITS = 20
 CHECK_MASK = (1 << CHECK_BITS) - 1
-#: Digests of both texts in a part, on average.
-PART_DIGESTS = 5
+#: Digests in a part, on average, at most.
+PART_DIGESTS = 3
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -51,19 +52,18 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(high, lambda d: d.bitwiseOR(_checksum(d))))
 
 
-def _in_cell(digest: Column, cell: int, bits: int) -> Column:
-    """Whether a cell is one of the digest's: each third of the table goes by bits of its own."""
-    third, place = divmod(cell, 1 << bits)
-    shift = CHECK_BITS + 1 + 14 * third
-    return digest.bitwiseAND(F.lit(((1 << bits) - 1) << shift)) == F.lit(place << shift)
+def _place(digest: Column, third: int, width: Column) -> Column:
+    """A digest's cell in a third of the table: each goes by bits of its own."""
+    return F.shiftrightunsigned(digest, CHECK_BITS + 1 + 14 * third).bitwiseAND(width - 1)
 
 
-def sketch(values: Column, bits: int) -> Column:
-    """The table of a set of digests, 2 ** bits cells for each third."""
-    def cell(c: int) -> Column:
-        return F.aggregate(values, F.lit(0).cast("long"), lambda s, d: F.when(_in_cell(d, c, bits), s.bitwiseXOR(d)).otherwise(s))
+def sketch(values: Column, width: Column) -> Column:
+    """The table of a set of digests, ``width`` cells for each third."""
+    def cells(third: int) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), width - 1), lambda c: F.aggregate(
+            values, F.lit(0).cast("long"), lambda s, d: F.when(_place(d, third, width) == c, s.bitwiseXOR(d)).otherwise(s)))
 
-    return F.array(*[cell(c) for c in range(3 << bits)])
+    return F.concat(*[cells(third) for third in range(3)])
 
 
 def subtract(a: Column, b: Column) -> Column:
@@ -71,52 +71,61 @@ def subtract(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
 
 
-def peel(table: Column, bits: int, most: Column) -> Column:
-    """How many digests a subtracted table holds, or null if some can't be recovered."""
+def peel(table: Column) -> Column:
+    """The digests that a table holds, or null if some can't be recovered."""
+    width = (F.size(table) / 3).cast("long")
     single = lambda x: (x != 0) & (x.bitwiseAND(F.lit(CHECK_MASK)) == _checksum(x))
 
     def without(cells: Column, x: Column) -> Column:
-        return F.array(*[F.when(_in_cell(x, c, bits), cells[c].bitwiseXOR(x)).otherwise(cells[c]) for c in range(3 << bits)])
+        places = F.array(*[_place(x, third, width) + third * width for third in range(3)])
+        return let(places, lambda own: F.transform(cells, lambda c, i: F.when(F.array_contains(own, i.cast("long")), c.bitwiseXOR(x)).otherwise(c)))
 
     def step(state: Column, _: Column) -> Column:
-        return let(F.get(F.filter(state["cells"], single), F.lit(0)), lambda x: F.when(x.isNull(), state).otherwise(
-            F.struct(without(state["cells"], x).alias("cells"), (state["found"] + 1).alias("found"))))
+        following = let(F.get(F.filter(state["cells"], single), F.lit(0)), lambda x: F.when(
+            x.isNull(), F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("done"))).otherwise(
+            F.struct(without(state["cells"], x).alias("cells"), F.array_append(state["found"], x).alias("found"), F.lit(False).alias("done"))))
+        return F.when(state["done"], state).otherwise(following)
 
-    start = F.struct(table.alias("cells"), F.lit(0).alias("found"))
-    return F.aggregate(F.sequence(F.lit(1), most), start, step, lambda state: F.when(~F.exists(state["cells"], lambda c: c != 0), state["found"]))
+    start = F.struct(table.alias("cells"), F.array().cast("array<bigint>").alias("found"), F.lit(False).alias("done"))
+    return F.aggregate(F.sequence(F.lit(1), F.size(table)), start, step, lambda state: F.when(~F.exists(state["cells"], lambda c: c != 0), state["found"]))
 
 
-def parts(values: Column, side: Column) -> Column:
-    """A set of digests dealt into side * side parts by value, in two steps."""
-    numbers = F.sequence(F.lit(0), side - 1)
-    return F.flatten(F.transform(numbers, lambda i: let(
-        F.filter(values, lambda d: F.pmod(d, side) == i),
-        lambda own: F.transform(numbers, lambda j: F.filter(own, lambda d: F.pmod(F.shiftrightunsigned(d, 30), side) == j)))))
+def parts(values: Column, bits: Column) -> Column:
+    """A set of digests dealt into 2 ** bits parts by value, in two steps."""
+    count = lambda b: F.pow(F.lit(2), b).cast("int")
+    deal = lambda own, n, shift: F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.filter(own, lambda d: F.pmod(F.shiftrightunsigned(d, shift), n) == i))
+    return F.flatten(F.transform(deal(values, count(F.floor(bits / 2)), 0), lambda own: deal(own, count(F.ceil(bits / 2)), 10)))
 
 
-def count_differing(a: Column, b: Column) -> Column:
-    """How many digests are in one of two sets only, by subtracting and peeling sketches."""
+def fingerprint(values: Column) -> Column:
+    """A set's number of digests and its parts' tables, each as wide as it takes to give back all of its digests."""
+    def table(own: Column) -> Column:
+        def attempt(found: Column, width: Column) -> Column:
+            return F.coalesce(found, let(sketch(own, width), lambda t: F.when(F.size(peel(t)) == F.size(own), t)))
 
-    def differing(own: Column) -> Column:
-        x, y = own["a"], own["b"]
-        most = F.size(x) + F.size(y)
-        tries = [peel(subtract(sketch(x, bits), sketch(y, bits)), bits, most) for bits in ATTEMPT_BITS]
-        exact = F.size(F.array_except(x, y)) + F.size(F.array_except(y, x))
-        return F.coalesce(*tries, exact)
+        return F.aggregate(F.array(*[F.lit(w).cast("long") for w in WIDTHS]), F.lit(None).cast("array<bigint>"), attempt)
 
-    side = F.ceil(F.sqrt((F.size(a) + F.size(b)) / PART_DIGESTS)).cast("int")
-    pairs = let(side, lambda n: F.zip_with(parts(a, n), parts(b, n), lambda x, y: F.struct(x.alias("a"), y.alias("b"))))
-    return F.aggregate(pairs, F.lit(0), lambda total, own: total + F.when(own["a"] == own["b"], 0).otherwise(differing(own)))
+    bits = F.greatest(F.lit(0), F.ceil(F.log2(F.size(values) / PART_DIGESTS)))
+    return F.struct(F.size(values).alias("n"), F.transform(let(bits, lambda b: parts(values, b)), table).alias("parts"))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """1 for equal sets of digests, 0 for sets without a common one."""
-    return 1.0 - count_differing(a, b) / (F.size(a) + F.size(b))
+def differing(a: Column, b: Column) -> Column:
+    """The digests that are in one of two fingerprinted sets only."""
+    either = lambda x, y: let(F.struct(x.alias("x"), y.alias("y")), lambda p: F.concat(F.array_except(p["x"], p["y"]), F.array_except(p["y"], p["x"])))
+    everything = lambda sketches: F.flatten(F.transform(sketches, peel))
 
+    def in_part(x: Column, y: Column) -> Column:
+        subtracted = F.when(F.size(x) == F.size(y), peel(subtract(x, y)))
+        return F.when(x == y, F.array().cast("array<bigint>")).otherwise(F.coalesce(subtracted, either(peel(x), peel(y))))
 
-def fingerprint(values: Column) -> Column:
-    """The whole text's sketch, written as hexadecimal cells."""
-    return F.array_join(F.transform(sketch(values, FINGERPRINT_BITS), F.hex), "-")
+    same_size = F.size(a["parts"]) == F.size(b["parts"])
+    found = F.when(same_size, F.flatten(F.zip_with(a["parts"], b["parts"], in_part))).otherwise(either(everything(a["parts"]), everything(b["parts"])))
+    return F.when(a.isNotNull() & b.isNotNull(), found)
+
+
+def written(sketches: Column) -> Column:
+    """A fingerprint as text: the number of digests, then each part's cells in hexadecimal."""
+    return F.concat_ws("/", sketches["n"].cast("string"), F.transform(sketches["parts"], lambda t: F.array_join(F.transform(t, F.hex), "-")))
 
 
 def _next_lower(values: DataFrame, column: str, width: int = 4096) -> DataFrame:
@@ -132,7 +141,7 @@ def _next_lower(values: DataFrame, column: str, width: int = 4096) -> DataFrame:
 
 
 def with_next_text(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Add ``next_text`` and ``next_digests``: of the document with the next lower key.
+    """Add ``sketches``, ``next_text`` and ``next_sketches``: of the document with the next lower key.
 
     Documents are ordered in groups of neighbouring keys. The first document of each group is
     also sent to the group above, where it follows the last.
@@ -146,7 +155,7 @@ def with_next_text(docs: DataFrame, key: str, text: str) -> DataFrame:
     rows = (
         docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
         .join(broadcast_if_small(targets, MAX_BROADCAST_ROWS), key, "left")
-        .withColumns({"digests": digests(F.col("text")), "_hash": F.xxhash64("text")})
+        .withColumns({"sketches": let(digests(F.col("text")), fingerprint), "_hash": F.xxhash64("text")})
     )
     rows = rows.select("*", F.explode(F.array(
         F.struct(group.alias("group"), F.lit(False).alias("copy")), F.struct(F.col("_also").alias("group"), F.lit(True).alias("copy")))).alias("_in"))
@@ -155,8 +164,8 @@ def with_next_text(docs: DataFrame, key: str, text: str) -> DataFrame:
     order = Window.partitionBy("group", F.when(F.col("group").isNull(), F.col("_hash"))).orderBy("copy", F.desc(key), "_hash")
     keyed = F.col(key).isNotNull()
     return rows.select(
-        key, "text", "digests", "copy",
-        F.when(keyed, F.lead("text").over(order)).alias("next_text"), F.when(keyed, F.lead("digests").over(order)).alias("next_digests"),
+        key, "text", "sketches", "copy",
+        F.when(keyed, F.lead("text").over(order)).alias("next_text"), F.when(keyed, F.lead("sketches").over(order)).alias("next_sketches"),
     ).where(~F.col("copy")).drop("copy")
 
 
@@ -166,13 +175,22 @@ def fingerprint_documents(docs: DataFrame, key: str = "doc_id", text: str = "tex
     The edited text has the last third of the code points replaced by as many from the start of
     the document with the next lower key; the lowest key is followed by the highest.
     Returns ``key, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
-    near_next``.
+    near_next, differing_edited, differing_next``; the last two are the digests of the paragraphs
+    that only one of the two texts has, recovered from the fingerprints.
     """
     cut = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(
         F.substring("text", F.lit(1), (F.col("n_chars") - cut).cast("int")), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), cut))
     rows = with_next_text(docs, key, text).withColumn("n_chars", F.char_length("text").cast("long")).withColumn("_edited", edited)
-    return rows.withColumn("_changed", digests(F.col("_edited"))).select(
-        F.col(key), "n_chars", F.sha2(F.col("_edited"), 256).alias("edited_sha256"),
-        fingerprint(F.col("digests")).alias("fingerprint"), fingerprint(F.col("_changed")).alias("edited_fingerprint"),
-        likeness(F.col("digests"), F.col("_changed")).alias("near_edited"), likeness(F.col("digests"), F.col("next_digests")).alias("near_next"))
+    own, changed, following = F.col("sketches"), F.col("_changed"), F.col("next_sketches")
+    rows = rows.withColumn("_changed", let(digests(F.col("_edited")), fingerprint))
+    found = rows.select(
+        F.col(key), "n_chars", F.sha2(F.col("_edited"), 256).alias("edited_sha256"), written(own).alias("fingerprint"), written(changed).alias("edited_fingerprint"),
+        let(F.struct(own.alias("a"), changed.alias("b"), following.alias("c")), lambda p: F.struct(
+            p["a"]["n"].alias("n"), p["b"]["n"].alias("n_edited"), p["c"]["n"].alias("n_next"),
+            differing(p["a"], p["b"]).alias("edited"), differing(p["a"], p["c"]).alias("next"))).alias("_d"))
+    # 1 for equal sets of digests, 0 for sets without a common one
+    near = lambda other: let(F.col("_d"), lambda d: F.when(d[other].isNotNull(), 1.0 - F.size(d[other]) / (d["n"] + d[f"n_{other}"])))
+    return found.select(
+        key, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", near("edited").alias("near_edited"), near("next").alias("near_next"),
+        F.col("_d.edited").alias("differing_edited"), F.col("_d.next").alias("differing_next"))

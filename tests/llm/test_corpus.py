@@ -134,6 +134,20 @@ def test_vectors_link_as_all_pairs_do(spark):
     assert all(found[i[0]]["n_links"] == 0 and found[i[0]]["kept"] for i in odd)
 
 
+def test_fingerprints_of_long_texts_recover_all_that_differs(spark):
+    from pyspark.sql import functions as F
+
+    texts = ["\n".join(f"{name} {i}" for i in range(n)) for name, n in (("a", 300), ("b", 280), ("c", 7))]
+    texts.append(texts[0].replace("a 7\n", "new\n"))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in fingerprints.fingerprint_documents(rows).collect()}
+    own = {r["doc_id"]: set(r["d"]) for r in rows.select("doc_id", fingerprints.digests(F.col("text")).alias("d")).collect()}
+    for i in range(4):
+        different = found[i]["differing_next"]
+        assert len(different) == len(set(different)) and set(different) == own[i] ^ own[(i - 1) % 4]
+        assert len(found[i]["fingerprint"].split("/")) - 1 >= len(own[i]) / fingerprints.PART_DIGESTS
+
+
 def test_groups_of_copies_keep_their_links_to_each_other(spark):
     random = np.random.default_rng(6)
     rows = []
