@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from skillpulse.llm import language, packing, quality, repeats, shingles
 from skillpulse.session import work_folder
+from skillpulse.sources.tables import broadcast_if_small
 
 #: Documents below this quality score go.
 LEAST_QUALITY = 0.3
+#: Repeated ids that are sent to every task; more of them are joined by a shuffle.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,10 +35,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, and one row of each id."""
     groups = shingles.near_duplicates(docs)
     later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    repeated = broadcast_if_small(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), MAX_BROADCAST_ROWS)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
+        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

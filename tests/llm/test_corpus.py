@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from skillpulse.llm import bpe, fingerprints, html_text, language, neighbours, packing, quality, repeats, sharding, shingles
 
 # invented texts: empty, null, short, odd white space, repeated, near copies, non-Latin, long words
@@ -92,6 +93,12 @@ def test_near_duplicates_equal_all_pairs(docs, none):
     assert shingles.near_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_id_stays(spark):
+    rows = [(1, LINE), (1, LINE), (2, LINE), (3, "another text that stands alone here"), (None, "no id"), (None, "no id")]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r["doc_id"] or 0 for r in kept) == [0, 0, 1, 3]
+
+
 def test_repeats_equal_a_search_for_every_string(docs, none):
     found = {r["doc_id"]: r for r in repeats.remove_repeats(docs).collect()}
     seen: set[bytes] = set()
