@@ -2,8 +2,8 @@
 
 A text becomes a vector of hashed letter n-grams, weighted by TF-IDF and normalised. The
 training texts of each language are clustered, so that its styles get centroids of their own,
-and a text takes the language of the centroid with the highest cosine. A text that is farther
-from every centroid than the training texts are is rejected.
+and a text takes the language of the centroid with the highest cosine. A text that is much farther
+from every centroid than the language's training texts are, cut to a like length, is rejected.
 
 The model learns from a bounded sample per language; every document is classified by its whole
 text. Defined results: a null text, or one without letters, is ``und`` with score 0 and is
@@ -27,8 +27,10 @@ DIMENSIONS = 4096
 #: Training documents of each language, at most.
 TRAINING_DOCS = 1500
 CENTROIDS = 4
-#: A text is rejected below this part of the cosine that all but a hundredth of the training texts reach.
-REJECT_PART = 0.3
+#: A text is rejected below this part of the cosine that all but a hundredth of its language's training texts reach at its length.
+REJECT_PART = 0.6
+#: Bytes to which training texts are cut for that.
+LENGTHS = 2 ** np.arange(2, 12)
 BLOCK_ROWS = 256
 #: Parts in which a language's training documents are picked first, as one language may hold most rows.
 LANGUAGE_PARTS = 256
@@ -41,7 +43,7 @@ class LanguageModel:
     idf: np.ndarray
     centroids: np.ndarray
     owners: np.ndarray
-    least: float
+    least: np.ndarray  # by language and length
 
 
 def _letters() -> np.ndarray:
@@ -95,15 +97,35 @@ def cluster(points: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centroids
 
 
-def train(counts: np.ndarray, languages: list[str]) -> LanguageModel:
+def _least_cosines(model: LanguageModel, starts: list[bytes]) -> np.ndarray:
+    """For each language and length the cosine below which a text is rejected."""
+    least = np.zeros((len(model.languages), len(LENGTHS)))
+    for j, length in enumerate(LENGTHS.tolist()):
+        cut = [x[:length] for x in starts if len(x) >= length]
+        owners, cosines = [np.zeros(0, int)], [np.zeros(0)]
+        for i in range(0, len(cut), BLOCK_ROWS):
+            block = cut[i : i + BLOCK_ROWS]
+            counts = count_ngrams(np.frombuffer(b"".join(block), np.uint8), np.arange(len(block) + 1) * length)
+            likeness = vectors(counts, model.idf) @ model.centroids.T
+            owners.append(np.where(counts.any(1), model.owners[np.argmax(likeness, 1)], -1))
+            cosines.append(likeness.max(1))
+        owner, cosine = np.concatenate(owners), np.concatenate(cosines)
+        for language in range(len(model.languages)):
+            own = cosine[owner == language]
+            least[language, j] = REJECT_PART * np.quantile(own, 0.01) if own.size else least[language, max(0, j - 1)]
+    return least
+
+
+def train(counts: np.ndarray, languages: list[str], starts: list[bytes]) -> LanguageModel:
+    """Learn from the texts' counts; ``starts`` has the first bytes of each."""
     idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
     points, names = vectors(counts, idf), np.array(languages)
     known = sorted(set(languages))
     found = [cluster(points[names == x], CENTROIDS) for x in known]
     centroids = np.concatenate(found).astype(np.float32)
-    return LanguageModel(
-        known, idf, centroids, np.repeat(np.arange(len(known)), [len(x) for x in found]),
-        REJECT_PART * float(np.quantile((points @ centroids.T).max(1), 0.01)))
+    model = LanguageModel(known, idf, centroids, np.repeat(np.arange(len(known)), [len(x) for x in found]), np.zeros(0))
+    model.least = _least_cosines(model, starts)
+    return model
 
 
 def fit_languages(docs: DataFrame, learnable: Column, lang: str = "lang", key: str = "doc_id", text: str = "text") -> LanguageModel | None:
@@ -117,12 +139,13 @@ def fit_languages(docs: DataFrame, learnable: Column, lang: str = "lang", key: s
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(picked), "_key")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, names, counts = [], [], []
+        keys, names, counts, starts = [], [], [], []
         for batch in batches:
             data, edges = text_bytes(batch.column("_text"))
             for i in range(0, len(batch), BLOCK_ROWS):
                 own = edges[i : i + BLOCK_ROWS + 1]
                 counts.append(np.minimum(count_ngrams(data[own[0] : own[-1]], own - own[0]), 65504).astype(np.float16))
+            starts += [data[a : min(b, a + int(LENGTHS[-1]))].tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
             keys += batch.column("_key").to_pylist()
             names += batch.column("_lang").to_pylist()
         if keys:
@@ -130,7 +153,7 @@ def fit_languages(docs: DataFrame, learnable: Column, lang: str = "lang", key: s
             there = np.flatnonzero(table.any(1))
             order = sorted(there.tolist(), key=lambda i: (names[i], hash((keys[i], 1))))
             if order:
-                model = train(table[order].astype(np.float32), [names[i] for i in order])
+                model = train(table[order].astype(np.float32), [names[i] for i in order], [starts[i] for i in order])
                 yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(vars(model))], pa.binary())], names=["model"])
 
     found = rows.repartition(1).mapInArrow(learn, "model binary").first()
@@ -152,7 +175,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
         for batch in batches:
             column = batch.column(position)
             data, edges = text_bytes(column)
-            names, scores = [], []
+            names, scores, least = [], [], []
             for i in range(0, len(batch), BLOCK_ROWS):
                 own = edges[i : i + BLOCK_ROWS + 1]
                 block = data[own[0] : own[-1]]
@@ -162,13 +185,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
                     lettered[j] = has_letter(column[i + j].as_py())
                 if m is None:
                     best, cosine = np.zeros(len(own) - 1, int), np.zeros(len(own) - 1)
+                    least += cosine.tolist()
                 else:
                     likeness = vectors(count_ngrams(block, own - own[0]), m.idf) @ m.centroids.T
                     best, cosine = m.owners[np.argmax(likeness, 1)], np.clip(likeness.max(1), 0, 1)
+                    least += m.least[best, np.maximum(np.searchsorted(LENGTHS, np.diff(own), "right") - 1, 0)].tolist()
                 names += [m.languages[b] if ok and m else UNKNOWN for b, ok in zip(best.tolist(), lettered.tolist(), strict=True)]
                 scores += np.where(lettered, cosine, 0.0).astype(float).tolist()
-            least = m.least if m else 0.0
-            accepted = [n != UNKNOWN and s >= least for n, s in zip(names, scores, strict=True)]
+            accepted = [n != UNKNOWN and s >= low for n, s, low in zip(names, scores, least, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())],
                 names=[*batch.schema.names, *out])
