@@ -141,7 +141,7 @@ class Encoder(Splitter):
         self.start = np.arange(self.used)
         self.length = np.ones(self.used, np.int64)
         ends = np.cumsum([len(x) for x in self.words])
-        keys = self.hashes(self.token_bytes, np.concatenate([[0], ends]))
+        keys = self.word_hashes(self.token_bytes, np.concatenate([[0], ends[:-1]]), ends)
         self.table.add(keys, np.arange(self.used, dtype=np.int32))
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -221,7 +221,7 @@ class Encoder(Splitter):
             filled = own[:-1][own[1:] > own[:-1]]
             starts = self.split(block, filled) if filled.size else np.zeros(0, np.int64)
             bounds = np.append(starts, block.size)
-            keys = self.hashes(block, bounds)
+            keys = self.word_hashes(block, bounds[:-1], bounds[1:])
             found = self.table.find(keys)
             missing = np.flatnonzero(found < 0)
             if missing.size:

@@ -5,12 +5,19 @@ Every function takes ``(spark, root)``, where ``root`` holds the tables as ``<na
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillpulse.llm import bpe, fingerprints, html_text, language, neighbours, packing, quality, repeats, sharding, shingles
+from skillpulse.llm import (
+    bpe, fingerprints, html_text, language, neighbours, packing, phrases, quality, repeats, sharding, shingles, vector_codes, vector_search,
+)
+from skillpulse.sources.tables import broadcast_if_small
+
+#: Labels whose errors are sent to every task; more of them are joined by a shuffle.
+MAX_BROADCAST_LABELS = 500_000
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,3 +89,25 @@ def trim_documents(spark: SparkSession, root: str) -> DataFrame:
 def link_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every vector's links and component at a cosine of 0.93."""
     return neighbours.near_vectors(_table(spark, root, "embeddings"))
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language that hold together best."""
+    found = phrases.collocations(phrases.count_phrases(_table(spark, root, "documents")))
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def search_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 best matches of every fiftieth vector among all others."""
+    return vector_search.search(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's code and its error, with the errors of its label and a digest of the codebooks."""
+    codes, books = vector_codes.compress(_table(spark, root, "embeddings"))
+    codes = codes.checkpoint()
+    labels = broadcast_if_small(codes.groupBy("label").agg(F.sum("error").alias("label_error")), MAX_BROADCAST_LABELS)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "")
+    return codes.alias("c").join(labels.alias("l"), F.col("c.label").eqNullSafe(F.col("l.label"))).select(
+        F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -63,8 +63,7 @@ def shingle_sets(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nd
     starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
     if not starts.size:
         return np.zeros(0, np.uint64), np.zeros(rows + 1, np.int64)
-    bounds = np.append(np.stack([starts, ends], 1).ravel(), data.size)
-    words = mixed(splitter().hashes(text, bounds)[::2])
+    words = mixed(splitter().word_hashes(text, starts, ends))
     row = np.searchsorted(edges, starts, side="right") - 1
     counts = np.bincount(row, minlength=rows)
     first = np.cumsum(counts) - counts

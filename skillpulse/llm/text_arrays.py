@@ -18,6 +18,8 @@ BLOCK_BYTES = 1 << 20
 
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 2**64)
+#: The largest primes below 2**31, and the base of the polynomials over them.
+PRIMES, WORD_BASE = (2147483647, 2147483629), 1_000_003_109
 
 
 def character_classes() -> np.ndarray:
@@ -49,6 +51,17 @@ def row_blocks(edges: np.ndarray, most: int = BLOCK_BYTES) -> Iterator[tuple[int
         row = end
 
 
+def _powers(base: int, count: int, prime: int) -> np.ndarray:
+    """The first powers of base modulo a prime below 2**31."""
+    out = np.ones(count, np.uint32)
+    done, step = 1, base
+    while done < count:
+        more = min(done, count - done)
+        out[done : done + more] = out[:more].astype(np.uint64) * np.uint64(step) % np.uint64(prime)
+        done, step = done + more, step * step % prime
+    return out
+
+
 class Splitter:
     """Cuts texts into words, numbers, runs of signs and white space, and hashes the pieces."""
 
@@ -56,6 +69,28 @@ class Splitter:
         self.kinds = character_classes()
         self.power = np.ones(1, np.uint64)
         self.inverse = np.ones(1, np.uint64)
+        self.residues = [(prime, np.ones(1, np.uint32), np.ones(1, np.uint32)) for prime in PRIMES]
+
+    def word_hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 62-bit hash, never 0, of each non-empty slice of data, whatever its length.
+
+        Polynomials modulo two primes. Modulo a power of two, as in :meth:`hashes`, some long
+        words of two letters are known to collide.
+        """
+        if self.residues[0][1].size <= data.size:
+            size = max(data.size + 1, BLOCK_BYTES)
+            self.residues = [(p, _powers(WORD_BASE, size, p), _powers(pow(WORD_BASE, -1, p), size, p)) for p in PRIMES]
+        out = np.zeros(starts.size, np.uint64)
+        sums = np.zeros(data.size + 1, np.uint64)
+        for prime, power, inverse in self.residues:
+            terms = (data + np.uint64(1)) * power[: data.size]
+            if data.size >= 1 << 24:  # the sum would pass 64 bits
+                terms %= np.uint64(prime)
+            np.cumsum(terms, out=sums[1:])
+            out = out << np.uint64(31) | (sums[ends] - sums[starts]) % np.uint64(prime) * inverse[starts] % np.uint64(prime)
+        out = (out ^ out >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        out ^= out >> np.uint64(27)
+        return np.where(out == 0, np.uint64(1), out)
 
     def hashes(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each slice of data between neighbouring edges."""

@@ -47,6 +47,21 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs, none, library
     assert bpe.digest_tokens(none, path).count() == 0
 
 
+def _thue_morse(letters: int, swap: bool) -> str:
+    return "".join("ab"[(i.bit_count() + swap) % 2] for i in range(letters))
+
+
+def test_long_words_of_two_letters_stay_apart(spark, library):
+    # polynomials modulo a power of two can't tell these words from each other
+    texts = [_thue_morse(n, swap) for n in (1024, 4096) for swap in (False, True)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    folder = os.environ["TOKENIZER_DIR"]
+    assert [list(r["ids"]) for r in bpe.encode_texts(rows, f"{folder}/byte_bpe_50k.tiktoken").collect()] == [library.encode_ordinary(t) for t in texts]
+    pieces = packing.pack_documents(rows, f"{folder}/byte_bpe_50k.json", with_ids=True).orderBy("doc_id", "start").collect()
+    assert [[x for r in pieces if r["doc_id"] == i for x in r["ids"]] for i in range(4)] == [[*library.encode_ordinary(t), 1] for t in texts]
+    assert {r["component_id"] for r in shingles.near_duplicates(rows).collect()} == {0, 1, 2, 3}
+
+
 def test_packing_keeps_every_token_once(docs, none, library):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = packing.pack_documents(docs, path, capacity=256, with_ids=True).collect()
