@@ -3,7 +3,8 @@
 A page becomes a list of text blocks, each with its word count and link density, those of its
 neighbours, and where it stands: inside an article, inside an element that is named for
 navigation, adverts, comments and the like, or neither. A small decision tree, grown from the
-labelled blocks below, says which blocks are main text.
+labelled blocks below, says which blocks are main text. An article element that holds less
+than half of the page's running text is a teaser, and its page one without an article.
 
 Defined results: a null, empty or wholly boilerplate page gives an empty text; unclosed tags
 and comments end with the page; repeated rows give repeated results.
@@ -28,11 +29,14 @@ tbody td tfoot th thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 BOILERPLATE = set("nav footer aside form head menu dialog button select fieldset".split())
-#: Words in an element's class, id or role that mark what it holds as boilerplate.
-NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|consent|cookies?|contentinfo|disqus|footer|gdpr|"
-    r"login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|recommend\w*|"
-    r"related|repl(?:y|ies)|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Names in an element's class, id or role that mark what it holds as boilerplate. They count
+#: whole, so "share" is one and "share-price" is none.
+NAMED = set("""ad ads adsense advert advertisement advertising ad-banner ad-container ad-slot banner breadcrumb breadcrumbs comment comments
+comment-list comment-section comments-area complementary consent contentinfo cookie cookies cookie-banner cookie-consent cookie-notice disqus
+disqus_thread footer site-footer page-footer gdpr site-header page-header header-nav login masthead menu main-menu menubar modal nav navbar navigation
+main-nav main-navigation site-nav newsletter newsletter-signup notice notices notification pager pagination popup promo promoted promotion
+recommendations recommended related related-articles related-links related-posts replies respond share share-buttons sharing sidebar left-sidebar
+right-sidebar signup social social-links social-media social-share sponsor sponsored subscribe toolbar widget""".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 MARKUP = re.compile(
@@ -42,25 +46,26 @@ MARKUP = re.compile(
     r"""|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)"""
     r"""|<[!?/][^>]*(?:>|\Z)""", re.S | re.I)
 
-#: Labelled blocks: named boilerplate, place (1 in the article, -1 outside it, 0 on a page without
-#: one), heading; words and link density of the block, the one before and the one after; main text?
+#: Word counts above this one tell no more.
+MANY_WORDS = 10
+#: Labelled blocks: whether the block is in named boilerplate or outside the page's article;
+#: words and link density of the block, the one before and the one after; main text?
 LABELLED = [
-    (0, 1, 1, 7, 0.0, 12, 0.0, 40, 0.0, 1), (0, 1, 0, 40, 0.0, 7, 0.0, 30, 0.0, 1), (0, 1, 0, 1, 0.0, 30, 0.0, 25, 0.0, 1),
-    (0, 1, 0, 120, 0.1, 1, 0.0, 9, 0.0, 1), (0, 1, 0, 9, 0.5, 20, 0.0, 15, 0.0, 1), (0, 1, 0, 3, 1.0, 60, 0.0, 50, 0.0, 1),
-    (0, 1, 1, 4, 0.0, 2, 1.0, 2, 1.0, 1), (0, 1, 0, 12, 0.0, 1, 1.0, 8, 0.0, 1), (0, 1, 0, 2, 0.0, 0, 0.0, 0, 0.0, 1),
-    (1, 1, 0, 30, 0.0, 40, 0.0, 12, 0.0, 0), (1, 1, 0, 12, 0.0, 3, 0.0, 25, 0.0, 0), (1, 1, 1, 3, 0.0, 50, 0.0, 20, 0.0, 0),
-    (1, 1, 0, 2, 1.0, 2, 1.0, 2, 1.0, 0), (1, 1, 0, 80, 0.0, 5, 0.0, 60, 0.0, 0), (1, 1, 0, 1, 0.0, 9, 0.0, 0, 0.0, 0),
-    (1, -1, 0, 1, 1.0, 0, 0.0, 1, 1.0, 0), (1, -1, 0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (1, -1, 0, 14, 0.0, 1, 1.0, 7, 0.0, 0),
-    (1, -1, 0, 15, 0.0, 40, 0.0, 0, 0.0, 0), (1, -1, 0, 60, 0.0, 30, 0.0, 45, 0.0, 0), (1, -1, 1, 2, 0.0, 35, 0.0, 50, 0.0, 0),
-    (0, -1, 0, 20, 0.0, 2, 1.0, 8, 0.0, 0), (0, -1, 0, 3, 1.0, 5, 0.0, 7, 0.0, 0), (0, -1, 1, 5, 0.0, 1, 1.0, 30, 0.0, 0),
-    (0, -1, 0, 45, 0.0, 60, 0.0, 10, 0.0, 0), (0, -1, 0, 6, 0.0, 40, 0.0, 0, 0.0, 0),
-    (1, 0, 0, 2, 1.0, 0, 0.0, 2, 1.0, 0), (1, 0, 0, 25, 0.0, 30, 0.0, 10, 0.0, 0), (1, 0, 0, 9, 0.0, 50, 0.0, 0, 0.0, 0),
-    (1, 0, 1, 3, 0.0, 70, 0.0, 22, 0.0, 0), (1, 0, 0, 70, 0.0, 3, 0.0, 40, 0.0, 0),
-    (0, 0, 0, 60, 0.0, 6, 0.0, 45, 0.0, 1), (0, 0, 0, 35, 0.1, 60, 0.0, 3, 0.0, 1), (0, 0, 0, 18, 0.0, 2, 1.0, 30, 0.0, 1),
-    (0, 0, 1, 6, 0.0, 2, 1.0, 50, 0.0, 1), (0, 0, 0, 4, 0.0, 45, 0.0, 38, 0.0, 1), (0, 0, 0, 11, 0.2, 30, 0.0, 25, 0.0, 1),
-    (0, 0, 0, 2, 1.0, 0, 0.0, 2, 1.0, 0), (0, 0, 0, 3, 1.0, 2, 1.0, 60, 0.0, 0), (0, 0, 0, 12, 0.9, 3, 1.0, 9, 0.8, 0),
-    (0, 0, 0, 25, 0.8, 40, 0.0, 6, 1.0, 0), (0, 0, 0, 4, 1.0, 50, 0.0, 3, 1.0, 0), (0, 0, 0, 2, 0.0, 40, 0.0, 0, 0.0, 0),
-    (0, 0, 0, 5, 0.0, 60, 0.0, 1, 1.0, 0), (0, 0, 0, 3, 0.0, 2, 1.0, 4, 0.0, 0), (0, 0, 0, 30, 0.0, 50, 0.0, 0, 0.0, 1),
+    # boilerplate by its place, whatever it holds
+    (1, 10, 0.0, 10, 0.0, 10, 0.0, 0), (1, 2, 1.0, 2, 1.0, 2, 1.0, 0), (1, 3, 0.0, 10, 0.0, 7, 0.0, 0), (1, 10, 0.1, 0, 0.0, 10, 0.0, 0), (1, 1, 1.0, 0, 0.0, 1, 1.0, 0),
+    (1, 7, 0.0, 3, 1.0, 10, 0.0, 0), (1, 4, 0.5, 10, 0.1, 0, 0.0, 0), (1, 10, 0.0, 2, 1.0, 2, 1.0, 0), (1, 1, 0.0, 10, 0.0, 10, 0.0, 0), (1, 5, 1.0, 10, 0.0, 10, 0.0, 0),
+    # running text, among text, next to menus and alone
+    (0, 10, 0.0, 10, 0.0, 10, 0.0, 1), (0, 10, 0.1, 6, 0.0, 10, 0.2, 1), (0, 10, 0.0, 2, 1.0, 10, 0.0, 1), (0, 10, 0.0, 10, 0.0, 3, 1.0, 1), (0, 10, 0.3, 2, 1.0, 2, 1.0, 1),
+    (0, 10, 0.4, 10, 0.0, 10, 0.0, 1), (0, 10, 0.0, 0, 0.0, 0, 0.0, 1), (0, 10, 0.0, 3, 1.0, 3, 1.0, 1), (0, 8, 0.5, 10, 0.0, 10, 0.0, 1), (0, 6, 0.0, 2, 1.0, 2, 1.0, 1),
+    # titles and short lines next to text
+    (0, 6, 0.0, 2, 1.0, 10, 0.0, 1), (0, 2, 0.0, 2, 1.0, 10, 0.0, 1), (0, 1, 0.0, 10, 0.0, 10, 0.0, 1), (0, 2, 0.0, 10, 0.0, 0, 0.0, 1), (0, 2, 0.0, 10, 0.0, 2, 1.0, 1),
+    (0, 3, 0.0, 1, 0.0, 2, 0.0, 1), (0, 1, 0.0, 0, 0.0, 0, 0.0, 1), (0, 1, 0.0, 2, 0.0, 3, 1.0, 1), (0, 3, 0.0, 0, 0.0, 10, 0.0, 1), (0, 1, 0.0, 2, 1.0, 1, 0.0, 1),
+    # a linked line between lines of text
+    (0, 3, 1.0, 10, 0.0, 10, 0.0, 1), (0, 2, 1.0, 7, 0.0, 9, 0.1, 1), (0, 10, 1.0, 10, 0.2, 4, 0.0, 1), (0, 5, 0.8, 5, 0.0, 10, 0.0, 1), (0, 1, 1.0, 1, 0.0, 2, 0.0, 1),
+    # menus and lists of links, their ends next to text, and labels between links
+    (0, 2, 1.0, 2, 1.0, 2, 1.0, 0), (0, 2, 1.0, 0, 0.0, 2, 1.0, 0), (0, 3, 1.0, 2, 1.0, 10, 0.0, 0), (0, 4, 1.0, 10, 0.0, 3, 1.0, 0), (0, 10, 0.9, 3, 1.0, 9, 0.8, 0),
+    (0, 10, 0.8, 10, 0.0, 6, 1.0, 0), (0, 7, 0.7, 2, 1.0, 3, 1.0, 0), (0, 2, 1.0, 2, 1.0, 0, 0.0, 0), (0, 1, 1.0, 1, 1.0, 1, 0.0, 0), (0, 5, 0.8, 1, 0.0, 2, 0.9, 0),
+    (0, 1, 0.0, 3, 1.0, 2, 1.0, 0), (0, 2, 0.0, 2, 1.0, 4, 1.0, 0), (0, 3, 0.0, 10, 1.0, 1, 1.0, 0),
 ]
 
 
@@ -99,16 +104,16 @@ def block_tree() -> Node:
     return grow(table[:, :-1], table[:, -1])
 
 
-def text_blocks(html: str) -> list[tuple[str, bool, bool, bool, int, int]]:
-    """The page's blocks: text, named boilerplate, in an article, heading, words, words in links."""
+def text_blocks(html: str) -> list[tuple[str, bool, bool, int, int]]:
+    """The page's blocks: text, named boilerplate, in an article, words, words in links."""
     blocks, parts, stack = [], [], []
     words = linked = marked = inside = at = 0
-    link = heading = False
+    link = False
 
     def end_block():
         nonlocal words, linked
         if words:
-            blocks.append((" ".join("".join(parts).split()), marked > 0, inside > 0, heading, words, linked))
+            blocks.append((" ".join("".join(parts).split()), marked > 0, inside > 0, words, linked))
         parts.clear()
         words = linked = 0
 
@@ -137,7 +142,6 @@ def text_blocks(html: str) -> list[tuple[str, bool, bool, bool, int, int]]:
             parts.append(" ")
         if name in BLOCKS:
             end_block()
-            heading = not ends and len(name) == 2 and name[0] == "h" and name[1].isdigit()
         if ends:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
@@ -151,8 +155,8 @@ def text_blocks(html: str) -> list[tuple[str, bool, bool, bool, int, int]]:
             close(len(stack) - 1)
         is_marked = name in BOILERPLATE or name == "header" and not inside
         if attributes and not is_marked and name not in ("html", "body", "main"):
-            names = " ".join(re.sub(r"([a-z])([A-Z])", r"\1-\2", x.strip("\"'")) for x in NAMES.findall(attributes))
-            is_marked = bool(names and NAMED.search(names) or HIDDEN.search(attributes))
+            names = {name for x in NAMES.findall(attributes) for name in re.sub(r"([a-z])([A-Z])", r"\1-\2", x.strip("\"'")).lower().split()}
+            is_marked = bool(names & NAMED or HIDDEN.search(attributes))
         if is_marked or name not in INLINE:
             if is_marked and name not in BLOCKS:
                 end_block()
@@ -165,11 +169,13 @@ def text_blocks(html: str) -> list[tuple[str, bool, bool, bool, int, int]]:
 def main_text(html: str | None) -> str:
     """The page's main text, a line for each block."""
     blocks = text_blocks(html or "")
-    has_article = any(b[2] for b in blocks)
-    shape = [(0, 0.0), *[(b[4], b[5] / b[4]) for b in blocks], (0, 0.0)]
+    # an article counts as the page's own if it holds most of the running text
+    running = [(b[2], b[3] - b[4]) for b in blocks if not b[1]]
+    has_article = 2 * sum(n for inside, n in running if inside) > sum(n for _, n in running)
+    shape = [(0, 0.0), *[(min(b[3], MANY_WORDS), b[4] / b[3]) for b in blocks], (0, 0.0)]
     kept = []
-    for i, (text, marked, inside, heading, *_) in enumerate(blocks):
-        row = (marked, 1 if inside else -has_article, heading, *shape[i + 1], *shape[i], *shape[i + 2])
+    for i, (text, marked, inside, *_) in enumerate(blocks):
+        row = (marked or has_article and not inside, *shape[i + 1], *shape[i], *shape[i + 2])
         node = block_tree()
         while node.feature >= 0:
             node = node.below if row[node.feature] < node.limit else node.above

@@ -210,6 +210,35 @@ def test_page_text_leaves_boilerplate_out():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>only</nav>") == ""
 
 
+LONG = "Several plain words follow each other here and make up a paragraph of running text that no link interrupts."
+LINKS = "".join(f"<li><a href=/{i}>Topic {i}</a></li>" for i in range(4))
+
+
+@pytest.mark.parametrize("page,text", [
+    # without an article, the title and short lines stay
+    (f"<ul>{LINKS}</ul><h1>A day out</h1><p>{LONG}</p><p>Yes.</p><p>{LONG}</p><p>The end.</p>", f"A day out\n{LONG}\nYes.\n{LONG}\nThe end."),
+    # a short teaser is not the page's article
+    (f"<article>See more</article><div><p>{LONG}</p><p>{LONG}</p></div>", f"See more\n{LONG}\n{LONG}"),
+    # names count whole
+    (f"<article><p class=share-price>{LONG}</p><p id=notice-period>Six weeks</p><div class='search results'>{LONG}</div><div class='x share'>Tell a friend</div></article>",
+     f"{LONG}\nSix weeks\n{LONG}"),
+    # links among links are a menu, in an article too; one link in the text is not
+    (f"<article><p>{LONG}</p><p><a href=x>Read this</a></p><p>{LONG}</p><div>{LONG}</div><p>{LONG} </p><nav>{LINKS}</nav></article>", f"{LONG}\nRead this\n{LONG}\n{LONG}\n{LONG}"),
+    (f"<div>{LINKS}</div><p>{LONG}</p><div>{LINKS}</div>", LONG),
+    ("", ""), ("<p>", ""), ("plain text, no markup", "plain text, no markup"),
+])
+def test_blocks_of_pages(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_block_tree_decides_by_words_and_links():
+    def splits(node):
+        return [] if node.feature < 0 else [node.feature, *splits(node.below), *splits(node.above)]
+
+    used = set(splits(html_text.block_tree()))
+    assert 2 in used and used & {4, 6} and used & {1, 3, 5}  # link density of the block and a neighbour, word counts
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     from pyspark.sql import functions as F
 
