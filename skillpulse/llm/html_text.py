@@ -185,7 +185,8 @@ def main_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:
-    """Replace each page's html by its main text."""
+    """Replace each page's html by its main text, and a column with the name of ``out`` too."""
+    pages = pages.select([c for c in pages.columns if c == html or c != out])
     position = pages.columns.index(html)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillpulse.llm.text_arrays import text_bytes
+from skillpulse.llm.text_arrays import row_blocks, text_bytes
 
 DIMENSIONS = 4096
 #: Training documents of each language, at most.
@@ -79,6 +79,13 @@ def count_ngrams(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return out.reshape(rows, DIMENSIONS).astype(np.float32)
 
 
+def _blocks(edges: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that are bounded in rows and, but for a single longer text, in bytes."""
+    for row, end in row_blocks(edges):
+        for i in range(row, end, BLOCK_ROWS):
+            yield i, min(end, i + BLOCK_ROWS)
+
+
 def vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     weighted = np.log1p(counts) * idf
     return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
@@ -142,8 +149,8 @@ def fit_languages(docs: DataFrame, learnable: Column, lang: str = "lang", key: s
         keys, names, counts, starts = [], [], [], []
         for batch in batches:
             data, edges = text_bytes(batch.column("_text"))
-            for i in range(0, len(batch), BLOCK_ROWS):
-                own = edges[i : i + BLOCK_ROWS + 1]
+            for i, j in _blocks(edges):
+                own = edges[i : j + 1]
                 counts.append(np.minimum(count_ngrams(data[own[0] : own[-1]], own - own[0]), 65504).astype(np.float16))
             starts += [data[a : min(b, a + int(LENGTHS[-1]))].tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
             keys += batch.column("_key").to_pylist()
@@ -166,7 +173,12 @@ def has_letter(text: str | None) -> bool:
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text",
                        out: tuple[str, str, str] = ("lang_pred", "score", "accepted")) -> DataFrame:
-    """Add the language of each whole text, its cosine and whether that is near enough."""
+    """Add the language of each whole text, its cosine and whether that is near enough.
+
+    Columns of ``docs`` with the names of ``out`` are replaced. Without a model every text is
+    of an unknown language and none is accepted.
+    """
+    docs = docs.drop(*out)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     position = docs.columns.index(text)
 
@@ -176,13 +188,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
             column = batch.column(position)
             data, edges = text_bytes(column)
             names, scores, least = [], [], []
-            for i in range(0, len(batch), BLOCK_ROWS):
-                own = edges[i : i + BLOCK_ROWS + 1]
+            for i, j in _blocks(edges):
+                own = edges[i : j + 1]
                 block = data[own[0] : own[-1]]
                 ascii_letters = np.concatenate([[0], np.cumsum(LETTERS[block] - np.uint8(0x61) < 26)])[own - own[0]]
                 lettered = np.diff(ascii_letters) > 0
-                for j in np.flatnonzero(~lettered).tolist():
-                    lettered[j] = has_letter(column[i + j].as_py())
+                for k in np.flatnonzero(~lettered).tolist():
+                    lettered[k] = has_letter(column[i + k].as_py())
                 if m is None:
                     best, cosine = np.zeros(len(own) - 1, int), np.zeros(len(own) - 1)
                     least += cosine.tolist()

@@ -102,7 +102,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learnable: Column, label: st
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text: str = "text", out: str = "score") -> DataFrame:
-    """Add each document's probability of being a good one, from its whole text."""
+    """Add each document's probability of being a good one, from its whole text.
+
+    A column of ``docs`` with the name of ``out`` is replaced.
+    """
+    docs = docs.drop(out)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     position = docs.columns.index(text)
 

@@ -322,8 +322,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Keeps the columns of ``docs``, with the text replaced by what is left of it, and adds
     ``n_bytes, n_removed, n_spans, kept_sha256``. A character that loses some of its bytes is
-    left out of the text, but not of the digest.
+    left out of the text, but not of the digest. Columns of ``docs`` with the added names are
+    replaced.
     """
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256")
     spark = docs.sparkSession
     parts = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     number = F.col(key).cast("long").alias("_id")

@@ -252,6 +252,14 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
     assert named.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_results_replace_columns_of_their_name(spark):
+    rows = spark.createDataFrame([(1, "<p>Some text", "clash", "clash", "clash")], "doc_id long, text string, score string, n_bytes string, lang_pred string")
+    assert quality.score_quality(rows, np.zeros(quality.DIMENSIONS, np.float32)).columns.count("score") == 1
+    assert language.identify_languages(rows, None).select("score", "lang_pred").first()[1] == "und"
+    assert repeats.remove_repeats(rows).first()["n_bytes"] == 12
+    assert html_text.extract_text(rows.withColumnRenamed("text", "html").withColumn("text", rows["score"])).first()["text"] == "Some text"
+
+
 def test_classifiers_on_odd_rows(docs, none):
     assert language.fit_languages(none.selectExpr("*", "'' lang"), none["doc_id"] >= 0) is None
     rows = {r["doc_id"]: r for r in language.identify_languages(docs, None, out=("lang_pred", "cosine", "accepted")).collect()}
