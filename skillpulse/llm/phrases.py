@@ -18,6 +18,7 @@ nothing; repeated rows count as often as they occur; an empty table gives no phr
 from __future__ import annotations
 
 import hashlib
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillpulse.llm.groups import sorted_runs
 from skillpulse.llm.text_arrays import BASE, INVERSE, ragged, row_blocks, splitter, text_bytes
 from skillpulse.sources.tables import broadcast_if_small
 
@@ -34,6 +36,8 @@ BLOCK_BYTES = 4 << 20
 MARK_BITS = 27
 #: Tables of frequent phrases up to this size go whole to every task; longer ones are joined by a shuffle.
 MAX_BROADCAST_ROWS = 500_000
+#: Phrases that a task gathers before it passes their counts on.
+HELD_PHRASES = 500_000
 #: Parts of a language that are ranked on their own before its best phrases are.
 RANKED_PARTS = 64
 
@@ -154,34 +158,59 @@ def _all_marked(parts: np.ndarray, count: int, total: int) -> np.ndarray:
     return out
 
 
+def _packed(prints: np.ndarray, counts: np.ndarray, bucket_bits: int) -> pa.RecordBatch:
+    """Sorted fingerprints as one row for each bucket: the 32 bits after the bucket's, and the counts."""
+    bucket = (prints >> np.uint64(64 - bucket_bits)).astype(np.int64)
+    low = (prints >> np.uint64(32 - bucket_bits)).astype("<u4")
+    cuts = np.concatenate([np.flatnonzero(np.diff(bucket, prepend=-1)), [bucket.size]])
+    edges = pa.py_buffer((4 * cuts).astype(np.int32))
+    columns = [pa.BinaryArray.from_buffers(pa.binary(), cuts.size - 1, [None, edges, pa.py_buffer(x)]) for x in (low, counts.astype("<u4"))]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]]), *columns], names=["bucket", "prints", "counts"])
+
+
 def _frequent(texts: DataFrame, sizes: range, marks: np.ndarray, least: int) -> np.ndarray:
-    """The table of bits with the frequent phrases of these sizes added."""
+    """The table of bits with the frequent phrases of these sizes added.
+
+    Fingerprints travel in buckets of some bytes for each, whose number follows that of the
+    input's partitions.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(marks)
+    bucket_bits = min(16, max(6, (4 * texts.rdd.getNumPartitions()).bit_length()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, _ in _word_batches(batches):
             n, found = words.starts.size, []
             if sizes[0] > 1:
                 part = min(2, sizes[0] - 1)
-                known = _marked(shared.value, words.fingerprints(part))
-                known &= _within(words, part)
+                known = _marked(shared.value, words.fingerprints(part)) & _within(words, part)
             for size in sizes:
                 prints = words.fingerprints(size)
                 if size > 1:
                     prints = prints[_all_marked(known, size - part + 1, n - size + 1) & _within(words, size)]
-                found.append(np.unique(prints, return_counts=True))
-            prints, counts = (np.concatenate(x) for x in zip(*found, strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], names=["print", "n"])
+                found.append(prints)
+            prints, counts = np.unique(np.concatenate(found), return_counts=True)
+            if prints.size:
+                yield _packed(prints, counts, bucket_bits)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, edges in sorted_runs(batches, ["bucket"]):
+            for a, b in zip(edges, edges[1:], strict=False):
+                low, counts = (np.frombuffer(b"".join(table[c][a:b].to_pylist()), "<u4") for c in ("prints", "counts"))
+                order = np.argsort(low, kind="stable")
+                low, first = np.unique(low[order], return_index=True)
+                low = low[np.add.reduceat(counts[order], first, dtype=np.int64) >= least]
+                slot = (table["bucket"][int(a)].as_py() << 32 | low.astype(np.int64)) >> 32 + bucket_bits - MARK_BITS
+                line, at = np.unique(slot >> 6, return_index=True)
+                if line.size:
+                    bits = np.bitwise_or.reduceat(np.uint64(1) << (slot & 63).astype(np.uint64), at)
+                    yield pa.RecordBatch.from_arrays([pa.array(line), pa.array(bits.view(np.int64))], names=["line", "bits"])
 
-    slot = F.shiftrightunsigned("print", 64 - MARK_BITS)
     lines = (
-        texts.mapInArrow(count, "print long, n long").groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        .select(F.shiftright(slot, 6).alias("line"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(print, {64 - MARK_BITS}) & 63 as int))").alias("bit"))
-        .groupBy("line").agg(F.bit_or("bit").alias("bits")).toArrow()
+        texts.mapInArrow(count, "bucket long, prints binary, counts binary").repartition("bucket").sortWithinPartitions("bucket")
+        .mapInArrow(add_up, "line long, bits long").groupBy("line").agg(F.bit_or("bits").alias("bits")).toArrow()
     )
     out = marks.copy()
-    at = lines["line"].to_numpy()
-    out.view(np.uint64)[at] |= lines["bits"].to_numpy().view(np.uint64)
+    out.view(np.uint64)[lines["line"].to_numpy()] |= lines["bits"].to_numpy().view(np.uint64)
     shared.destroy()
     return out
 
@@ -200,12 +229,19 @@ def count_phrases(docs: DataFrame, longest: int = 5, least: int = 100, text: str
     shared = texts.sparkSession.sparkContext.broadcast(marks)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: defaultdict[tuple[str, int], Counter] = defaultdict(Counter)
+
+        def flush() -> pa.RecordBatch:
+            columns = zip(*((name, phrase, size, n) for (name, size), own in found.items() for phrase, n in own.items()), strict=True)
+            found.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()), strict=True)],
+                                              names=["lang", "phrase", "size", "n"])
+
         for words, names in _word_batches(batches):
-            names = pa.array(names, pa.string())
             same = first_equals(words.hashes, words.equal_words)
-            totals = np.bincount(words.language, minlength=len(names))
-            yield pa.RecordBatch.from_arrays(
-                [names, pa.array([""] * len(names)), pa.array(np.zeros(len(names), np.int32)), pa.array(totals)], names=["lang", "phrase", "size", "n"])
+            for i, n in enumerate(np.bincount(words.language).tolist()):
+                if n:
+                    found[names[i], 0][""] += n
             for size in range(1, longest + 1):
                 prints = words.fingerprints(size)
                 at = np.flatnonzero(_marked(shared.value, prints) & _within(words, size))
@@ -219,9 +255,13 @@ def count_phrases(docs: DataFrame, longest: int = 5, least: int = 100, text: str
                     return out
 
                 first, counts = np.unique(first_equals(prints[at], equal), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [names.take(pa.array(words.language[at[first]])), _spelled(words, at[first], size), pa.array(np.full(first.size, size, np.int32)), pa.array(counts)],
-                    names=["lang", "phrase", "size", "n"])
+                first = at[first]
+                for i, phrase, n in zip(words.language[first].tolist(), _spelled(words, first, size).to_pylist(), counts.tolist(), strict=True):
+                    found[names[i], size][phrase] += n
+            if sum(map(len, found.values())) > HELD_PHRASES:
+                yield flush()
+        if found:
+            yield flush()
 
     return (
         texts.mapInArrow(spell, "lang string, phrase string, size int, n long")
