@@ -30,7 +30,7 @@ from skillpulse.llm.text_arrays import Splitter, ragged, row_blocks, text_bytes
 
 NO_RANK = np.int32(2**31 - 1)
 #: Distinct pre-tokens that a worker remembers before it starts afresh.
-CACHE_WORDS = 2_000_000
+CACHE_WORDS = 500_000
 
 
 class HashTable:
