@@ -13,17 +13,21 @@ job reports the last first-seen date, and the nightly jobs the last fetched feed
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillpulse.operators import calls as call_ops
 from skillpulse.operators import conform as conform_ops
 from skillpulse.operators import counts as count_ops
 from skillpulse.operators import demand
 from skillpulse.operators import feed_report
+from skillpulse.operators import history
 from skillpulse.operators import jobs as job_ops
 from skillpulse.operators import keys as key_ops
 from skillpulse.operators import logs as log_ops
+from skillpulse.operators import outlook
 from skillpulse.operators import postings as posting_ops
 from skillpulse.operators import requests as request_ops
 from skillpulse.operators import trends
@@ -34,13 +38,13 @@ from skillpulse.session import work_folder
 from skillpulse.sources import feed as feed_src
 from skillpulse.sources.tables import load, table_path
 
+_log = logging.getLogger(__name__)
+
 STORED_TABLES = ("jobs", "skills", "api_keys", "api_usage_logs")
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landed table. Feed bodies may repeat a key, of which the last counts."""
-    if name == "feed_items":
-        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """A landed table."""
     return load(spark, root, name)
 
 
@@ -155,6 +159,16 @@ def approx_daily_postings(spark: SparkSession, root: str) -> DataFrame:
     return job_ops.approx_daily_postings(_postings(spark, root))
 
 
+def posting_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each fetched posting, with the snapshots between which it was valid."""
+    return history.posting_history(_postings(spark, root))
+
+
+def posting_survival(spark: SparkSession, root: str) -> DataFrame:
+    """The estimated share of postings that stay listed beyond each age, by role."""
+    return history.posting_survival(_postings(spark, root))
+
+
 # -- stored jobs ------------------------------------------------------------------------
 
 def purge_jobs(spark: SparkSession, root: str, as_of=None, keep_days: int = 90) -> DataFrame:
@@ -175,11 +189,9 @@ def skill_pairs(spark: SparkSession, root: str) -> DataFrame:
     return demand.skill_pairs(_text_jobs(spark, root))
 
 
-def job_count_by_skill(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+def job_count_by_skill(spark: SparkSession, root: str, as_of="2026-08-31", days: int = 30) -> DataFrame:
     """Stored jobs per vocabulary skill first seen within the lookback."""
-    jobs = _text_jobs(spark, root)
-    as_of = jobs.select(F.max("scraped_at")).scalar() if as_of is None else as_of
-    return job_ops.job_count_by_skill(jobs, as_of, days)
+    return job_ops.job_count_by_skill(_text_jobs(spark, root), as_of, days)
 
 
 def salary_ranges_by_role(spark: SparkSession, root: str, as_of=None, days: int = 90
@@ -263,6 +275,24 @@ def summary_stats(spark: SparkSession, root: str) -> DataFrame:
                                   ("jobs", "api_keys", "api_usage_logs", "skills")])
 
 
+def forecast_skill_demand(spark: SparkSession, root: str, as_of="2026-09-10", horizon: int = 30) -> DataFrame:
+    """Expected daily mentions of each tracked skill; logs the backtest error beside a plain mean's."""
+    skills = _t(spark, root, "skills")
+    tested = outlook.forecast_error(skills, as_of, horizon).first()
+    _log.info("backtest over %s values: error %s, that of the last seven days' mean %s", tested["values"], tested["error"], tested["error_of_mean"])
+    return outlook.forecast_skill_demand(skills, as_of, horizon)
+
+
+def forecast_error(spark: SparkSession, root: str, as_of="2026-09-10", horizon: int = 30) -> DataFrame:
+    """The forecast's absolute error over the backtest days, beside that of the last seven days' mean."""
+    return outlook.forecast_error(_t(spark, root, "skills"), as_of, horizon)
+
+
+def demand_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """The days on which demand for a skill moved to a new level."""
+    return outlook.demand_breaks(_t(spark, root, "skills"))
+
+
 # -- keys, requests and logs ------------------------------------------------------------
 
 def register_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -329,6 +359,16 @@ def latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return request_ops.latency_percentiles(_t(spark, root, "api_requests"))
 
 
+def key_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each key's calls in sessions that end with a pause of 30 minutes."""
+    return call_ops.key_sessions(_t(spark, root, "keyed_calls"))
+
+
+def burst_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The calls with which a key exceeds 60 calls in a sliding minute."""
+    return call_ops.burst_requests(_t(spark, root, "keyed_calls"))
+
+
 def purge_logs(spark: SparkSession, root: str, instant=None, keep_days: int = 365) -> DataFrame:
     """Usage-log rows that survive the log retention of the nightly run."""
     instant = instant or _nightly_instant(last_feed_day(spark, root))
@@ -391,6 +431,13 @@ def ingest_feed_day(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return wh.read("skills").where(F.col("day") == F.lit(day)).select("skill", "role", "day", "count")
 
 
+def ingest_feed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest all downloaded pages as received; returns the jobs that this adds."""
+    wh = _warehouse(spark, root, ("jobs", "skills"))
+    ingest.ingest_feed_pages(wh, _t(spark, root, "feed_pages"))
+    return wh.read("jobs").join(_t(spark, root, "jobs").select("external_id"), "external_id", "left_anti")
+
+
 def daily_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The nightly job for ``as_of``; returns the jobs table after it."""
     day = as_of or last_feed_day(spark, root)
@@ -416,7 +463,9 @@ def feed_trending_skills(spark: SparkSession, root: str, role: str | None = "dat
                          days: int = 30, limit: int = 15) -> DataFrame:
     """Top skills for a role over the last ``days`` of the fetched feed's own daily counts.
 
-    The whole path in one plan: parse pages, normalize, label, count per day, rank.
+    The days are picked by the fetch day of the landed rows, before any body is parsed.
     """
-    counts = count_skills(spark, root)
-    return trends.trending_skills(counts, None, days, role, limit)
+    last = last_feed_day(spark, root)
+    items = _t(spark, root, "feed_items").where(F.col("day") >= F.lit(last - dt.timedelta(days=days)))
+    counts = count_ops.count_skills(posting_ops.label_postings(posting_ops.normalize_postings(items)))
+    return trends.trending_skills(counts, last, days, role, limit)

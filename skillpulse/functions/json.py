@@ -7,13 +7,33 @@ absent and a variant null when the key holds JSON null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Kinds reported by schema_of_variant for JSON integers.
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+#: Stands behind a text inside an array, to show that the parser read all of the text.
+_END = "end of the text"
+
+
+def with_parsed(rows: DataFrame, text: str, out: str) -> DataFrame:
+    """Add the JSON text of a column as a VARIANT; NULL when it is not valid JSON as a whole.
+
+    Each text is parsed once. Where an object repeats a key the last value counts, which is a
+    setting of the session that this function makes for itself.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body, whole = F.col(text), F.col("_whole")
+    is_whole = F.try_variant_get(whole, "$[1]", "string") == _END
+    return (
+        rows.withColumn("_whole", F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]'))))
+        .withColumn(out, F.when(body.contains(_END), parse_json(body)).when(is_whole, F.try_variant_get(whole, "$[0]", "variant")))
+        .drop("_whole")
+    )
+
+
 def parse_json(text: Column) -> Column:
     """Parse JSON text into a VARIANT; NULL when the text is not valid JSON.
 

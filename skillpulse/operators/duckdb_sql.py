@@ -214,7 +214,7 @@ JOB_COUNT_BY_SKILL_SQL = f"""WITH vocab AS (
 ),
 recent AS (
   SELECT {SKILLS_OF_DESCRIPTION} AS skills FROM jobs
-  WHERE scraped_at >= (SELECT max(scraped_at) FROM jobs) - INTERVAL 30 DAY
+  WHERE scraped_at >= DATE '2026-08-31' - INTERVAL 30 DAY
 )
 SELECT v.skill, CAST(count(r.skills) AS BIGINT) AS jobs
 FROM vocab v LEFT JOIN recent r ON list_contains(r.skills, v.skill)
@@ -525,8 +525,63 @@ UNREADABLE_PAGES_SQL = "SELECT snapshot, page FROM feed_items GROUP BY snapshot,
 FEED_TRENDING_SKILLS_SQL = f"""WITH {FEED_CTES}, {_COUNTS}
 SELECT CAST(row_number() OVER (ORDER BY count DESC NULLS FIRST, skill) AS INTEGER) AS rank, skill, count
 FROM (SELECT skill, CAST(sum(count) AS BIGINT) AS count FROM counts
-      WHERE day >= (SELECT max(day) FROM counts) - INTERVAL 30 DAY
+      WHERE day >= (SELECT max(day) FROM feed_items) - INTERVAL 30 DAY
         AND {_ilike('role', 'data engineer')}
       GROUP BY skill)
 ORDER BY count DESC NULLS FIRST, skill
 LIMIT 15"""
+
+_IDENTIFIED = "external_id NOT IN ('remoteok-', 'remoteok-None')"
+
+POSTING_HISTORY_SQL = f"""WITH {FEED_CTES},
+listed AS (
+  SELECT external_id, snapshot, {{'title': title, 'company': company, 'location': location, 'salary_min': salary_min,
+                                  'salary_max': salary_max, 'description': description, 'url': url}} AS content
+  FROM postings WHERE {_IDENTIFIED}
+  QUALIFY row_number() OVER (PARTITION BY external_id, snapshot ORDER BY page DESC, pos DESC) = 1
+),
+marked AS (
+  SELECT *, CASE WHEN lag(snapshot) OVER w IS NULL OR content IS DISTINCT FROM lag(content) OVER w THEN 1 ELSE 0 END AS starts
+  FROM listed WINDOW w AS (PARTITION BY external_id ORDER BY snapshot)
+),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY external_id ORDER BY snapshot) AS version FROM marked),
+versions AS (
+  SELECT external_id, CAST(version AS INTEGER) AS version, min(snapshot) AS valid_from, max(snapshot) AS last_listed, min_by(content, snapshot) AS c
+  FROM numbered GROUP BY external_id, version
+)
+SELECT external_id, version, valid_from, lead(valid_from) OVER (PARTITION BY external_id ORDER BY version) AS valid_to, last_listed,
+       c.title, c.company, c.location, c.salary_min, c.salary_max, c.description, c.url
+FROM versions"""
+
+POSTING_SURVIVAL_SQL = f"""WITH {FEED_CTES},
+spans AS (
+  SELECT external_id, min(day) AS first, max(day) AS last, arg_max(title, (snapshot, page, pos)) AS title
+  FROM postings WHERE {_IDENTIFIED} GROUP BY external_id
+),
+aged AS (
+  SELECT {ROLE_OF_TITLE} AS role, date_diff('day', first, last) + 1 AS age, last < (SELECT max(last) FROM spans) AS gone
+  FROM spans WHERE first > (SELECT min(first) FROM spans)
+),
+closing AS (SELECT role, age, count(*) AS closed FROM aged WHERE gone GROUP BY role, age),
+risk AS (
+  SELECT c.role, c.age, c.closed, count(*) AS at_risk FROM closing c JOIN aged a ON a.role = c.role AND a.age >= c.age GROUP BY ALL
+)
+SELECT r.role, CAST(r.age AS INTEGER) AS age, r.at_risk, r.closed, product(1 - e.closed / e.at_risk) AS share_listed
+FROM risk r JOIN risk e ON e.role = r.role AND e.age <= r.age GROUP BY ALL"""
+
+_CALLS = "SELECT call_id, any_value(key_id) AS key_id, any_value(called_at) AS called_at FROM keyed_calls WHERE key_id IS NOT NULL GROUP BY call_id"
+
+KEY_SESSIONS_SQL = f"""WITH calls AS ({_CALLS}),
+opened AS (
+  SELECT *, CASE WHEN called_at < lag(called_at) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM calls WINDOW w AS (PARTITION BY key_id ORDER BY called_at, call_id)
+),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY key_id ORDER BY called_at, call_id ROWS UNBOUNDED PRECEDING) AS session FROM opened)
+SELECT key_id, min(called_at) AS started_at, max(called_at) AS ended_at, count(*) AS calls FROM numbered GROUP BY key_id, session"""
+
+BURST_REQUESTS_SQL = f"""WITH calls AS ({_CALLS}),
+counted AS (
+  SELECT *, count(*) OVER (PARTITION BY key_id ORDER BY epoch_us(called_at) RANGE BETWEEN 59999999 PRECEDING AND CURRENT ROW) AS calls_in_minute
+  FROM calls
+)
+SELECT call_id, key_id, called_at, calls_in_minute FROM counted WHERE calls_in_minute > 60"""

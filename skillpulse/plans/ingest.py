@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpulse.functions.time import as_date
@@ -25,7 +25,7 @@ from skillpulse.operators.postings import POSTING_COLUMNS, assess_postings, labe
 from skillpulse.plans.storage import storage_report
 from skillpulse.plans.warehouse import Warehouse
 from skillpulse.functions import json as J
-from skillpulse.sources.feed import MAX_BROADCAST_PAGES, with_elements
+from skillpulse.sources.feed import MAX_BROADCAST_PAGES, page_elements, with_elements
 from skillpulse.sources.tables import broadcast_if_small
 
 # The nightly job runs at this hour (UTC); its log purge is measured from then.
@@ -64,9 +64,9 @@ def stage_assessed(wh: Warehouse, items: DataFrame, purpose: str
     The staged rows carry whether the body parsed and whether it is a kept element, so
     the unreadable pages come from the staged copy (a narrow read) instead of a second
     parse of the raw feed. Returns the staging folder, the kept, assessed elements and
-    the unreadable pages (``snapshot, page``).
+    the unreadable pages (``snapshot, page``). Items that carry an ``element`` are parsed already.
     """
-    parsed = with_elements(items)
+    parsed = items if "element" in items.columns else with_elements(items)
     element = F.col("element")
     flagged = parsed.withColumns({
         "unparsed": element.isNull(),
@@ -106,36 +106,46 @@ def ingest_feed_day(wh: Warehouse, items: DataFrame, as_of) -> IngestResult:
     day_items = items.where(F.col("day") == as_date(day))
     folder, batch, bad = stage_assessed(wh, day_items, "ingest")
     try:
-        good = batch.where(F.col("reason").isNull())
-        if good.isEmpty():
-            return IngestResult(day, wrote=False)
-        rejected = batch.where(F.col("reason").isNotNull())
-        bad_pages = bad.withColumns(
-            {"day": as_date(day), "batch": F.lit(INGEST_BATCH)})
-
-        new_folder, new_jobs = wh.stage(insert_new_jobs(wh.read("jobs"), good.select(*POSTING_COLUMNS)),
-                                        "new-jobs")
-        try:
-            wh.append("jobs", new_jobs)
-            n_new = new_jobs.count()
-        finally:
-            wh.drop_stage(new_folder)
-
-        counts = count_skills(good)
-        merge_counts_into(wh, counts)
-        wh.replace_partitions("quarantine", rejected.select(
-            "snapshot", "page", "pos", "reason", "body", "day", F.lit(INGEST_BATCH).alias("batch")),
-            reads_table=False)
-        if not bad_pages.isEmpty():
-            wh.replace_partitions("unreadable_pages", bad_pages, reads_table=False)
-        return IngestResult(
-            day, wrote=True, new_jobs=n_new, rejected=rejected.count(),
-            unreadable_pages=bad_pages.count(), skill_rows=counts.count(),
-        )
+        return _store_batch(wh, batch, bad.withColumn("day", as_date(day)), F.lit(INGEST_BATCH), day)
+    finally:
+        wh.drop_stage(folder)
+
+
+def ingest_feed_pages(wh: Warehouse, pages: DataFrame) -> IngestResult:
+    """Ingest downloaded pages as received, of any number of fetches and days.
+
+    New jobs are appended, each day's counts merged, rejected elements quarantined, and unreadable
+    pages reported, the last two for each fetch, so that repeating a fetch changes nothing.
+    """
+    elements, unreadable = page_elements(pages)
+    folder, batch, _ = stage_assessed(wh, elements, "pages")
+    try:
+        return _store_batch(wh, batch, unreadable, F.concat(F.lit("pages-"), F.col("snapshot")), None)
     finally:
         wh.drop_stage(folder)
 
 
+def _store_batch(wh: Warehouse, batch: DataFrame, bad_pages: DataFrame, label: Column, day: dt.date | None) -> IngestResult:
+    """Store an assessed batch: new jobs, merged counts, rejected elements and unreadable pages."""
+    good, rejected = batch.where(F.col("reason").isNull()), batch.where(F.col("reason").isNotNull())
+    bad_pages = bad_pages.select("snapshot", "page", "day", label.alias("batch")).checkpoint()
+    unreadable = bad_pages.count()
+    if good.isEmpty() and day is not None:
+        return IngestResult(day, wrote=False)
+    new_folder, new_jobs = wh.stage(insert_new_jobs(wh.read("jobs"), good.select(*POSTING_COLUMNS)), "new-jobs")
+    try:
+        wh.append("jobs", new_jobs)
+        n_new = new_jobs.count()
+    finally:
+        wh.drop_stage(new_folder)
+    counts = count_skills(good)
+    merge_counts_into(wh, counts)
+    wh.replace_partitions("quarantine", rejected.select("snapshot", "page", "pos", "reason", "body", "day", label.alias("batch")), reads_table=False)
+    if unreadable:
+        wh.replace_partitions("unreadable_pages", bad_pages, reads_table=False)
+    return IngestResult(day, wrote=True, new_jobs=n_new, rejected=rejected.count(), unreadable_pages=unreadable, skill_rows=counts.count())
+
+
 def backfill_skill_counts(wh: Warehouse, items: DataFrame) -> DataFrame:
     """Count every fetched day and merge the counts into stored skills; returns the table."""
     folder, batch, _ = stage_assessed(wh, items, "backfill")

@@ -40,6 +40,12 @@ API_REQUESTS = (
     "handler_status INT, response_ms INT, requested_at TIMESTAMP, received_at TIMESTAMP"
 )
 
+KEYED_CALLS = "call_id BIGINT, key_id BIGINT, endpoint STRING, called_at TIMESTAMP"
+
+FEED_PAGES = (
+    "page_id BIGINT, snapshot STRING, day DATE, fetched_at TIMESTAMP, status INT, content STRING"
+)
+
 TABLE_DDL: dict[str, str] = {
     "feed_items": FEED_ITEMS,
     "jobs": JOBS,
@@ -48,6 +54,8 @@ TABLE_DDL: dict[str, str] = {
     "api_usage_logs": API_USAGE_LOGS,
     "key_registrations": KEY_REGISTRATIONS,
     "api_requests": API_REQUESTS,
+    "keyed_calls": KEYED_CALLS,
+    "feed_pages": FEED_PAGES,
 }
 
 # Column order of each stored table.

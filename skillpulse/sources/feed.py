@@ -26,6 +26,21 @@ PAGE_KEY = ["snapshot", "page"]
 ELEMENT_KEY = ["snapshot", "page", "pos"]
 
 
+def page_elements(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Downloaded pages as feed elements, and the pages that can't be read.
+
+    A page is readable if its request succeeded (status 200 to 299) and its content is one JSON
+    array. Elements come parsed, with the page's snapshot and day and their 0-based place.
+    ``page`` counts from the first page of the fetch.
+    """
+    first = broadcast_if_small(pages.groupBy("snapshot").agg(F.min("page_id").alias("_first")), MAX_BROADCAST_PAGES)
+    parsed = J.with_parsed(pages, "content", "doc").join(first, "snapshot").select(
+        "page_id", "snapshot", (F.col("page_id") - F.col("_first")).cast("int").alias("page"), "day", "status",
+        F.when(F.col("status").between(200, 299), J.as_variant_array(F.col("doc"))).alias("elements"))
+    unreadable = parsed.where("elements is null").select("page_id", "snapshot", "page", "day", "status")
+    element = F.coalesce("element", F.parse_json(F.lit("null")))
+    elements = parsed.select("snapshot", "page", "day", F.posexplode("elements").alias("pos", "element"))
+    return elements.select("snapshot", "page", F.col("pos").cast("bigint").alias("pos"), "day", element.alias("element"), F.to_json(element).alias("body")), unreadable
 
 
 def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -41,8 +56,8 @@ def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(?:\.[^.]*)?$", 1).alias("name"),
         F.col("value").alias("text"),
     )
-    doc = J.parse_json(F.col("text"))
-    parts = files.select(
+    doc = F.col("doc")
+    parts = J.with_parsed(files, "text", "doc").select(
         F.regexp_extract("name", r"^(.*?)(?:-([0-9]+))?$", 1).alias("snapshot"),
         F.coalesce(F.regexp_extract("name", r"-([0-9]+)$", 1).try_cast("int"), F.lit(0))
         .alias("page"),
@@ -68,14 +83,14 @@ def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
 
 def with_elements(items: DataFrame) -> DataFrame:
     """Add the parsed body as a VARIANT column ``element`` (NULL when unparseable)."""
-    return items.withColumn("element", J.parse_json(F.col("body")))
+    return J.with_parsed(items, "body", "element")
 
 
 def unreadable_pages(items: DataFrame) -> DataFrame:
     """The pages holding at least one body that is not valid JSON: ``snapshot, page``."""
     return (
-        items.select(*PAGE_KEY, "body")
-        .where(J.parse_json(F.col("body")).isNull())
+        with_elements(items.select(*PAGE_KEY, "body"))
+        .where(F.col("element").isNull())
         .select(*PAGE_KEY)
         .distinct()
     )

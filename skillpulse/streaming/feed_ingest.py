@@ -7,7 +7,9 @@ id) rewrites the same partitions instead of adding to them:
 1. the batch's pages are parsed once; their per-page ``(skill, role)`` counts are stored
    in ``page_counts`` under ``(day, batch)``;
 2. every day the batch touches is recounted from its stored page counts (small partial
-   sums, never the raw pages) and merged into ``skills``; only those days are rewritten;
+   sums, never the raw pages) and merged into the counts that ``skills`` had before the stream
+   first touched the day; only those days are rewritten. So a page that turns out unreadable when
+   a later part of it lands takes its counts back;
 3. postings of the batch whose id is not stored become new jobs;
 4. rejected elements and unreadable pages of the batch are quarantined under
    ``(day, batch)``.
@@ -19,15 +21,17 @@ on the order or batching, so the final table equals the batch backfill over all
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skillpulse import schemas
-from skillpulse.operators.counts import counts_from_pages, page_counts
+from skillpulse.operators.counts import counts_from_pages, merge_skill_counts, page_counts
 from skillpulse.operators.jobs import insert_new_jobs
 from skillpulse.operators.postings import POSTING_COLUMNS
-from skillpulse.plans.ingest import merge_counts_into, stage_assessed
+from skillpulse.plans.ingest import stage_assessed
 from skillpulse.plans.warehouse import Warehouse
 
 
@@ -40,6 +44,21 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
+def _rebuild_days(wh: Warehouse, days: list[dt.date], counts: DataFrame) -> None:
+    """Set the stored counts of days to those from before the stream, with ``counts`` merged in."""
+    touched = F.col("day").isin(days)
+    kept = {r["day"] for r in wh.read("starting_counts", touched).select("day").distinct().collect()}
+    fresh = [day for day in days if day not in kept]
+    if fresh:
+        marks = wh.spark.createDataFrame([(None, None, None, day) for day in fresh], schemas.SKILLS)
+        wh.replace_partitions("starting_counts", wh.read("skills", F.col("day").isin(fresh)).unionByName(marks), reads_table=False)
+    start = wh.read("starting_counts", touched).where("skill is not null")
+    merged = merge_skill_counts(start, counts).checkpoint()
+    wh.replace_partitions("skills", merged, reads_table=False)
+    filled = {r["day"] for r in merged.select("day").distinct().collect()}
+    wh.clear_days("skills", [day for day in days if day not in filled])
+
+
 def apply_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: str) -> None:
     """Apply one micro-batch of landed feed rows (see the module notes)."""
     days = [r["day"] for r in batch.select("day").distinct().collect()]
@@ -58,7 +77,7 @@ def apply_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: str) -> None:
             .groupBy("skill", "role", "day", "snapshot", "page").agg(F.sum("n").alias("n"))
             .join(bad_pages, ["snapshot", "page"], "left_anti")
         )
-        merge_counts_into(wh, counts_from_pages(pages))
+        _rebuild_days(wh, days, counts_from_pages(pages))
 
         new_folder, new_jobs = wh.stage(
             insert_new_jobs(wh.read("jobs"), good.select(*POSTING_COLUMNS)), "stream-jobs")

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("feed_items", "jobs", "skills", "api_keys", "api_usage_logs", "key_registrations",
-          "api_requests")
+          "api_requests", "keyed_calls")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

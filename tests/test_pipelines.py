@@ -239,3 +239,55 @@ def test_json_validity(spark):
     texts = {'{"id":1}': True, '{"id":1} trailing': False, "1]": False, '{"a":1}}': False, '{"a":1,"a":2}': True, "1,2": False, "": False, "null": True}
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     assert {r["t"]: r["ok"] for r in rows.select("t", parse_json(rows["t"]).isNotNull().alias("ok")).collect()} == texts
+
+
+def _posting(ident, **more):
+    """A made-up feed element."""
+    return {"id": ident, "position": "Data Engineer", "description": "Python and SQL", "tags": [], **more}
+
+
+def test_pages_as_received(spark, scratch):
+    import json
+
+    day, fetch = dt.date(2026, 12, 1), "2026-12-01T020000Z"
+    good = json.dumps([_posting(1), {"legal": "x"}, None, 5, _posting(2, tags="none")], indent=1) + "\n"
+    twice = '[{"id": 9, "id": 3, "position": "Old", "position": "SRE", "description": "Go"}, ' + json.dumps(_posting(1, company="later")) + "]"
+    content = [(10, 200, good), (11, 200, twice), (12, 500, json.dumps([_posting(4)])), (13, 200, json.dumps([_posting(5)]) + " more"),
+               (14, 200, json.dumps(_posting(6))), (15, None, None), (16, 200, "[" + json.dumps(_posting(7))), (17, 204, "[]")]
+    pages = spark.createDataFrame([(i, fetch, day, None, status, text) for i, status, text in content], schemas.FEED_PAGES)
+    stored = spark.createDataFrame([("python", "data engineer", 50, day), ("rust", "other", 7, day)], schemas.SKILLS)
+    wh = Warehouse(spark, scratch).seed({"skills": stored})
+    first = ingest.ingest_feed_pages(wh, pages.repartition(3))
+    tables = ("jobs", "skills", "quarantine", "unreadable_pages")
+    state = _snapshot(wh, *tables)
+    assert {(r["external_id"], r["title"], r["company"]) for r in wh.read("jobs").collect()} == {("remoteok-1", "Data Engineer", ""), ("remoteok-3", "SRE", "")}
+    counts = {(r["skill"], r["role"]): r["count"] for r in wh.read("skills").collect()}
+    assert counts == {("python", "data engineer"): 2, ("sql", "data engineer"): 2, ("go", "devops"): 1, ("rust", "other"): 7}
+    assert [(r["page"], r["pos"], r["reason"], json.loads(r["body"])["id"]) for r in wh.read("quarantine").collect()] == [(0, 4, "bad_tags", 2)]
+    assert {r["page"] for r in wh.read("unreadable_pages").collect()} == {2, 3, 4, 5, 6}
+    assert (first.new_jobs, first.rejected, first.unreadable_pages) == (2, 1, 5)
+    assert ingest.ingest_feed_pages(wh, pages).new_jobs == 0 and _snapshot(wh, *tables) == state
+
+
+def test_page_that_turns_out_unreadable_takes_its_counts_back(spark, scratch):
+    import json
+
+    days = [dt.date(2026, 12, 1), dt.date(2026, 12, 2)]
+    rows = [(f"{d}T020000Z", 0, i, d, None, None, json.dumps(_posting(i))) for d in days for i in range(3)]
+    bad = [(f"{d}T020000Z", 0, 9, d, None, None, '{"cut off') for d in days]
+    stored = spark.createDataFrame([("python", "data engineer", 50, days[0])], schemas.SKILLS)
+    wh, whole = (Warehouse(spark, f"{scratch}/{name}").seed({"skills": stored}) for name in ("stream", "batch"))
+    feed_ingest.apply_feed_batch(wh, spark.createDataFrame(rows, schemas.FEED_ITEMS), "0")
+    assert {r["count"] for r in wh.read("skills").collect()} == {3}
+    feed_ingest.apply_feed_batch(wh, spark.createDataFrame(bad, schemas.FEED_ITEMS), "1")
+    expected = ingest.backfill_skill_counts(whole, spark.createDataFrame(rows + bad, schemas.FEED_ITEMS))
+    assert bag(wh.read("skills").collect()) == bag(expected.collect()) == bag(stored.collect())
+
+
+def test_repeated_keys_parse_in_a_fresh_session(spark):
+    fresh = spark.newSession()
+    fresh.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    row = ("2026-12-01T020000Z", 0, 0, dt.date(2026, 12, 1), None, None, '{"id": 1, "id": 2, "position": "SRE", "description": "end of the text"}')
+    items = fresh.createDataFrame([row], schemas.FEED_ITEMS)
+    assert [r["external_id"] for r in postings.normalize_postings(items).collect()] == ["remoteok-2"]
+    assert feed.unreadable_pages(items).count() == 0
