@@ -19,8 +19,10 @@ READ_ONLY = [
     if inspect.isfunction(fn) and fn.__module__ == catalog.__name__ and not name.startswith("_")
     and name not in {"last_feed_day", "merge_skill_counts", "backfill_skill_counts",
                      "ingest_feed_day", "daily_refresh", "replay_refresh_history",
-                     "process_api_requests"}
+                     "process_api_requests", "ingest_feed_pages"}
 ]
+# Searches all cuts of a series, in one small group for each skill; no column function can state that.
+GROUPED_IN_PYTHON = {"demand_breaks"}
 
 
 def _plan(df) -> str:
@@ -31,7 +33,7 @@ def _plan(df) -> str:
 def test_no_python_evaluation(spark, small_dir, name):
     plan = _plan(getattr(catalog, name)(spark, small_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
-        assert node not in plan
+        assert (node in plan) == (name in GROUPED_IN_PYTHON and node == "FlatMapGroupsInPandas")
 
 
 def test_trending_is_top_k_over_pruned_scan(spark, small_dir):
