@@ -26,12 +26,14 @@ from skillpulse.operators import feed_report
 from skillpulse.operators import history
 from skillpulse.operators import jobs as job_ops
 from skillpulse.operators import keys as key_ops
+from skillpulse.operators import listings as listing_ops
 from skillpulse.operators import logs as log_ops
 from skillpulse.operators import outlook
+from skillpulse.operators import pay
 from skillpulse.operators import postings as posting_ops
 from skillpulse.operators import requests as request_ops
 from skillpulse.operators import trends
-from skillpulse.plans import accounting, ingest
+from skillpulse.plans import accounting, boards, ingest
 from skillpulse.plans.storage import storage_report as _storage_report
 from skillpulse.plans.warehouse import Warehouse
 from skillpulse.session import work_folder
@@ -202,6 +204,40 @@ def salary_ranges_by_role(spark: SparkSession, root: str, as_of=None, days: int
     return job_ops.salary_ranges_by_role(jobs, as_of, days)
 
 
+# -- a second job board -----------------------------------------------------------------
+
+def reposted_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Listings that show the same job as an earlier one under a new id."""
+    return listing_ops.reposted_jobs(_t(spark, root, "board_listings"))
+
+
+def ingest_second_board(spark: SparkSession, root: str) -> DataFrame:
+    """Add the board's listings of jobs not yet known to the stored jobs; returns the jobs added."""
+    wh = _warehouse(spark, root, ("jobs",))
+    boards.ingest_second_board(wh, _t(spark, root, "board_listings"))
+    return wh.read("jobs").join(_t(spark, root, "jobs").select("external_id"), "external_id", "left_anti")
+
+
+def skill_pay_premium(spark: SparkSession, root: str) -> DataFrame:
+    """What each skill adds to advertised pay within the same role."""
+    return pay.skill_pay_premium(_t(spark, root, "board_listings"))
+
+
+def estimate_salaries(spark: SparkSession, root: str) -> DataFrame:
+    """Pay to expect for listings without a salary; logs the error on held-out days beside the median's."""
+    listings = _t(spark, root, "board_listings")
+    estimates = pay.estimate_salaries(listings)
+    tested = pay.estimate_error(listings, estimates).first()
+    _log.info("estimates for %s listings: mean error %s, that of the median %s", *tested)
+    return estimates
+
+
+def salary_estimate_error(spark: SparkSession, root: str) -> DataFrame:
+    """The salary estimates' mean error on held-out days, beside that of the median."""
+    listings = _t(spark, root, "board_listings")
+    return pay.estimate_error(listings, pay.estimate_salaries(listings))
+
+
 # -- stored skill counts ----------------------------------------------------------------
 
 def filter_skill_counts(spark: SparkSession, root: str, as_of=None, days: int = 30,

@@ -17,7 +17,7 @@ from skillpulse.sources.feed import kept_elements
 _BLANKS = "".join(c for c in WHITESPACE_CHARS if not "\x1c" <= c <= "\x1f")
 
 
-def _midpoint(low: Column, high: Column) -> Column:
+def salary_midpoint(low: Column, high: Column) -> Column:
     """Middle of a salary range; a bound that is missing or not positive takes the other's value."""
     low, high = F.when(low > 0, low.cast("double")), F.when(high > 0, high.cast("double"))
     return (F.coalesce(low, high) + F.coalesce(high, low)) / 2
@@ -34,7 +34,7 @@ def salary_trend_by_skill(postings: DataFrame, skills: Sequence[str] = vocabular
         F.trunc("day", "week").alias("week"), "external_id",
         F.struct("snapshot", "page", "pos").alias("place"),
         F.struct(skills_of(F.col("description"), skills).alias("skills"),
-                 _midpoint(F.col("salary_min"), F.col("salary_max")).alias("salary")).alias("version"))
+                 salary_midpoint(F.col("salary_min"), F.col("salary_max")).alias("salary")).alias("version"))
     last = listed.groupBy("week", "external_id").agg(F.max_by("version", "place").alias("v"))
     return last.select("week", F.explode("v.skills").alias("skill"), "v.salary").groupBy("week", "skill").agg(
         F.count(F.lit(1)).alias("postings"),

@@ -46,6 +46,11 @@ FEED_PAGES = (
     "page_id BIGINT, snapshot STRING, day DATE, fetched_at TIMESTAMP, status INT, content STRING"
 )
 
+BOARD_LISTINGS = (
+    "listing_id BIGINT, seen_on DATE, title STRING, company STRING, location STRING, remote BOOLEAN, "
+    "salary_min INT, salary_max INT, description STRING, url STRING"
+)
+
 TABLE_DDL: dict[str, str] = {
     "feed_items": FEED_ITEMS,
     "jobs": JOBS,
@@ -56,6 +61,7 @@ TABLE_DDL: dict[str, str] = {
     "api_requests": API_REQUESTS,
     "keyed_calls": KEYED_CALLS,
     "feed_pages": FEED_PAGES,
+    "board_listings": BOARD_LISTINGS,
 }
 
 # Column order of each stored table.
