@@ -27,6 +27,8 @@ from skillpulse.sources.tables import broadcast_if_small
 PARAGRAPH_END = r"\n|(?<=[.!?])\s"
 #: Documents that are put in order together, on average.
 GROUP_ROWS = 512
+#: Even shares that the keys are cut into before they are grouped.
+KEY_RANGES = 256
 #: Group heads that are sent to every task; more of them are joined by a shuffle.
 MAX_BROADCAST_ROWS = 500_000
 #: Cells for each of the three hashes in a part's table, by attempt.
@@ -140,15 +142,39 @@ def _next_lower(values: DataFrame, column: str, width: int = 4096) -> DataFrame:
     return grouped.withColumn("_next", inner).join(tops, "_g").select(column, F.coalesce("_next", "_below").alias("lower"))
 
 
+def key_groups(docs: DataFrame, key: str) -> Column:
+    """A number for each key that puts about ``GROUP_ROWS`` neighbouring documents together and ascends with the keys.
+
+    The keys' quantiles cut them into ranges, and each range is divided evenly. So where keys lie
+    unevenly, only the range that holds the gap gives a large group. Far-off keys are most likely at the
+    ends, where ranges are halved further.
+    """
+    tails = [2.0 ** -i for i in range(9, 14)]
+    shares = sorted([i / KEY_RANGES for i in range(KEY_RANGES + 1)] + tails + [1 - share for share in tails])
+    own = F.col(key).cast("long")
+    found = docs.agg(F.percentile_approx(own, shares, 1 << 14).alias("cuts"), F.min(own).alias("low"), F.count(key).alias("n")).first()
+    n = found["n"]
+    if not n:
+        return F.lit(None).cast("long")
+    step = 1  # few documents need fewer ranges
+    while step < KEY_RANGES and n * step < KEY_RANGES * GROUP_ROWS:
+        step *= 2
+    wanted = lambda share: share * KEY_RANGES % step == 0 or GROUP_ROWS <= n * min(share, 1 - share) < n / KEY_RANGES
+    cuts = sorted({found["low"], *(cut for share, cut in zip(shares, found["cuts"]) if wanted(share))})
+    parts = 1 + n // (KEY_RANGES * GROUP_ROWS)
+    widths = [-(-(high - low) // parts) for low, high in zip(cuts, cuts[1:])] + [1]
+    ranges = F.array(*(F.struct(F.lit(low).cast("long").alias("low"), F.lit(width).cast("long").alias("width"), F.lit(i * parts).cast("long").alias("first"))
+                       for i, (low, width) in enumerate(zip(cuts, widths))))
+    return let(F.try_element_at(F.filter(ranges, lambda r: r["low"] <= own), F.lit(-1)), lambda r: r["first"] + F.floor((own - r["low"]) / r["width"]))
+
+
 def with_next_text(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Add ``sketches``, ``next_text`` and ``next_sketches``: of the document with the next lower key.
 
     Documents are ordered in groups of neighbouring keys. The first document of each group is
     also sent to the group above, where it follows the last.
     """
-    span = docs.agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count(key).alias("n")).first()
-    width = max(1, (span["high"] - span["low"] + 1) // span["n"]) * GROUP_ROWS if span["n"] else 1
-    group = F.floor(F.col(key) / width)
+    group = key_groups(docs, key)
     heads = docs.where(F.col(key).isNotNull()).groupBy(group.alias("_group")).agg(F.max(key).alias("_head"))
     above = _next_lower(heads.select("_group"), "_group").join(heads.withColumnRenamed("_group", "lower"), "lower")
     targets = above.select(F.col("_head").alias(key), F.col("_group").alias("_also"))

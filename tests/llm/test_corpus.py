@@ -266,3 +266,17 @@ def test_classifiers_on_odd_rows(docs, none):
     assert [rows[i]["lang_pred"] for i in (0, 1, 2)] == ["und"] * 3
     scores = quality.score_quality(docs, np.zeros(quality.DIMENSIONS, np.float32), out="q").collect()
     assert {r["q"] for r in scores} == {0.5}
+
+
+def test_far_off_keys_leave_the_others_in_small_groups(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(fingerprints, "GROUP_ROWS", 8)
+    keys = [*range(0, 9000, 3), -10 ** 12, 10 ** 12, 10 ** 15]
+    rows = spark.createDataFrame([(k, f"text {k}") for k in keys] + [(None, "x")], "doc_id long, text string")
+    groups = rows.where("doc_id is not null").groupBy(fingerprints.key_groups(rows, "doc_id").alias("g")).agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).orderBy("g").collect()
+    assert max(g["n"] for g in groups) <= 32 and len(groups) < 600
+    assert all(a["high"] < b["low"] for a, b in zip(groups, groups[1:]))
+    order = sorted(keys)
+    found = {r["doc_id"]: r["next_text"] for r in fingerprints.with_next_text(rows, "doc_id", "text").collect()}
+    assert found == {None: None} | {k: f"text {order[i - 1]}" for i, k in enumerate(order)}
