@@ -77,6 +77,12 @@ def _warehouse(spark: SparkSession, root: str, tables=STORED_TABLES) -> Warehous
     return wh.seed({name: _t(spark, root, name) for name in tables})
 
 
+def _added(wh: Warehouse, root: str, table: str, key: str) -> DataFrame:
+    """Rows of a stored table whose key the landed one lacks, in its declared columns."""
+    rows = wh.read(table)
+    return rows.join(_t(wh.spark, root, table).select(key), key, "left_anti").select(rows.columns)
+
+
 # -- feed -------------------------------------------------------------------------------
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -141,8 +147,10 @@ def count_skills(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_new_jobs(spark: SparkSession, root: str) -> DataFrame:
-    """The first version of every fetched posting not yet stored."""
-    return job_ops.insert_new_jobs(_t(spark, root, "jobs"), _postings(spark, root))
+    """Store the first version of every fetched posting not yet stored; returns the jobs added."""
+    wh = _warehouse(spark, root, ("jobs",))
+    ingest.store_new_jobs(wh, _postings(spark, root))
+    return _added(wh, root, "jobs", "external_id")
 
 
 def new_postings_per_day(spark: SparkSession, root: str) -> DataFrame:
@@ -174,9 +182,10 @@ def posting_survival(spark: SparkSession, root: str) -> DataFrame:
 # -- stored jobs ------------------------------------------------------------------------
 
 def purge_jobs(spark: SparkSession, root: str, as_of=None, keep_days: int = 90) -> DataFrame:
-    """Stored jobs that survive the job retention of the nightly run."""
+    """Stored jobs that survive the job retention of the nightly run; logs how many go."""
     day = as_of or last_feed_day(spark, root)
-    kept, _ = job_ops.purge_jobs(_t(spark, root, "jobs"), day, keep_days)
+    kept, purged = job_ops.purge_jobs(_t(spark, root, "jobs"), day, keep_days)
+    _log.info("jobs removed: %s", purged.count())
     return kept
 
 
@@ -215,7 +224,7 @@ def ingest_second_board(spark: SparkSession, root: str) -> DataFrame:
     """Add the board's listings of jobs not yet known to the stored jobs; returns the jobs added."""
     wh = _warehouse(spark, root, ("jobs",))
     boards.ingest_second_board(wh, _t(spark, root, "board_listings"))
-    return wh.read("jobs").join(_t(spark, root, "jobs").select("external_id"), "external_id", "left_anti")
+    return _added(wh, root, "jobs", "external_id")
 
 
 def skill_pay_premium(spark: SparkSession, root: str) -> DataFrame:
@@ -332,8 +341,10 @@ def demand_breaks(spark: SparkSession, root: str) -> DataFrame:
 # -- keys, requests and logs ------------------------------------------------------------
 
 def register_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Key rows a registration batch creates (only token hashes are kept)."""
-    return key_ops.register_keys(_t(spark, root, "api_keys"), _t(spark, root, "key_registrations"))
+    """Store the keys that a registration batch creates, as hashes; returns them."""
+    wh = _warehouse(spark, root, ("api_keys",))
+    accounting.register_new_keys(wh, _t(spark, root, "key_registrations"))
+    return _added(wh, root, "api_keys", "key_hash")
 
 
 def verify_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -354,8 +365,10 @@ def update_key_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_usage_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Usage-log rows for authorized, successful keyed requests."""
-    return key_ops.append_usage_logs(_t(spark, root, "api_requests"), _t(spark, root, "api_keys"))
+    """Store a usage-log row for each authorized, successful keyed request; returns the rows added."""
+    wh = _warehouse(spark, root, ("api_keys", "api_usage_logs"))
+    accounting.append_usage_logs(wh, _t(spark, root, "api_requests"))
+    return _added(wh, root, "api_usage_logs", "log_id")
 
 
 def detach_deleted_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -406,9 +419,10 @@ def burst_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purge_logs(spark: SparkSession, root: str, instant=None, keep_days: int = 365) -> DataFrame:
-    """Usage-log rows that survive the log retention of the nightly run."""
+    """Usage-log rows that survive the log retention of the nightly run; logs how many go."""
     instant = instant or _nightly_instant(last_feed_day(spark, root))
-    kept, _ = log_ops.purge_logs(_t(spark, root, "api_usage_logs"), instant, keep_days)
+    kept, purged = log_ops.purge_logs(_t(spark, root, "api_usage_logs"), instant, keep_days)
+    _log.info("usage logs removed: %s", purged.count())
     return kept
 
 
@@ -471,7 +485,7 @@ def ingest_feed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Ingest all downloaded pages as received; returns the jobs that this adds."""
     wh = _warehouse(spark, root, ("jobs", "skills"))
     ingest.ingest_feed_pages(wh, _t(spark, root, "feed_pages"))
-    return wh.read("jobs").join(_t(spark, root, "jobs").select("external_id"), "external_id", "left_anti")
+    return _added(wh, root, "jobs", "external_id")
 
 
 def daily_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -69,6 +69,13 @@ def process_api_requests(wh: Warehouse, requests: DataFrame) -> AccountingResult
     return AccountingResult(authorized + sum(outcomes.values()), authorized, logged, outcomes)
 
 
+def append_usage_logs(wh: Warehouse, requests: DataFrame) -> int:
+    """Store the usage logs of a request batch, without counting it for the keys; returns how many are new."""
+    resolved = resolve_keys(keyed_requests(requests), wh.read("api_keys"))
+    months = resolved.select(F.trunc(F.to_date("requested_at"), "month").alias("month")).distinct()
+    return _append_logs(wh, resolved, [row["month"] for row in months.collect()])
+
+
 def _append_logs(wh: Warehouse, resolved: DataFrame, months: list) -> int:
     """Store the usage logs of resolved requests that are not stored yet; returns their number."""
     stored = wh.read("api_usage_logs", F.col("log_month").isin(months)).select("log_id")

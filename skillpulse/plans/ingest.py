@@ -125,6 +125,16 @@ def ingest_feed_pages(wh: Warehouse, pages: DataFrame) -> IngestResult:
         wh.drop_stage(folder)
 
 
+def store_new_jobs(wh: Warehouse, postings: DataFrame) -> int:
+    """Append the first version of every posting that is not stored yet; returns how many."""
+    folder, new_jobs = wh.stage(insert_new_jobs(wh.read("jobs"), postings), "new-jobs")
+    try:
+        wh.append("jobs", new_jobs)
+        return new_jobs.count()
+    finally:
+        wh.drop_stage(folder)
+
+
 def _store_batch(wh: Warehouse, batch: DataFrame, bad_pages: DataFrame, label: Column, day: dt.date | None) -> IngestResult:
     """Store an assessed batch: new jobs, merged counts, rejected elements and unreadable pages."""
     good, rejected = batch.where(F.col("reason").isNull()), batch.where(F.col("reason").isNotNull())
@@ -132,12 +142,7 @@ def _store_batch(wh: Warehouse, batch: DataFrame, bad_pages: DataFrame, label: C
     unreadable = bad_pages.count()
     if good.isEmpty() and day is not None:
         return IngestResult(day, wrote=False)
-    new_folder, new_jobs = wh.stage(insert_new_jobs(wh.read("jobs"), good.select(*POSTING_COLUMNS)), "new-jobs")
-    try:
-        wh.append("jobs", new_jobs)
-        n_new = new_jobs.count()
-    finally:
-        wh.drop_stage(new_folder)
+    n_new = store_new_jobs(wh, good.select(*POSTING_COLUMNS))
     counts = count_skills(good)
     merge_counts_into(wh, counts)
     wh.replace_partitions("quarantine", rejected.select("snapshot", "page", "pos", "reason", "body", "day", label.alias("batch")), reads_table=False)

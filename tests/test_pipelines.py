@@ -291,3 +291,12 @@ def test_repeated_keys_parse_in_a_fresh_session(spark):
     items = fresh.createDataFrame([row], schemas.FEED_ITEMS)
     assert [r["external_id"] for r in postings.normalize_postings(items).collect()] == ["remoteok-2"]
     assert feed.unreadable_pages(items).count() == 0
+
+
+def test_appended_logs_are_stored_once(spark, scratch, small_dir):
+    tables = {name: load(spark, small_dir, name) for name in ("api_keys", "api_usage_logs")}
+    wh = Warehouse(spark, scratch).seed(tables)
+    requests = load(spark, small_dir, "api_requests")
+    added = accounting.append_usage_logs(wh, requests)
+    assert added > 0 and wh.read("api_usage_logs").count() == tables["api_usage_logs"].count() + added
+    assert accounting.append_usage_logs(wh, requests) == 0
