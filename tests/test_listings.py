@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skillpulse import catalog, schemas
 from skillpulse.operators import listings as ops
@@ -73,6 +74,34 @@ def test_reposts_of_every_length(spark):
     assert ops.reposted_jobs(table.limit(0)).count() == 0
 
 
+def test_texts_of_several_blocks_are_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(ops, "BLOCK_TEXTS", 7)
+    monkeypatch.setattr(ops, "STEP_TEXTS", 3)
+    draw = random.Random(4)
+    ads = [draw.choices("abcdefghijklmnop", k=12) for _ in range(12)]
+    rows = [(i, 1 + i % 9, "x", "A", " ".join(draw.choice("abcxyz") if draw.random() < 0.1 else w for w in ads[i % 12])) for i in range(60)]
+    table = listed(spark, rows)
+    assert {tuple(r) for r in ops.reposted_jobs(table).collect()} == plain_reposts(table.collect())
+
+
+def shuffled_rows(plan) -> int:
+    """Rows that a finished query sent through shuffles."""
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    own = plan.metrics().get("shuffleRecordsWritten") if "Exchange" in plan.getClass().getSimpleName() else None
+    below = [plan.plan()] if "QueryStage" in plan.getClass().getSimpleName() else [plan.children().apply(i) for i in range(plan.children().size())]
+    return (own.get().value() if own is not None and own.isDefined() else 0) + sum(map(shuffled_rows, below))
+
+
+def test_phrases_of_an_agency_store_no_pairs(spark):
+    draw = random.Random(6)
+    closing = " ".join(f"we{i}" for i in range(20))
+    rows = [(i, 1, "x", "Agency", " ".join(f"w{draw.randrange(900)}" for _ in range(10)) + " " + closing) for i in range(300)]
+    links = ops.same_job_texts(ops.with_text(listed(spark, rows)).withColumn("listed", F.lit(True)))
+    assert len(links.collect()) == 300
+    assert 300 <= shuffled_rows(links._jdf.queryExecution().executedPlan()) <= 10 * 300
+
+
 def test_reposts_on_sample(spark, small_dir):
     rows = catalog._t(spark, small_dir, "board_listings").collect()
     assert {tuple(r) for r in catalog.reposted_jobs(spark, small_dir).collect()} == plain_reposts(rows)
