@@ -12,9 +12,12 @@ before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillpulse.operators.postings import assess_postings, label_postings
+from skillpulse.sources.feed import flag_candidates, with_elements
+
 SKILL_KEY = ["skill", "role", "day"]
 
 
@@ -35,6 +38,21 @@ def count_skills(labelled: DataFrame) -> DataFrame:
     )
 
 
+def count_feed_skills(items: DataFrame) -> DataFrame:
+    """:func:`count_skills` of raw feed items, for which each body is parsed once.
+
+    Postings are counted page by page beside the bodies that can't be read, so that the counts of
+    unreadable pages are dropped afterwards, from a few hundred rows a page.
+    """
+    labelled = label_postings(assess_postings(flag_candidates(with_elements(items)), keep=["unparsed", "candidate"]))
+    stored = F.col("candidate") & F.col("reason").isNull()
+    # an inner explode would have its input computed twice, in a filter before it
+    found = labelled.select("snapshot", "page", "day", "role", "unparsed", F.explode_outer(F.when(stored, F.col("skills"))).alias("skill"))
+    pages = found.groupBy("skill", "role", "day", "snapshot", "page", "unparsed").agg(F.count(F.lit(1)).alias("n"))
+    unreadable = F.max(F.expr("unparsed and snapshot is not null and page is not null")).over(Window.partitionBy("snapshot", "page"))
+    return counts_from_pages(pages.withColumn("unreadable", unreadable).where("not unreadable and skill is not null"))
+
+
 def merge_skill_counts(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored counts with every batch key set to the batch count; other rows unchanged.
 

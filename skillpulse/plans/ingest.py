@@ -24,8 +24,7 @@ from skillpulse.operators.logs import log_cutoff, purge_logs
 from skillpulse.operators.postings import POSTING_COLUMNS, assess_postings, label_postings
 from skillpulse.plans.storage import storage_report
 from skillpulse.plans.warehouse import Warehouse
-from skillpulse.functions import json as J
-from skillpulse.sources.feed import MAX_BROADCAST_PAGES, page_elements, with_elements
+from skillpulse.sources.feed import MAX_BROADCAST_PAGES, flag_candidates, page_elements, with_elements
 from skillpulse.sources.tables import broadcast_if_small
 
 # The nightly job runs at this hour (UTC); its log purge is measured from then.
@@ -67,14 +66,8 @@ def stage_assessed(wh: Warehouse, items: DataFrame, purpose: str
     the unreadable pages (``snapshot, page``). Items that carry an ``element`` are parsed already.
     """
     parsed = items if "element" in items.columns else with_elements(items)
-    element = F.col("element")
-    flagged = parsed.withColumns({
-        "unparsed": element.isNull(),
-        "candidate": F.coalesce(
-            J.is_object(element) & J.is_present(J.field(element, "position")), F.lit(False)),
-    })
     folder, staged = wh.stage(
-        label_postings(assess_postings(flagged, keep=["unparsed", "candidate"])), purpose)
+        label_postings(assess_postings(flag_candidates(parsed), keep=["unparsed", "candidate"])), purpose)
     bad = broadcast_if_small(
         staged.where(F.col("unparsed")).select("snapshot", "page").distinct(), MAX_BROADCAST_PAGES)
     kept = (

@@ -136,3 +136,8 @@ def test_count_skills_aggregates_before_shuffling(spark, small_dir):
     plan = _plan(catalog.count_skills(spark, small_dir))
     assert "partial_count" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_count_skills_reads_the_feed_once(spark, small_dir):
+    plan = _plan(catalog.count_skills(spark, small_dir))
+    assert "LeftAnti" not in plan and "- Filter" not in plan[plan.index("Generate explode"):]
