@@ -102,6 +102,13 @@ def test_phrases_of_an_agency_store_no_pairs(spark):
     assert 300 <= shuffled_rows(links._jdf.queryExecution().executedPlan()) <= 10 * 300
 
 
+def test_texts_are_shuffled_once(spark):
+    rows = [(i, 1 + i % 28, "Data Engineer", f"Company {i % 5}", f"Made-up text number {i}") for i in range(20)]
+    links = ops.same_job_texts(ops.with_text(listed(spark, rows)).withColumn("listed", F.lit(True)))
+    plan = links._jdf.queryExecution().explainString(links.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*plain#", plan)) == 1
+
+
 def test_reposts_on_sample(spark, small_dir):
     rows = catalog._t(spark, small_dir, "board_listings").collect()
     assert {tuple(r) for r in catalog.reposted_jobs(spark, small_dir).collect()} == plain_reposts(rows)
