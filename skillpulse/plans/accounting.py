@@ -51,8 +51,9 @@ def current_keys(wh: Warehouse) -> DataFrame:
 
 def process_api_requests(wh: Warehouse, requests: DataFrame) -> AccountingResult:
     """Authenticate a request batch, append its usage logs and advance key counters."""
-    keyed = keyed_requests(requests).withColumn("day", F.to_date("requested_at"))
-    days = [r["day"] for r in keyed.select("day").distinct().collect()]
+    requests = requests.withColumn("day", F.to_date("requested_at"))
+    days = [r["day"] for r in requests.select("day").distinct().collect()]
+    keyed = keyed_requests(requests)
     on_days = F.col("day").isin(days)
     fresh = keyed.join(wh.read("applied_requests", on_days).select("request_id"), "request_id", "left_anti")
     folder, resolved = wh.stage(resolve_keys(fresh, wh.read("api_keys")).select(
