@@ -62,12 +62,13 @@ def stage_assessed(wh: Warehouse, items: DataFrame, purpose: str
 
     The staged rows carry whether the body parsed and whether it is a kept element, so
     the unreadable pages come from the staged copy (a narrow read) instead of a second
-    parse of the raw feed. Returns the staging folder, the kept, assessed elements and
+    parse of the raw feed. Bodies are staged for rejected elements only, which are stored with
+    them; a posting's text is in its description. Returns the staging folder, the kept, assessed elements and
     the unreadable pages (``snapshot, page``). Items that carry an ``element`` are parsed already.
     """
     parsed = items if "element" in items.columns else with_elements(items)
-    folder, staged = wh.stage(
-        label_postings(assess_postings(flag_candidates(parsed), keep=["unparsed", "candidate"])), purpose)
+    labelled = label_postings(assess_postings(flag_candidates(parsed), keep=["unparsed", "candidate"]))
+    folder, staged = wh.stage(labelled.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))), purpose)
     bad = broadcast_if_small(
         staged.where(F.col("unparsed")).select("snapshot", "page").distinct(), MAX_BROADCAST_PAGES)
     kept = (

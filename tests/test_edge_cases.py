@@ -73,6 +73,14 @@ def test_skills(spark):
     assert sorted(r.skill for r in exploded) == ["python", "sql"]
 
 
+def test_skill_search_reads_a_text_once(spark, capsys):
+    df = spark.range(1).select(F.col("id").cast("string").alias("description")).distinct()
+    df.select(postings.skills_of(F.col("description"))).explain()
+    plan = capsys.readouterr().out
+    # Spark evaluates what stands in a lambda or behind a condition again for each use
+    assert "lambda" not in plan and "isnotnull(description" not in plan
+
+
 def _page(spark, elements, snapshot="2024-01-30T020000Z", page=0, day=D(2024, 1, 30),
           raw=False, landed_hours=0):
     fetched = dt.datetime(day.year, day.month, day.day, 2)

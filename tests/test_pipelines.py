@@ -48,6 +48,17 @@ def test_ingest_of_a_day_without_postings_writes_nothing(spark, scratch, small_d
     assert _snapshot(wh, "jobs", "skills") == before
 
 
+def test_staged_postings_carry_bodies_only_if_rejected(spark, scratch):
+    # made-up elements: one that can be stored, one without a title
+    bodies = ['{"id": 1, "position": "Data Engineer", "description": "sql"}', '{"id": 2, "position": null}']
+    day, at = dt.date(2024, 1, 30), dt.datetime(2024, 1, 30, 2)
+    items = spark.createDataFrame([("2024-01-30T020000Z", 0, i, day, at, at, body) for i, body in enumerate(bodies)], schemas.FEED_ITEMS)
+    wh = Warehouse(spark, scratch)
+    folder, kept, _ = ingest.stage_assessed(wh, items, "test")
+    assert {(r.reason, r.body) for r in kept.collect()} == {(None, None), (postings.NULL_TITLE, bodies[1])}
+    wh.drop_stage(folder)
+
+
 def test_daily_refresh_rerun_changes_nothing(spark, scratch, small_dir):
     wh = _seeded(spark, scratch, small_dir, ("jobs", "skills", "api_keys", "api_usage_logs"))
     items = load(spark, small_dir, "feed_items")
