@@ -6,10 +6,14 @@ by growing length: one that holds a rare word or a rare pair can't be frequent,
 sent. What is frequent so far is known to the tasks as a table of bits of a fixed size, in
 which a chance hit costs a row but no result.
 
-In the end the tasks go through the texts again. Occurrences of a frequent fingerprint in a
-block are compared with the first of them word by word, which parts phrases that only share a
-fingerprint, and each phrase becomes text once for a block, from a pointer to that occurrence.
-The counts of the result are those of the texts, so they are exact.
+In the end the tasks go through the texts again to spell what is frequent. Each phrase has a
+home among the texts that hold it, and only there it becomes text, however many tasks meet it.
+A second table of bits tells the tasks which phrases are at home in their texts.
+
+Counts are those of fingerprints of 64 bits and, for phrases of several words, 6 to 16 more from
+a second polynomial. Different phrases that share all of them would be counted as one; among ten
+billion phrases of which ten million are frequent, the odds that this touches any frequent one
+are about one in a thousand.
 
 Defined results: a null text is empty, and a null language is ``und``; texts without words add
 nothing; repeated rows count as often as they occur; an empty table gives no phrases.
@@ -18,9 +22,9 @@ nothing; repeated rows count as often as they occur; an empty table gives no phr
 from __future__ import annotations
 
 import hashlib
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpulse.llm.groups import sorted_runs
-from skillpulse.llm.text_arrays import BASE, INVERSE, ragged, row_blocks, splitter, text_bytes
+from skillpulse.llm.text_arrays import BASE, ragged, row_blocks, splitter, text_bytes
 from skillpulse.sources.tables import broadcast_if_small
 
 BLOCK_BYTES = 4 << 20
@@ -36,8 +40,10 @@ BLOCK_BYTES = 4 << 20
 MARK_BITS = 27
 #: Tables of frequent phrases up to this size go whole to every task; longer ones are joined by a shuffle.
 MAX_BROADCAST_ROWS = 500_000
-#: Phrases that a task gathers before it passes their counts on.
-HELD_PHRASES = 500_000
+#: Texts are dealt into so many homes by their content.
+HOMES = 1 << 16
+#: The base of the second polynomial.
+OTHER_BASE = 0xBF58476D1CE4E5B9
 #: Parts of a language that are ranked on their own before its best phrases are.
 RANKED_PARTS = 64
 
@@ -51,22 +57,24 @@ LOWER[0x41:0x5B] += 0x20
 
 @dataclass
 class Words:
-    """The words of a block of texts: where they are, and the piece and language of each."""
+    """The words of a block of texts: where they are, and the text, piece and language of each."""
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    text: np.ndarray
     piece: np.ndarray
     language: np.ndarray
     hashes: np.ndarray
 
-    def fingerprints(self, size: int) -> np.ndarray:
+    def fingerprints(self, size: int, base: int = BASE) -> np.ndarray:
         """The fingerprint of the phrase of ``size`` words from each word on, across pieces too."""
-        n = self.starts.size
-        power = np.cumprod(np.full(n + 1, BASE, np.uint64)) * np.uint64(INVERSE)
-        inverse = np.cumprod(np.full(n + 1, INVERSE, np.uint64)) * np.uint64(BASE)
+        n, back = self.starts.size, pow(base, -1, 2**64)
+        total = max(0, n + 1 - size)
+        power = np.cumprod(np.full(n + 1, base, np.uint64)) * np.uint64(back)
+        inverse = np.cumprod(np.full(n + 1, back, np.uint64)) * np.uint64(base)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * power[:n])])
-        prints = (sums[size:] - sums[: n + 1 - size]) * inverse[: max(0, n + 1 - size)]
+        prints = (sums[size:] - sums[:total]) * inverse[:total]
         prints = (prints ^ prints >> np.uint64(31)) * np.uint64(0x94D049BB133111EB)
         return prints ^ prints >> np.uint64(29)
 
@@ -124,7 +132,7 @@ def split_words(data: np.ndarray, heads: np.ndarray, language: np.ndarray, salts
     text = np.searchsorted(heads, starts, side="right") - 1
     piece = np.cumsum(KIND[data] == END, dtype=np.int64)[starts] + text
     own = language[text]
-    return Words(data, starts, ends, piece, own, splitter().word_hashes(data, starts, ends) * salts[own] if starts.size else np.zeros(0, np.uint64))
+    return Words(data, starts, ends, text, piece, own, splitter().word_hashes(data, starts, ends) * salts[own] if starts.size else np.zeros(0, np.uint64))
 
 
 def _marked(marks: np.ndarray, prints: np.ndarray) -> np.ndarray:
@@ -132,17 +140,33 @@ def _marked(marks: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return (marks[(slots >> np.uint64(3)).astype(np.int64)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, list[str]]]:
+def _home_spots(prints: np.ndarray, homes: np.ndarray) -> np.ndarray:
+    """Numbers that tell where a phrase with its home is marked: by their first bits, and by those that follow."""
+    spots = (prints ^ homes.astype(np.uint64) * np.uint64(OTHER_BASE)) * np.uint64(BASE)
+    return (spots ^ spots >> np.uint64(32)) * np.uint64(OTHER_BASE)
+
+
+def _with_slots(marks: np.ndarray, slots: DataFrame) -> np.ndarray:
+    """The table of bits with those of the column ``slot`` added."""
+    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
+    lines = slots.groupBy(F.shiftright("slot", 6).alias("line")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = marks.copy()
+    out.view(np.uint64)[lines["line"].to_numpy()] |= lines["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, list[str], np.ndarray]]:
+    """The words of the texts block by block, with the languages' names and the home of each word's text."""
     for batch in batches:
         languages = batch.column(0).dictionary_encode()
         names = languages.dictionary.to_pylist()
         salts = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") | 1 for x in names], np.uint64)
         data, edges = text_bytes(batch.column(1))
-        of_text = languages.indices.to_numpy()
+        of_text, homes = languages.indices.to_numpy(), batch.column(2).to_numpy()
         for block, heads, rows in _blocks(data, edges):
             words = split_words(block, heads, of_text[rows], salts)
             if words.starts.size:
-                yield words, names
+                yield words, names, homes[rows][words.text]
 
 
 def _within(words: Words, size: int) -> np.ndarray:
@@ -158,114 +182,125 @@ def _all_marked(parts: np.ndarray, count: int, total: int) -> np.ndarray:
     return out
 
 
-def _packed(prints: np.ndarray, counts: np.ndarray, bucket_bits: int) -> pa.RecordBatch:
-    """Sorted fingerprints as one row for each bucket: the 32 bits after the bucket's, and the counts."""
-    bucket = (prints >> np.uint64(64 - bucket_bits)).astype(np.int64)
-    low = (prints >> np.uint64(32 - bucket_bits)).astype("<u4")
-    cuts = np.concatenate([np.flatnonzero(np.diff(bucket, prepend=-1)), [bucket.size]])
-    edges = pa.py_buffer((4 * cuts).astype(np.int32))
-    columns = [pa.BinaryArray.from_buffers(pa.binary(), cuts.size - 1, [None, edges, pa.py_buffer(x)]) for x in (low, counts.astype("<u4"))]
-    return pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]]), *columns], names=["bucket", "prints", "counts"])
+def _packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Values sorted by bucket as one row for each bucket, with the bytes of each column's values."""
+    cuts = np.concatenate([np.flatnonzero(np.diff(buckets, prepend=-1)), [buckets.size]])
+    packed = [pa.BinaryArray.from_buffers(pa.binary(), cuts.size - 1, [None, pa.py_buffer((c.itemsize * cuts).astype(np.int32)), pa.py_buffer(c)])
+              for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(buckets[cuts[:-1]]), *packed], names=["bucket", *columns])
 
 
-def _frequent(texts: DataFrame, sizes: range, marks: np.ndarray, least: int) -> np.ndarray:
-    """The table of bits with the frequent phrases of these sizes added.
+def _frequent(texts: DataFrame, sizes: range, marks: np.ndarray, least: int, bucket_bits: int) -> DataFrame:
+    """The frequent phrases of these sizes: ``bucket, print, n, spot``.
 
-    Fingerprints travel in buckets of some bytes for each, whose number follows that of the
-    input's partitions.
+    Fingerprints travel in buckets of some bytes for each. The bucket is a part of the
+    fingerprint, from a polynomial of its own.
     """
     shared = texts.sparkSession.sparkContext.broadcast(marks)
-    bucket_bits = min(16, max(6, (4 * texts.rdd.getNumPartitions()).bit_length()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, _ in _word_batches(batches):
+        for words, _, homes in _word_batches(batches):
             n, found = words.starts.size, []
             if sizes[0] > 1:
                 part = min(2, sizes[0] - 1)
                 known = _marked(shared.value, words.fingerprints(part)) & _within(words, part)
             for size in sizes:
-                prints = words.fingerprints(size)
-                if size > 1:
-                    prints = prints[_all_marked(known, size - part + 1, n - size + 1) & _within(words, size)]
-                found.append(prints)
-            prints, counts = np.unique(np.concatenate(found), return_counts=True)
-            if prints.size:
-                yield _packed(prints, counts, bucket_bits)
+                at = np.arange(n) if size == 1 else np.flatnonzero(_all_marked(known, size - part + 1, n - size + 1) & _within(words, size))
+                buckets = words.fingerprints(size, OTHER_BASE)[at] >> np.uint64(64 - bucket_bits)
+                found.append((words.fingerprints(size)[at], buckets.astype(np.uint16), homes[at].astype("<u2")))
+            prints, buckets, homes = (np.concatenate(c) for c in zip(*found, strict=True))
+            if not prints.size:
+                continue
+            order = np.argsort(prints)
+            first = np.flatnonzero(np.concatenate([[True], np.diff(prints[order]) != 0]))
+            counts, order = np.diff(first, append=prints.size).astype("<u4"), order[first]
+            by_bucket = np.argsort(buckets[order], kind="stable")
+            order = order[by_bucket]
+            yield _packed(buckets[order].astype(np.int64), prints=prints[order], counts=counts[by_bucket], homes=homes[order])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in sorted_runs(batches, ["bucket"]):
             for a, b in zip(edges, edges[1:], strict=False):
-                low, counts = (np.frombuffer(b"".join(table[c][a:b].to_pylist()), "<u4") for c in ("prints", "counts"))
-                order = np.argsort(low, kind="stable")
-                low, first = np.unique(low[order], return_index=True)
-                low = low[np.add.reduceat(counts[order], first, dtype=np.int64) >= least]
-                slot = (table["bucket"][int(a)].as_py() << 32 | low.astype(np.int64)) >> 32 + bucket_bits - MARK_BITS
-                line, at = np.unique(slot >> 6, return_index=True)
-                if line.size:
-                    bits = np.bitwise_or.reduceat(np.uint64(1) << (slot & 63).astype(np.uint64), at)
-                    yield pa.RecordBatch.from_arrays([pa.array(line), pa.array(bits.view(np.int64))], names=["line", "bits"])
-
-    lines = (
-        texts.mapInArrow(count, "bucket long, prints binary, counts binary").repartition("bucket").sortWithinPartitions("bucket")
-        .mapInArrow(add_up, "line long, bits long").groupBy("line").agg(F.bit_or("bits").alias("bits")).toArrow()
+                prints, counts, homes = (np.frombuffer(b"".join(table[c][a:b].to_pylist()), t)
+                                         for c, t in (("prints", "<u8"), ("counts", "<u4"), ("homes", "<u2")))
+                order = np.argsort(prints)
+                prints = prints[order]
+                first = np.flatnonzero(np.concatenate([[True], np.diff(prints) != 0]))
+                total = np.add.reduceat(counts[order], first, dtype=np.int64)
+                often = total >= least
+                prints, home = prints[first][often], np.minimum.reduceat(homes[order], first)[often]
+                columns = [np.full(prints.size, table["bucket"][int(a)].as_py()), prints.view(np.int64), total[often], _home_spots(prints, home).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "print", "n", "spot"])
+
+    found = (
+        texts.mapInArrow(count, "bucket long, prints binary, counts binary, homes binary").repartition("bucket").sortWithinPartitions("bucket")
+        .mapInArrow(add_up, "bucket long, print long, n long, spot long").checkpoint()
     )
-    out = marks.copy()
-    out.view(np.uint64)[lines["line"].to_numpy()] |= lines["bits"].to_numpy().view(np.uint64)
     shared.destroy()
-    return out
+    return found
 
 
-def count_phrases(docs: DataFrame, longest: int = 5, least: int = 100, text: str = "text", language: str = "lang") -> DataFrame:
-    """How often each frequent phrase occurs: ``lang, phrase, size, n``.
+def _spell(texts: DataFrame, marks: np.ndarray, at_home: np.ndarray, longest: int, bucket_bits: int) -> DataFrame:
+    """The marked phrases as text, each from its home: ``lang, phrase, size, bucket, print, words``.
 
-    Phrases have 1 to ``longest`` words, joined by single spaces, and occur at least ``least``
-    times within pieces of texts of one language. The row of size 0 counts all its words.
+    Rows of size 0 carry the number of words in a block; the others have none.
     """
-    texts = docs.select(F.coalesce(F.col(language), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    marks = np.zeros(1 << MARK_BITS - 3, np.uint8)
-    for sizes in (range(1, 2), range(2, 3), range(3, longest + 1)):
-        if sizes and sizes[-1] <= longest:
-            marks = _frequent(texts, sizes, marks, least)
-    shared = texts.sparkSession.sparkContext.broadcast(marks)
+    shared = texts.sparkSession.sparkContext.broadcast((marks, at_home))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: defaultdict[tuple[str, int], Counter] = defaultdict(Counter)
-
-        def flush() -> pa.RecordBatch:
-            columns = zip(*((name, phrase, size, n) for (name, size), own in found.items() for phrase, n in own.items()), strict=True)
-            found.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()), strict=True)],
-                                              names=["lang", "phrase", "size", "n"])
-
-        for words, names in _word_batches(batches):
-            same = first_equals(words.hashes, words.equal_words)
-            for i, n in enumerate(np.bincount(words.language).tolist()):
-                if n:
-                    found[names[i], 0][""] += n
+        names_of = ["lang", "phrase", "size", "bucket", "print", "words"]
+        for words, names, homes in _word_batches(batches):
+            marks, at_home = shared.value
+            totals = np.bincount(words.language, minlength=len(names))
+            own = np.flatnonzero(totals)
+            none = pa.nulls(own.size, pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array([names[i] for i in own], pa.string()), pa.array([""] * own.size, pa.string()),
+                                              pa.array(np.zeros(own.size, np.int32)), none, none, pa.array(totals[own])], names=names_of)
             for size in range(1, longest + 1):
                 prints = words.fingerprints(size)
-                at = np.flatnonzero(_marked(shared.value, prints) & _within(words, size))
+                at = np.flatnonzero(_marked(marks, prints) & _within(words, size))
+                spots = _home_spots(prints[at], homes[at])
+                at = at[_marked(at_home, spots) & _marked(at_home, spots << np.uint64(MARK_BITS))]
                 if not at.size:
                     continue
 
                 def equal(a: np.ndarray, b: np.ndarray, at: np.ndarray = at, size: int = size) -> np.ndarray:
                     out = words.language[at[a]] == words.language[at[b]]
                     for i in range(size):
-                        out &= same[at[a] + i] == same[at[b] + i]
+                        out &= words.equal_words(at[a] + i, at[b] + i)
                     return out
 
-                first, counts = np.unique(first_equals(prints[at], equal), return_counts=True)
-                first = at[first]
-                for i, phrase, n in zip(words.language[first].tolist(), _spelled(words, first, size).to_pylist(), counts.tolist(), strict=True):
-                    found[names[i], size][phrase] += n
-            if sum(map(len, found.values())) > HELD_PHRASES:
-                yield flush()
-        if found:
-            yield flush()
+                first = at[np.unique(first_equals(prints[at], equal))]
+                buckets = words.fingerprints(size, OTHER_BASE)[first] >> np.uint64(64 - bucket_bits)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(names, pa.string()).take(pa.array(words.language[first])), _spelled(words, first, size), pa.array(np.full(first.size, size, np.int32)),
+                    pa.array(buckets.astype(np.int64)), pa.array(prints[first].view(np.int64)), pa.nulls(first.size, pa.int64())], names=names_of)
 
+    return texts.mapInArrow(spell, "lang string, phrase string, size int, bucket long, print long, words long")
+
+
+def count_phrases(docs: DataFrame, longest: int = 5, least: int = 100, text: str = "text", language: str = "lang") -> DataFrame:
+    """How often each frequent phrase occurs: ``lang, phrase, size, n``.
+
+    Phrases have 1 to ``longest`` words, joined by single spaces, and occur at least ``least``
+    times within pieces of texts of one language. The row of size 0 counts all its words.
+    """
+    body = F.coalesce(F.col(text), F.lit(""))
+    texts = docs.select(F.coalesce(F.col(language), F.lit("und")).alias("lang"), body.alias("text"), F.pmod(F.xxhash64(body), F.lit(HOMES)).alias("home"))
+    # the number of buckets follows that of the input's partitions
+    bucket_bits = min(16, max(6, (4 * texts.rdd.getNumPartitions()).bit_length()))
+    none = np.zeros(1 << MARK_BITS - 3, np.uint8)
+    marks, found = none, []
+    for sizes in (range(1, 2), range(2, 3), range(3, longest + 1)):
+        if sizes and sizes[-1] <= longest:
+            found.append(_frequent(texts, sizes, marks, least, bucket_bits))
+            marks = _with_slots(marks, found[-1].select(F.shiftrightunsigned("print", 64 - MARK_BITS).alias("slot")))
+    known = reduce(DataFrame.unionByName, found)
+    spots = F.array("spot", F.shiftleft("spot", MARK_BITS))
+    at_home = _with_slots(none, known.select(F.explode(spots).alias("spot")).select(F.shiftrightunsigned("spot", 64 - MARK_BITS).alias("slot")))
     return (
-        texts.mapInArrow(spell, "lang string, phrase string, size int, n long")
-        .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
+        _spell(texts, marks, at_home, longest, bucket_bits).join(known.select("bucket", "print", "n"), ["bucket", "print"], "left")
+        .groupBy("lang", "phrase", "size").agg(F.coalesce(F.sum("words"), F.max("n")).alias("n")).where("n is not null")
     )
 
 

@@ -81,3 +81,22 @@ def test_counts_survive_equal_fingerprints_and_small_blocks(spark, docs, monkeyp
 
 def test_no_texts_no_phrases(docs):
     assert phrases.collocations(phrases.count_phrases(docs.limit(0))).count() == 0
+
+
+def test_each_phrase_is_spelled_at_its_home_only(spark, monkeypatch):
+    # invented texts, all different, that share their phrases; every partition holds every phrase
+    rows = [("en", f"one two three four five. w{i}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(16)
+    spelled = []
+    spell = phrases._spell
+    monkeypatch.setattr(phrases, "_spell", lambda *a: spelled.append(spell(*a)) or spelled[-1])
+    found = phrases.count_phrases(docs, least=400).where("size > 0").collect()
+    assert {(r["phrase"], r["n"]) for r in found} == {(" ".join(k[1:]), n) for k, n in counted(rows, 5)[0].items() if n >= 400}
+    assert len(found) == 15 and spelled[0].where("size > 0").count() <= 2 * len(found)
+
+
+@pytest.mark.parametrize("words", range(1, 6))
+def test_fewer_words_than_the_longest_phrase(spark, words):
+    text = " ".join("abcde"[:words])
+    found = phrases.count_phrases(spark.createDataFrame([("en", text)], "lang string, text string").coalesce(1), least=1).where("size > 0").collect()
+    assert {(r["phrase"], r["n"]) for r in found} == {(" ".join(k[1:]), n) for k, n in counted([("en", text)], 5)[0].items()}
